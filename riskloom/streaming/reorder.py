@@ -1,0 +1,71 @@
+"""Putting requests that are delivered out of order back into time order."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.schemas import REQUESTS
+from riskloom.sources.tables import Table
+
+_HELD = {**REQUESTS, "arrived_at": "timestamp", "due_us": "bigint"}
+_BEFORE_ALL_TIMES = -(2**62)
+
+
+class ReorderBuffer:
+    """Holds requests until no earlier one is expected any more.
+
+    The watermark trails the newest ``received_at`` by the allowed delay, and each batch releases
+    the requests that it has moved past. A request from before the watermark is not dropped: it is
+    taken as received at the watermark, so that account state never runs backwards.
+
+    Held requests are written once, to a table. Spark's keyed state would instead keep all that one
+    busy account sends during the delay under a single key. Each write's note records the span it
+    released and the writes that still hold requests, so only those are read again.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._inbox = Table(spark, f"{output}/received_requests", _HELD)
+
+    def last_label(self) -> str | None:
+        return next(reversed(self._inbox.labels()), None)
+
+    def add(self, label: str, requests: DataFrame, max_delay: timedelta) -> None:
+        """Take in one batch of requests, and move the watermark."""
+        if self._inbox.has(label):
+            return
+        watermark, holding = self._position()
+        due = requests.withColumn("due_us", F.greatest(F.unix_micros("received_at"), F.lit(watermark)))
+        (newest,) = due.agg(F.max("due_us")).first()
+        moved_to = watermark
+        if newest is not None:
+            holding[label] = newest
+            moved_to = max(watermark, newest - max_delay // timedelta(microseconds=1))
+        self._inbox.append(label, due, {"from": watermark, "until": moved_to, "newest": holding})
+
+    def flush(self, label: str) -> bool:
+        """Move the watermark past all held requests; false if there are none."""
+        watermark, holding = self._position()
+        if holding:
+            note = {"from": watermark, "until": max(holding.values()) + 1, "newest": holding}
+            self._inbox.append(label, self._inbox.written_under(), note)
+        return bool(holding)
+
+    def released(self, label: str) -> DataFrame:
+        """The requests that the write under ``label`` released; always the same ones."""
+        note = self._inbox.note(label)
+        return (
+            self._inbox.written_under(*note["newest"])
+            .where((F.col("due_us") >= note["from"]) & (F.col("due_us") < note["until"]))
+            .withColumn("received_at", F.timestamp_micros("due_us"))
+            .drop("due_us")
+        )
+
+    def _position(self) -> tuple[int, dict[str, int]]:
+        """The watermark, and the newest time in each write that still holds requests."""
+        label = self.last_label()
+        if label is None:
+            return _BEFORE_ALL_TIMES, {}
+        note = self._inbox.note(label)
+        watermark = note["until"]
+        return watermark, {each: time for each, time in note["newest"].items() if time >= watermark}
