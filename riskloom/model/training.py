@@ -16,7 +16,8 @@ from riskloom.session import checkpoint_root, scratch_folder
 MODEL_TYPE = "boosted_trees"
 
 # Boosting runs thousands of short stages, so a task should have enough rows to be worth starting.
-ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 4_000
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ def fit_classifier(train: DataFrame, scaler: Scaler, settings: BoostingSettings)
         raise ValueError("there are no usable rows to train on")
     fraud_weight = sizes[LEGITIMATE] / sizes[FRAUD] if len(sizes) == 2 else 1.0
     tasks = min(math.ceil(sum(sizes.values()) / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    # MLlib samples rows by position. A fixed layout makes the fit independent of the input's
-    # files, and lets a lost partition be rebuilt exactly as it was.
+    # MLlib samples rows by position, so a fixed layout makes the fit independent of the input's
+    # files. The checkpoint keeps that layout if an executor is lost, and keeps every stage small.
     examples = (
         train.repartition(tasks, "row_id")
         .sortWithinPartitions("row_id")
@@ -55,6 +56,7 @@ def fit_classifier(train: DataFrame, scaler: Scaler, settings: BoostingSettings)
             "label",
             F.when(F.col("label") == FRAUD, fraud_weight).otherwise(1.0).alias("weight"),
         )
+        .checkpoint()
     )
     classifier = GBTClassifier(
         maxIter=settings.trees,
@@ -66,6 +68,7 @@ def fit_classifier(train: DataFrame, scaler: Scaler, settings: BoostingSettings)
         maxBins=settings.bins,
         minInstancesPerNode=settings.min_leaf_rows,
         weightCol="weight",
+        checkpointInterval=TREES_PER_CHECKPOINT,
     )
     return classifier.fit(examples)
 

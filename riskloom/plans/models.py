@@ -7,6 +7,7 @@ from riskloom.jobs.scoring import score
 from riskloom.jobs.training import train
 from riskloom.model import evaluation, inference, preparation
 from riskloom.model.bundle import bundles_in, load_model, save_model
+from riskloom.model.training import STANDARD_BOOSTING, BoostingSettings
 from riskloom.plans.predictions import (
     IS_LIVE_SQL,
     LEAVES_REACHED_SQL,
@@ -72,13 +73,15 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.read().withColumn("test_auc", test_auc)
 
 
-def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_and_score(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = STANDARD_BOOSTING
+) -> DataFrame:
     """Train a new model version, then score and explain all requests with the saved copy."""
     output = scratch_folder(spark)
     rows, requests, states = (
         locate(spark, data_dir, name) for name in ("training_rows", "txn_requests", "account_states")
     )
-    run = train(spark, rows, output, RETRAINED_VERSION)
+    run = train(spark, rows, output, RETRAINED_VERSION, settings)
     scorer = score(spark, requests, run.registry, output, states, model_version=RETRAINED_VERSION)
     base_value = F.lit(inference.base_value(scorer.model))
     explained = F.aggregate(F.map_values("shap_values"), base_value, lambda total, x: total + x)

@@ -1,8 +1,4 @@
-"""Topics: folders that grow by Parquet files, read as streams, and their bridge to Kafka.
-
-Jobs read and write folder topics only, which is what lets them promise each message exactly once.
-Two relays connect those folders to Kafka; they need Spark's Kafka connector on the class path.
-"""
+"""Topics: folders that grow by Parquet files, read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +9,6 @@ from riskloom.sources.files import SharedPath
 # Session setting: the most input that one micro-batch takes, such as "10g".
 MAX_BATCH_BYTES_SETTING = "spark.riskloom.maxBytesPerTrigger"
 
-MAX_KAFKA_PARTITIONS = 2**16
-
 _START_FILE = "start.json"
 
 
@@ -43,15 +37,3 @@ def read_messages(
     last_skipped = folder.read_json(_START_FILE)["last_skipped"]
     messages = read_topic(spark, location, schema)
     return messages if last_skipped is None else messages.where(F.col("message_id") > last_skipped)
-
-
-def from_kafka_records(records: DataFrame, schema: Schema) -> DataFrame:
-    """Kafka records as messages. Ids are unique, and rise within each Kafka partition."""
-    return records.selectExpr(
-        f"offset * {MAX_KAFKA_PARTITIONS} + partition", "timestamp", "string(value)"
-    ).toDF(*schema)
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as unkeyed Kafka records."""
-    return messages.selectExpr("binary(payload) AS value")

@@ -14,6 +14,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def column(frame: DataFrame, name: str, by: str) -> list:
+    """One column's values, in the order of another column."""
+    return [row[name] for row in sorted(rows_of(frame), key=lambda row: row[by])]
+
+
 def sql_rows(sql: str, data_dir) -> list[dict]:
     """The rows that DuckDB gives for ``sql`` over a folder of tables."""
     with duckdb.connect() as connection:
