@@ -14,9 +14,10 @@ def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
         f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
         f" * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
     )
-    # Rounding can leave the term just outside [0, 1]. Unlike least(), this keeps a null.
-    bounded = F.when(haversine > 1, 1.0).when(haversine < 0, 0.0).otherwise(haversine)
-    return F.asin(F.sqrt(bounded)) * (2 * EARTH_RADIUS_KM)
+    # Rounding can leave the term just outside [0, 1]. least() would turn a null into the limit.
+    is_known = F.expr(f"{lat_a} + {lon_a} + {lat_b} + {lon_b} IS NOT NULL")
+    bounded = F.least(F.abs(haversine), F.lit(1.0))
+    return F.when(is_known, F.asin(F.sqrt(bounded)) * (2 * EARTH_RADIUS_KM))
 
 
 def rounded_ratio(numerator: str, count: str, places: int) -> Column:

@@ -15,6 +15,7 @@ from riskloom.model import tree_tables
 from riskloom.model.bundle import ModelBundle
 from riskloom.model.tree_tables import TreeTables, as_lists, leaf_boxes
 from riskloom.operators.ranking import top_rows
+from riskloom.schemas import FEATURES
 
 # The lookup code travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(tree_tables)
@@ -114,6 +115,13 @@ def base_value(model: ModelBundle) -> float:
     return model.base_margin + sum(float(t["value"] @ t["share"].prod(axis=1)) for t in trees)
 
 
+def contributions_by_feature(model: ModelBundle, explained: Column) -> Column:
+    """The Shapley values of an ``explanation`` as a struct; 0 for features the model lacks."""
+    values = {name: explained["contributions"][index] for index, name in enumerate(model.features)}
+    fields = (values.get(name, F.lit(0.0)).alias(name) for name in FEATURES)
+    return F.when(explained.isNotNull(), F.struct(*fields))
+
+
 def top_factors(model: ModelBundle, explained: Column) -> Column:
     """The strongest features of an ``explanation``, with signed contributions at four places."""
     names = F.lit(list(model.features))

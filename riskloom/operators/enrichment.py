@@ -131,15 +131,13 @@ def enriched_payloads(enriched: DataFrame) -> DataFrame:
             entry -> concat(to_json(entry.key::variant), ':', to_json(entry.value))), ','), '}}')"""
     )
     sent = F.coalesce(F.when(F.col("replaces_members"), rewritten), F.col("payload"))
-    whitespace = F.lit(" \t\r\n")
-    closed = F.btrim(sent, whitespace)
-    unclosed = F.btrim(F.left(closed, F.length(closed) - 1), whitespace)
-    separator = F.when(unclosed == "{", "").otherwise(",")
-    added = F.substr(F.to_json(F.struct(*ADDED_MEMBERS), MESSAGE_JSON_OPTIONS), F.lit(2))
+    after_brace = F.substr(sent, F.instr(sent, "{") + 1)
+    separator = F.when(sent.rlike(r"\A\s*\{\s*\}"), "").otherwise(",")
+    added = F.substring_index(F.to_json(F.struct(*ADDED_MEMBERS), MESSAGE_JSON_OPTIONS), "}", 1)
     return enriched.where("reason IS NULL").select(
         "message_id",
         F.col("enriched_at").alias("published_at"),
-        F.concat(unclosed, separator, added).alias("payload"),
+        F.concat(added, separator, after_brace).alias("payload"),
     )
 
 

@@ -91,21 +91,21 @@ def heavy_hitters(requests: DataFrame, share: float = 0.002) -> DataFrame:
     requests, so only sketches are shuffled.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(32 / share)
-    sketches = requests.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
-        F.count("*").alias("requests"),
-        *(
-            F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS {kind}")
-            for kind, column in ENTITY_COLUMNS.items()
-        ),
-    )
-    items = ", ".join(
-        f"'{kind}', approx_top_k_estimate(approx_top_k_combine({kind}, {tracked}), {listed})"
-        for kind in ENTITY_COLUMNS
-    )
+    entities = ", ".join(f"'{kind}', {column}" for kind, column in ENTITY_COLUMNS.items())
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        sketches.selectExpr("sum(requests) AS requests", f"map({items}) AS frequent")
-        .selectExpr("requests", "explode(frequent) AS (kind, items)")
-        .selectExpr("requests", "kind", "inline(items) AS (entity_id, estimate)")
+        requests.selectExpr(f"stack({len(ENTITY_COLUMNS)}, {entities}) AS (kind, entity_id)")
+        .groupBy("kind", F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(
+            F.count("*").alias("requests"),
+            F.expr(f"approx_top_k_accumulate(entity_id, {tracked}) AS sketch"),
+        )
+        .groupBy("kind")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.expr(f"approx_top_k_estimate({merged}, {listed}) AS frequent"),
+        )
+        .selectExpr("requests", "kind", "inline(frequent) AS (entity_id, estimate)")
         .where(f"entity_id IS NOT NULL AND estimate >= {0.75 * share} * requests")
         .drop("requests")
     )

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Keep each key's first row in ``order``.
 
-    Being an aggregate, this reduces a much-repeated key before the shuffle.
+    Spark applies the rank limit in every task before the shuffle, so a much-repeated key arrives
+    as one row per task.
     """
-    others = ", ".join(f"`{name}`" for name in rows.columns if name != key)
-    first = F.expr(f"min_by(struct({others}), struct({', '.join(order)})) AS first_row")
-    return rows.groupBy(key).agg(first).select(key, "first_row.*")
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

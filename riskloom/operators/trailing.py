@@ -27,15 +27,18 @@ def _trailing_sums(
     """
 
     def move(after_us: int, phase: int, sign: str | None) -> str:
-        changes = (f"{f'{sign}({term})' if sign else 'NULL'} {name}" for name, term in terms.items())
-        return f"struct(unix_micros(received_at) + {after_us}L _at, {phase} _phase, {', '.join(changes)})"
+        changes = ", ".join(f"{sign + name if sign else 'NULL'} AS {name}" for name in terms)
+        return f"struct(_received_us + {after_us}L AS _at, {phase} AS _phase, {changes})"
 
     # Totals are read in phase 0 of an instant, and so before that instant's phase 1 changes.
     entering = [move(0, 0, "+")] if sees_same_instant else [move(0, 0, None), move(0, 1, "+")]
     leaving = move(span_us, 1, "-")
+    kept = ("account_id", "request_id", "amount")
     moves = requests.selectExpr(
-        "account_id", "request_id", "amount", f"inline(array({', '.join(entering)}, {leaving}))"
-    )
+        *kept,
+        "unix_micros(received_at) AS _received_us",
+        *(f"{term} AS {name}" for name, term in terms.items()),
+    ).selectExpr(*kept, f"inline(array({', '.join(entering)}, {leaving}))")
     shards = OrderedShards.plan(moves, ["account_id"], ["_at", "_phase", "request_id"])
     totals = shards.look_back(moves, sums={name: name for name in terms})
     return totals.where("_phase = 0").select("request_id", "amount", *terms)

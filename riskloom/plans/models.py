@@ -83,8 +83,8 @@ def retrain_and_score(
     )
     run = train(spark, rows, output, RETRAINED_VERSION, settings)
     scorer = score(spark, requests, run.registry, output, states, model_version=RETRAINED_VERSION)
-    base_value = F.lit(inference.base_value(scorer.model))
-    explained = F.aggregate(F.map_values("shap_values"), base_value, lambda total, x: total + x)
+    contributions = (F.col("shap_values")[name] for name in FEATURES)
+    explained = sum(contributions, inference.base_value(scorer.model))
     return scorer.events.read().select(
         F.col("event_id").alias("request_id"),
         "rule_score",

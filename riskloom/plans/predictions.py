@@ -76,14 +76,11 @@ FROM ({PREDICTIONS_SQL.format(rows=SERVED_FEATURES_SQL, id="request_id", models=
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's model output, split among its features by exact Shapley values."""
     model = stored_model(spark, data_dir)
-    contributions = F.col("explained.contributions")
+    values = inference.contributions_by_feature(model, F.col("explained"))
     return _explained(spark, data_dir, model).select(
         "request_id",
         F.round(F.lit(inference.base_value(model)), 6).alias("base_value"),
-        *(
-            F.round(contributions[model.features.index(name)], 6).alias(f"shap_{name}")
-            for name in FEATURES
-        ),
+        *(F.round(values[name], 6).alias(f"shap_{name}") for name in FEATURES),
     )
 
 

@@ -92,21 +92,21 @@ class Table:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns equal a row of ``matching``."""
-
-        def scan(commits: list[_Commit]) -> DataFrame:
-            rows = self._scan(commits)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
         live = self._live_commits()
         upserts = [commit for commit in live if commit.kind == _UPSERT]
-        rows = scan([commit for commit in live if commit.kind != _UPSERT])
-        if upserts:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            newest = scan(upserts).withColumn("_age", age).where("_age = 1").drop("_age")
+        others = [commit for commit in live if commit.kind != _UPSERT]
+        if matching is None and upserts and others:
+            # Only the upserted rows are ranked, so the bulk of the table is not sorted.
+            newest = self._newest(self._scan(upserts))
             same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
-            kept = rows.alias("old").join(newest.alias("new"), same_key, "left_anti")
-            rows = kept.unionByName(newest)
-        return rows.select(*self.schema)
+            kept = self._scan(others).alias("old").join(newest.alias("new"), same_key, "left_anti")
+            return kept.unionByName(newest).drop("commit")
+        rows = self._scan(live)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if upserts and len(live) > 1:
+            rows = self._newest(rows)
+        return rows.selectExpr(*self.schema)
 
     def written_under(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels."""
@@ -127,6 +127,10 @@ class Table:
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _scan(self, commits: Collection[_Commit]) -> DataFrame:
         schema = {**self.schema, "commit": "string"}
         if not commits:

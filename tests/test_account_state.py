@@ -95,7 +95,7 @@ def test_trailing_averages_are_exact_even_after_an_extreme_amount(spark, tiny_sh
             if other["account_id"] == row["account_id"]
             and timedelta(0) < row["received_at"] - other["received_at"] <= month
         ]
-        expected.append(float(sum(history) / len(history)) if history else None)
+        mean = float(sum(history) / max(len(history), 1))
+        expected.append(pytest.approx(mean, rel=1e-12, abs=0) if history else None)
     averaged = trailing_averages(frame(spark, REQUESTS, requests))
-    actual = column(averaged, "avg_amount_30d", by="request_id")
-    assert actual == pytest.approx(expected, rel=1e-12, abs=0)
+    assert column(averaged, "avg_amount_30d", by="request_id") == expected
