@@ -1,5 +1,7 @@
 """Time arithmetic in UTC that doesn't depend on the session's time zone."""
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def ceil_to(micros: Column, step_us: int) -> Column:
     return micros + F.pmod(-micros, F.lit(step_us))
 
 
+def utc_midnight(day: date) -> datetime:
+    """The instant at which a UTC date starts. Filters on it reach the Parquet scan."""
+    return datetime.combine(day, time.min, UTC)
+
+
 def utc_date(instant: str) -> Column:
     """The UTC calendar date of a timestamp column."""
     micros = f"unix_micros({instant})"

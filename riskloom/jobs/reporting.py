@@ -1,10 +1,11 @@
 """Report tables and views over the decision log."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import utc_midnight
 from riskloom.operators.log_reports import DAILY_FIGURES, daily_stats, headline_stats
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table, new_label
@@ -23,10 +24,9 @@ def update_daily_stats(
     """
     log = read_input(spark, "fraud_decisions", decisions)
     if first_date:
-        log = log.where(F.col("created_at") >= datetime.combine(first_date, time.min, UTC))
+        log = log.where(F.col("created_at") >= utc_midnight(first_date))
     if last_date:
-        end = datetime.combine(last_date + timedelta(days=1), time.min, UTC)
-        log = log.where(F.col("created_at") < end)
+        log = log.where(F.col("created_at") < utc_midnight(last_date + timedelta(days=1)))
     table = Table(spark, f"{output}/daily_fraud_stats", DAILY_FIGURES, key=["stat_date"])
     table.upsert(new_label(), daily_stats(log))
     return table

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR_US, MINUTE_US, floor_to
 from riskloom.operators.skew import SHARD, OrderedShards
-from riskloom.schemas import ACCOUNT_STATES
 
 # A run ends when the account has been idle for longer than this.
 IDLE_LIMIT_US = HOUR_US
@@ -136,34 +135,25 @@ def advance_account_states(
     """
     hours = _hourly_stretches(_request_stretches(requests), "account_id")
     history = hours.unionByName(_stored_stretches(states), allowMissingColumns=True)
-    latest = "struct(_first_us)"
-    accounts = (
+    ordered = "OVER (PARTITION BY account_id ORDER BY _first_us)"
+    last_stretches = (
         _with_state_before(history, ["account_id"], ["_first_us"])
-        .groupBy("account_id")
-        .agg(
-            F.expr(f"max_by(velocity + _requests, {latest}) AS _run_length"),
-            F.expr(f"max_by(coalesce(_position, _previous_position), {latest}) AS _position"),
-            F.expr(f"max_by(_last_us, {latest}) AS _last_us"),
-            F.expr("max(avg_amount_30d) AS avg_amount_30d"),
-            F.expr(
-                """CASE count(_first_us) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted'
-                   ELSE 'updated' END AS change"""
-            ),
+        .selectExpr(
+            "*",
+            f"lead(_first_us) {ordered} IS NULL AS _is_last",
+            f"first(_first_us) {ordered} IS NULL AS _was_stored",
         )
+        .where("_is_last")
     )
     is_active = F.isnotnull("_last_us")
     if as_of is not None:
-        is_active &= F.coalesce(F.unix_micros(as_of) - F.col("_last_us"), F.lit(0)) <= IDLE_LIMIT_US
-    return accounts.withColumns(
-        {
-            "txn_velocity_1h": F.when(is_active, F.col("_run_length")).otherwise(0),
-            "last_lat": F.col("_position.lat"),
-            "last_lon": F.col("_position.lon"),
-            "last_txn_ts": F.timestamp_micros("_last_us"),
-        }
-    ).select(*ACCOUNT_STATES, "change")
-
-
-def latest_request_time(requests: DataFrame) -> Column:
-    """The largest ``received_at``, as a scalar subquery."""
-    return requests.select(F.max("received_at")).scalar()
+        is_active &= F.unix_micros(as_of) - F.col("_last_us") <= IDLE_LIMIT_US
+    return last_stretches.withColumn("_is_active", is_active).selectExpr(
+        "account_id",
+        "if(_is_active, velocity + _requests, 0) AS txn_velocity_1h",
+        "coalesce(_position, _previous_position).lat AS last_lat",
+        "coalesce(_position, _previous_position).lon AS last_lon",
+        "timestamp_micros(_last_us) AS last_txn_ts",
+        "_average AS avg_amount_30d",
+        "if(_first_us IS NULL, 'kept', if(_was_stored, 'updated', 'inserted')) AS change",
+    )

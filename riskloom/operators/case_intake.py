@@ -6,13 +6,13 @@ case's values, a ``source_id`` and a ``created_at``. A candidate with a ``reason
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.identifiers import derived_uuid
 from riskloom.functions.json_values import Member, read_members, string_list
 from riskloom.operators.decision_log import misfit
-from riskloom.operators.keys import absent_from, first_per_key
+from riskloom.operators.keys import first_unstored
 from riskloom.policy import FLAGGED_DECISIONS
 from riskloom.schemas import CASES
 
@@ -27,7 +27,7 @@ _LIMITED = ("transaction_id", "account_id", "amount", "score", "risk_level")
 _VALUES = (*_LIMITED, "decision", "rules_triggered")
 
 
-def _is_flagged():
+def _is_flagged() -> Column:
     return F.col("decision").isin(*FLAGGED_DECISIONS)
 
 
@@ -83,9 +83,8 @@ def new_cases(candidates: DataFrame, cases: DataFrame, order: Sequence[str]) ->
     The case id is derived from the transaction id, so every retry arrives at the same one.
     """
     storable = candidates.where("reason IS NULL").selectExpr("source_id", "created_at", *_VALUES)
-    first = first_per_key(storable, "transaction_id", order)
     return (
-        absent_from(first, cases, "transaction_id")
+        first_unstored(storable, cases, "transaction_id", order)
         .withColumns(
             {
                 "case_id": derived_uuid("case", "transaction_id"),

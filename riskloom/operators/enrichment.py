@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import MESSAGE_JSON_OPTIONS
-from riskloom.functions.json_values import NOT_JSON, Member, read_members
+from riskloom.functions.json_values import NOT_JSON, Member, drop_members, read_members
 from riskloom.functions.lookups import classify
 from riskloom.operators.skew import lookup
 from riskloom.operators.validation import DEFAULTS
@@ -114,7 +114,7 @@ def enrich_messages(messages: DataFrame) -> DataFrame:
             **placeholder_attributes(or_default(account, "")),
             "enriched_at": F.current_timestamp(),
         }
-    ).drop("members", "payload_fault")
+    ).transform(drop_members)
 
 
 def enriched_payloads(enriched: DataFrame) -> DataFrame:

@@ -16,11 +16,18 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def _without_stored(rows: DataFrame, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    # ``stored`` is first narrowed to the incoming keys. Spark broadcasts those if they are few, so
+    # for a small batch a large stored table is scanned for one column and never shuffled.
+    known = stored.select(*keys.columns).join(keys, keys.columns, "left_semi")
+    return rows.join(known, keys.columns, "left_anti")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key is not in ``stored``. Neither side should repeat a key much.
+    """Keep the rows whose key, which is unique among them, is not in ``stored``."""
+    return _without_stored(rows, stored, rows.select(key))
 
-    ``stored`` is first narrowed to the incoming keys. For a small batch Spark broadcasts those,
-    so a large stored table is scanned for one column and never shuffled.
-    """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+
+def first_unstored(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Keep the first row in ``order`` of each key that is not in ``stored``."""
+    return _without_stored(first_per_key(rows, key, order), stored, rows.select(key).distinct())

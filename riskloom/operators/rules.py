@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.policy import STANDARD_RULES, Rule
+from riskloom.functions.evaluation import computed_once
+from riskloom.policy import STANDARD_POLICY, STANDARD_RULES, Policy, Rule
 
 
 def with_rule_flags(signals: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
@@ -38,3 +39,9 @@ def with_rule_results(signals: DataFrame, rules: Sequence[Rule] = STANDARD_RULES
             "terminal": _terminal_or(rules, ["true"] * len(rules), "false"),
         }
     )
+
+
+def decided_by_rules(signals: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """The requests whose rule score is final without the model, with their rule results."""
+    evaluated = computed_once(with_rule_results(signals, policy.rules), "rule_score")
+    return evaluated.where(F.col("rule_score") >= policy.rules_decide_from)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY_US, HOUR_US
-from riskloom.operators.account_state import latest_request_time
 from riskloom.operators.skew import OrderedShards
 from riskloom.schemas import ACCOUNT_STATES
 
@@ -73,7 +72,7 @@ def refresh_averages(states: DataFrame, requests: DataFrame) -> DataFrame:
     Accounts without a request in that time keep their average, and accounts that were not stored
     are added. ``recent_requests``, ``previous_average`` and ``is_new`` tell what changed.
     """
-    since = F.unix_micros(latest_request_time(requests)) - AVERAGE_SPAN_US
+    since = requests.selectExpr("max(unix_micros(received_at))").scalar() - AVERAGE_SPAN_US
     recent = (
         requests.where(F.unix_micros("received_at") >= since)
         .groupBy("account_id")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import features
-from riskloom.operators.rules import with_rule_flags, with_rule_results
+from riskloom.operators.rules import decided_by_rules, with_rule_flags, with_rule_results
 from riskloom.operators.signals import with_signals, with_time_features
 from riskloom.plans.accounts import STATE_BEFORE_REQUEST_SQL, requests_and_states
-from riskloom.policy import IMPOSSIBLE_TRAVEL, STANDARD_POLICY, STANDARD_RULES
+from riskloom.policy import IMPOSSIBLE_TRAVEL, STANDARD_RULES
 from riskloom.sources.inputs import load
 
 
@@ -115,8 +115,7 @@ RULE_RESULTS_SQL = f"SELECT request_id, {RULE_RESULTS_OF_FLAGS_SQL} FROM ({RULE_
 
 def rules_only_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the rules alone block, and why."""
-    evaluated = with_rule_results(_signals(spark, data_dir))
-    return evaluated.where(F.col("rule_score") >= STANDARD_POLICY.rules_decide_from).selectExpr(
+    return decided_by_rules(_signals(spark, data_dir)).selectExpr(
         "request_id",
         "transaction_id",
         "account_id",

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.files import SharedPath
 
+MAX_CONCURRENT_ACTIONS = 4
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -76,10 +78,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at once and return their results.
+    """Run independent Spark actions side by side and return their results.
 
     All of them end before the first failure is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -7,7 +7,7 @@ from riskloom.jobs.intake import Enrichment
 from riskloom.operators.account_state import IDLE_LIMIT_US
 from riskloom.operators.activity_runs import RUNS, join_pieces, number_runs, run_pieces
 from riskloom.operators.enrichment import enrich_messages, outcome_counts
-from riskloom.operators.keys import absent_from, first_per_key
+from riskloom.operators.keys import first_unstored
 from riskloom.schemas import RAW_MESSAGES, REQUESTS
 from riskloom.session import cached
 from riskloom.sources.inputs import read_input
@@ -51,8 +51,7 @@ def stream_first_requests(
     def write_batch(label: str, batch: DataFrame) -> None:
         decided = read_input(spark, "fraud_decisions", decisions)
         known = kept.read().select("transaction_id").union(decided.select("transaction_id"))
-        first = first_per_key(batch, "transaction_id", ["request_id"])
-        kept.append(label, absent_from(first, known, "transaction_id"))
+        kept.append(label, first_unstored(batch, known, "transaction_id", ["request_id"]))
 
     run_stream(read_topic(spark, requests, REQUESTS), "first-requests", output, write_batch, every)
     return kept

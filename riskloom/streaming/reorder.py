@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schemas import REQUESTS
-from riskloom.sources.tables import Table
+from riskloom.sources.tables import Table, no_rows
 
 _HELD = {**REQUESTS, "arrived_at": "timestamp", "due_us": "bigint"}
 _BEFORE_ALL_TIMES = -(2**62)
@@ -27,29 +27,34 @@ class ReorderBuffer:
     def __init__(self, spark: SparkSession, output: str):
         self._inbox = Table(spark, f"{output}/received_requests", _HELD)
 
-    def last_label(self) -> str | None:
-        return next(reversed(self._inbox.labels()), None)
-
-    def add(self, label: str, requests: DataFrame, max_delay: timedelta) -> None:
-        """Take in one batch of requests, and move the watermark."""
+    def add(self, label: str, requests: DataFrame, max_delay: timedelta | None) -> None:
+        """Take in one batch of requests and, unless ``max_delay`` is None, move the watermark."""
         if self._inbox.has(label):
             return
         watermark, holding = self._position()
-        due = requests.withColumn("due_us", F.greatest(F.unix_micros("received_at"), F.lit(watermark)))
-        (newest,) = due.agg(F.max("due_us")).first()
-        moved_to = watermark
+        due_us = F.greatest(F.unix_micros("received_at"), F.lit(watermark))
+        (newest,) = requests.agg(F.max(due_us)).first()
+        note = {"from": watermark, "until": watermark, "newest": holding}
         if newest is not None:
             holding[label] = newest
-            moved_to = max(watermark, newest - max_delay // timedelta(microseconds=1))
-        self._inbox.append(label, due, {"from": watermark, "until": moved_to, "newest": holding})
+            if max_delay is not None:
+                note["until"] = max(watermark, newest - max_delay // timedelta(microseconds=1))
+        self._inbox.append(label, requests.withColumn("due_us", due_us), note)
 
-    def flush(self, label: str) -> bool:
-        """Move the watermark past all held requests; false if there are none."""
+    def flush(self, label: str) -> None:
+        """Move the watermark past all held requests."""
         watermark, holding = self._position()
         if holding:
             note = {"from": watermark, "until": max(holding.values()) + 1, "newest": holding}
-            self._inbox.append(label, self._inbox.written_under(), note)
-        return bool(holding)
+            self._inbox.append(label, no_rows(self._inbox.spark, _HELD), note)
+
+    def last_release(self) -> str | None:
+        """The label of the latest write, if that moved the watermark."""
+        for label in self._inbox.labels()[-1:]:
+            note = self._inbox.note(label)
+            if note["until"] > note["from"]:
+                return label
+        return None
 
     def released(self, label: str) -> DataFrame:
         """The requests that the write under ``label`` released; always the same ones."""
@@ -63,9 +68,9 @@ class ReorderBuffer:
 
     def _position(self) -> tuple[int, dict[str, int]]:
         """The watermark, and the newest time in each write that still holds requests."""
-        label = self.last_label()
-        if label is None:
+        labels = self._inbox.labels()
+        if not labels:
             return _BEFORE_ALL_TIMES, {}
-        note = self._inbox.note(label)
+        note = self._inbox.note(labels[-1])
         watermark = note["until"]
         return watermark, {each: time for each, time in note["newest"].items() if time >= watermark}

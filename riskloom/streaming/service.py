@@ -1,6 +1,6 @@
 """The live service: raw messages in, decisions and cases out."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from riskloom.sources.files import SharedPath
 from riskloom.sources.topics import read_topic
 from riskloom.streaming.cases import stream_cases
 from riskloom.streaming.runner import run_stream
-from riskloom.streaming.scoring import DEFAULT_MAX_DELAY, OrderedScorer
+from riskloom.streaming.scoring import DEFAULT_MAX_DELAY, scoring_in_time_order
 
 
 class ServiceStages(NamedTuple):
@@ -44,20 +44,18 @@ def run_service(
     Scoring and case intake are two streams with a checkpoint each, joined by the scored topic.
     ``max_delay`` and ``drain`` are as in ``stream_scores``.
     """
-    if drain and every:
-        raise ValueError("a stream that keeps running can't be drained")
     ingestion = Ingestion(spark, output)
     scorer = Scorer(spark, output, models, states, decisions, model_version, policy)
-    ordered = OrderedScorer(scorer, output, max_delay)
+    raw = read_topic(spark, messages, RAW_MESSAGES)
+    with scoring_in_time_order(scorer, output, max_delay, drain, every) as accept:
 
-    def validate_and_score(label: str, batch: DataFrame) -> None:
-        ingestion.write(batch, label)
-        requests = as_requests(ingestion.valid.written_under(label))
-        ordered.accept(label, requests.withColumn("arrived_at", F.current_timestamp()))
+        def validate_and_score(label: str, batch: DataFrame) -> None:
+            arrived_at = F.lit(datetime.now(UTC))
+            ingestion.write(batch, label)
+            requests = as_requests(ingestion.valid.written_under(label))
+            accept(label, requests.withColumn("arrived_at", arrived_at))
 
-    run_stream(read_topic(spark, messages, RAW_MESSAGES), "service", output, validate_and_score, every)
-    if drain:
-        ordered.drain()
+        run_stream(raw, "service", output, validate_and_score, every)
     SharedPath(spark, scorer.topic.location).make_folder()
     store = stream_cases(
         spark, scorer.topic.location, output, cases, earliest_published_wins=True, every=every
