@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -10,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from riskloom.jobs import accounts, backlog, cases, intake, reporting, scoring, training
+from riskloom.jobs import accounts, backlog, cases, intake, reporting, scoring, training, transfer
 from riskloom.model.training import BoostingSettings
 from riskloom.plans.catalog import named_queries
 from riskloom.policy import Policy
@@ -37,6 +36,7 @@ JOBS = (
     intake.enrich,
     scoring.score,
     scoring.backfill_scores,
+    scoring.backtest_policy,
     scoring.log_decisions,
     scoring.publish_events,
     backlog.process_backlog,
@@ -46,6 +46,8 @@ JOBS = (
     cases.backfill_cases,
     reporting.update_daily_stats,
     training.train,
+    transfer.export,
+    transfer.import_database,
     run_service,
     stream_enrichment,
     stream_first_requests,
@@ -67,7 +69,7 @@ _OPTION_FORMS = {
     date | None: {"metavar": "YYYY-MM-DD", "type": date.fromisoformat},
     timedelta: {"metavar": "SECONDS", "type": lambda text: timedelta(seconds=float(text))},
     Policy: {"metavar": "JSON_FILE", "type": lambda path: Policy.from_json(Path(path).read_text())},
-    BoostingSettings: {"metavar": "JSON", "type": lambda text: BoostingSettings(**json.loads(text))},
+    BoostingSettings: {"metavar": "JSON", "type": BoostingSettings.from_json},
 }
 
 

@@ -1,4 +1,4 @@
-"""Numeric formulas. Arguments are column names or SQL expressions."""
+"""Numeric formulas. Text arguments are column names or SQL expressions."""
 
 from decimal import Decimal
 
@@ -20,12 +20,28 @@ def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return F.when(is_known, F.asin(F.sqrt(bounded)) * (2 * EARTH_RADIUS_KM))
 
 
+def round_computed(value: Column, places: int) -> Column:
+    """Round a computed double half away from zero.
+
+    ``round`` goes through the value's decimal text, which is slow, and pointless for a value whose
+    last digits are noise anyway.
+    """
+    scaled = F.abs(value) * 10**places
+    rounded = F.signum(value) * F.floor(scaled + 0.5) / 10**places + 0.0
+    return F.when(scaled < 2**52, rounded).otherwise(value)
+
+
 def rounded_ratio(numerator: str, count: str, places: int) -> Column:
     """An integer or decimal over a count, rounded once, half away from zero; null for a 0 count.
 
-    Decimal division rounds by itself, so rounding its result again could be off in the last
+    A decimal quotient is already rounded, so rounding it again could be off in the last
     place. Counting whole half-units is exact.
     """
     unit = Decimal(1).scaleb(-places)
     half_units = f"abs({numerator}) div (nullif({count}, 0) * {unit / 2:f})"
     return F.expr(f"if({numerator} < 0, -1, 1) * (({half_units} + 1) div 2) * {unit:f}")
+
+
+def rounded_mean(decimals: str, places: int) -> Column:
+    """An aggregate: the exact mean of a decimal column, rounded once."""
+    return rounded_ratio(f"sum({decimals})", f"count({decimals})", places)

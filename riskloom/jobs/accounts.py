@@ -25,14 +25,16 @@ def update_states(
     """Fold requests into the account state table without scoring them.
 
     Each new version of the table is labelled with the highest request id that it includes, and
-    ids rise, so a rerun folds in only the requests that have come since.
+    ids rise, so a rerun folds in only the requests that have come since. Scoring jobs fold in
+    their own requests, so this job is not for requests that were scored into the same folder.
     """
     table = _audited_states(spark, output, states, {"change": "string"})
     unfolded = read_input(spark, "txn_requests", requests)
     folded = [int(label[len(_FOLDED) :]) for label in table.labels() if label.startswith(_FOLDED)]
     if folded:
         unfolded = unfolded.where(F.col("request_id") > max(folded))
-    last_id, last_us = unfolded.selectExpr("max(request_id)", "max(unix_micros(received_at))").first()
+    latest = unfolded.selectExpr("max(request_id)", "max(unix_micros(received_at))")
+    last_id, last_us = latest.first()
     if last_id is not None:
         as_of = F.timestamp_micros(F.lit(last_us))
         table.snapshot(f"{_FOLDED}{last_id}", advance_account_states(table.read(), unfolded, as_of))

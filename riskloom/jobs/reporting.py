@@ -20,14 +20,16 @@ def update_daily_stats(
 ) -> Table:
     """Recompute the daily figures for a range of UTC dates, by default for the whole log.
 
-    The table is keyed by date: a recomputed date's rows replace its old ones, and other dates stay.
+    The table is partitioned and keyed by date: a recomputed date's rows replace its old ones, and
+    other dates stay as they are.
     """
     log = read_input(spark, "fraud_decisions", decisions)
     if first_date:
         log = log.where(F.col("created_at") >= utc_midnight(first_date))
     if last_date:
         log = log.where(F.col("created_at") < utc_midnight(last_date + timedelta(days=1)))
-    table = Table(spark, f"{output}/daily_fraud_stats", DAILY_FIGURES, key=["stat_date"])
+    by_date = ["stat_date"]
+    table = Table(spark, f"{output}/daily_fraud_stats", DAILY_FIGURES, by_date, by_date)
     table.upsert(new_label(), daily_stats(log))
     return table
 

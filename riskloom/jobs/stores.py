@@ -64,10 +64,11 @@ class CaseStore:
     def merge_updates(self, label: str, unrecorded: DataFrame) -> None:
         """Record judged updates as accepted or rejected, and bring their cases up to date."""
         with cached(unrecorded) as judged:
-            rejected = judged.where(f"outcome != '{ACCEPTED}'").withColumnRenamed("outcome", "reason")
+            is_accepted = judged["outcome"] == ACCEPTED
+            rejected = judged.where(~is_accepted).withColumnRenamed("outcome", "reason")
             concurrently(
                 self.cases.spark,
-                lambda: self.accepted.append(label, judged.where(f"outcome = '{ACCEPTED}'")),
+                lambda: self.accepted.append(label, judged.where(is_accepted)),
                 lambda: self.rejected.append(label, rejected),
             )
         self.apply_recorded(label)

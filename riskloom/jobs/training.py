@@ -11,6 +11,7 @@ from riskloom.schemas import TRAINING_ROWS
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table
 
+UNUSABLE = {**TRAINING_ROWS, "reason": "string"}
 PREDICTIONS = {"row_id": "bigint", "label": "int", "probability": "double", "prediction": "int"}
 SUMMARY = {"test_auc": "double", "test_rows": "bigint", "unusable_rows": "bigint"}
 
@@ -23,7 +24,7 @@ class TrainingRun:
     def __init__(self, spark: SparkSession, output: str, version: str):
         self.registry = f"{output}/models"
         folder = f"{output}/evaluation/{version}"
-        self.unusable = Table(spark, f"{folder}/unusable_rows", {**TRAINING_ROWS, "reason": "string"})
+        self.unusable = Table(spark, f"{folder}/unusable_rows", UNUSABLE)
         self.predictions = Table(spark, f"{folder}/test_predictions", PREDICTIONS)
         self.report = Table(spark, f"{folder}/class_report", REPORT)
         self.summary = Table(spark, f"{folder}/summary", SUMMARY)
@@ -45,7 +46,8 @@ def train(
     run.unusable.append(_LABEL, unusable_rows(labelled))
     split = stratified_split(usable_rows(labelled), settings.seed)
     if not is_saved(spark, run.registry, version):
-        save_model(spark, run.registry, fit_model(split.where("subset = 'train'"), version, settings))
+        fitted = fit_model(split.where("subset = 'train'"), version, settings)
+        save_model(spark, run.registry, fitted)
 
     model = load_model(spark, run.registry, version)
     run.predictions.append(_LABEL, with_predictions(split.where("subset = 'test'"), model))

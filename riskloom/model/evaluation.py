@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.model.bundle import ModelBundle
@@ -29,12 +29,12 @@ def with_predictions(rows: DataFrame, model: ModelBundle) -> DataFrame:
 
 def margins_by_model(rows: DataFrame, models: Sequence[ModelBundle]) -> DataFrame:
     """Each labelled row's ``margin`` under every ``model_version``, in one pass."""
-    features = F.struct(*FEATURES)
-    margins = (
-        F.struct(F.lit(model.version).alias("model_version"), margin(model, features).alias("margin"))
-        for model in models
-    )
-    listed = rows.withColumn("margins", F.array(*margins))
+
+    def under(model: ModelBundle) -> Column:
+        version = F.lit(model.version).alias("model_version")
+        return F.struct(version, margin(model, F.struct(*FEATURES)).alias("margin"))
+
+    listed = rows.withColumn("margins", F.array(*map(under, models)))
     return listed.select("row_id", "label", F.inline_outer("margins"))
 
 
@@ -115,11 +115,15 @@ def class_report(predictions: DataFrame) -> DataFrame:
         "weighted avg": mean(legit["support"], fraud["support"]),
     }
     accuracy = ratio("count_if(label = prediction)", "count(*)")
-    cells = ", ".join(f"'{name}', {', '.join(line.values())}, {accuracy}" for name, line in lines.items())
+    cells = ", ".join(
+        f"'{name}', {', '.join(line.values())}, {accuracy}" for name, line in lines.items()
+    )
     return predictions.selectExpr(f"stack({len(lines)}, {cells})").toDF(*REPORT)
 
 
-def sweep_thresholds(predictions: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
+def sweep_thresholds(
+    predictions: DataFrame, percents: Sequence[int] = range(5, 100, 5)
+) -> DataFrame:
     """The confusion counts, precision and recall when flagging from each probability on."""
 
     def line(percent: int) -> str:
@@ -137,6 +141,16 @@ def sweep_thresholds(predictions: DataFrame, percents: Sequence[int] = range(5,
     )
 
 
+def calibration(predictions: DataFrame) -> DataFrame:
+    """Per occupied tenth of the probability range, the predicted and the real fraud rate."""
+    band = F.expr("least(int(floor(probability * 10)), 9) * 10 AS probability_from_pct")
+    return predictions.groupBy(band).agg(
+        F.count("*").alias("labelled_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("fraud_rate"),
+    )
+
+
 def feature_drift(trained: DataFrame, served: DataFrame) -> DataFrame:
     """Per feature, both sides' mean and deviation, and the largest gap between their distributions.
 
@@ -145,10 +159,8 @@ def feature_drift(trained: DataFrame, served: DataFrame) -> DataFrame:
     """
     sides = {"train": trained, "serve": served}
     values = ", ".join(f"'{name}', {name}" for name in FEATURES)
-    train, serve = (
-        rows.selectExpr(f"'{side}' AS side", f"stack({len(FEATURES)}, {values}) AS (feature, value)")
-        for side, rows in sides.items()
-    )
+    stacked = f"stack({len(FEATURES)}, {values}) AS (feature, value)"
+    train, serve = (rows.selectExpr(f"'{side}' AS side", stacked) for side, rows in sides.items())
     level = F.expr("if(value = rint(value), value, round(value, 6)) AS level")
     levels = materialize(
         train.unionByName(serve)

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import round_computed
 from riskloom.model import tree_tables
 from riskloom.model.bundle import ModelBundle
 from riskloom.model.tree_tables import TreeTables, as_lists, leaf_boxes
@@ -128,7 +129,7 @@ def top_factors(model: ModelBundle, explained: Column) -> Column:
 
     def factor(rank: int) -> Column:
         index = explained["strongest"][rank]
-        contribution = F.round(explained["contributions"][index], 4)
+        contribution = round_computed(explained["contributions"][index], 4)
         return F.struct(names[index].alias("factor"), contribution.alias("contribution"))
 
     factors = F.array(*map(factor, range(min(TOP_FACTORS, len(model.features)))))
@@ -136,7 +137,7 @@ def top_factors(model: ModelBundle, explained: Column) -> Column:
 
 
 def rank_features(rows: DataFrame, model: ModelBundle) -> DataFrame:
-    """One row per feature: how much it moves the output over all ``rows``, and how often it leads."""
+    """One row per feature: how much it moves the output over ``rows``, and how often it leads."""
     lines = ", ".join(
         f"""struct({index} AS place,
                    avg(abs(explained.contributions[{index}])) AS mean_abs,

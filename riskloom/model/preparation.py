@@ -76,7 +76,9 @@ def _highest_test_draws(drawn: DataFrame, share: Fraction) -> dict[int, int]:
     return highest
 
 
-def stratified_split(usable: DataFrame, seed: int = SEED, share: Fraction = TEST_SHARE):
+def stratified_split(
+    usable: DataFrame, seed: int = SEED, share: Fraction = TEST_SHARE
+) -> DataFrame:
     """Add ``subset``: "test" for exactly ``share`` of each label's rows, else "train".
 
     The choice depends only on the seed and the row ids, not on row order or file layout.

@@ -1,5 +1,6 @@
 """Fitting the boosted trees with MLlib, and turning the result into a model bundle."""
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -15,8 +16,8 @@ from riskloom.session import checkpoint_root, scratch_folder
 
 MODEL_TYPE = "boosted_trees"
 
-# Boosting runs thousands of short stages, so a task should have enough rows to be worth starting.
-ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 4_000
+MAX_ROWS_PER_TASK = 2_000_000
 TREES_PER_CHECKPOINT = 5
 
 
@@ -33,11 +34,24 @@ class BoostingSettings:
     # MLlib doesn't penalise leaf values, so tiny leaves would learn mislabelled rows by heart.
     min_leaf_rows: int = 20
 
+    @classmethod
+    def from_json(cls, text: str) -> "BoostingSettings":
+        """Read settings from a JSON object of their fields; absent ones keep their defaults."""
+        return cls(**json.loads(text))
+
 
 STANDARD_BOOSTING = BoostingSettings()
 
 
-def fit_classifier(train: DataFrame, scaler: Scaler, settings: BoostingSettings):
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """One task per core, as boosting runs thousands of short stages, within limits on task size."""
+    per_core = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(per_core, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def fit_classifier(
+    train: DataFrame, scaler: Scaler, settings: BoostingSettings
+) -> GBTClassificationModel:
     """Fit on scaled features, with each fraud row weighted by legitimate rows per fraud row."""
     spark = train.sparkSession
     checkpoint_root(spark)
@@ -45,11 +59,10 @@ def fit_classifier(train: DataFrame, scaler: Scaler, settings: BoostingSettings)
     if not sizes:
         raise ValueError("there are no usable rows to train on")
     fraud_weight = sizes[LEGITIMATE] / sizes[FRAUD] if len(sizes) == 2 else 1.0
-    tasks = min(math.ceil(sum(sizes.values()) / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     # MLlib samples rows by position, so a fixed layout makes the fit independent of the input's
     # files. The checkpoint keeps that layout if an executor is lost, and keeps every stage small.
     examples = (
-        train.repartition(tasks, "row_id")
+        train.repartition(_task_count(spark, sum(sizes.values())), "row_id")
         .sortWithinPartitions("row_id")
         .select(
             array_to_vector(F.array(*scaler.columns().values())).alias("features"),
@@ -87,8 +100,9 @@ def _nodes_of(spark: SparkSession, classifier: GBTClassificationModel) -> tuple[
         else:
             # MLlib sends a value equal to its threshold left; a bundle sends it right.
             threshold = math.nextafter(saved.split.leftCategoriesOrThreshold[0], math.inf)
-            split = (FEATURES[saved.split.featureIndex], threshold, saved.leftChild, saved.rightChild)
-            nodes.append(Node(tree, saved.id, *split, None, cover))
+            feature = FEATURES[saved.split.featureIndex]
+            children = saved.leftChild, saved.rightChild
+            nodes.append(Node(tree, saved.id, feature, threshold, *children, None, cover))
     return tuple(sorted(nodes))
 
 

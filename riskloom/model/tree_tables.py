@@ -21,15 +21,16 @@ def leaf_boxes(nodes, features) -> list[np.ndarray]:
     The share is the part of the training weight that follows the path's splits on that feature.
     """
     width = len(features)
-    record = np.dtype([("value", "f8"), *((name, "f8", width) for name in ("low", "high", "share"))])
+    per_feature = [(name, "f8", (width,)) for name in ("low", "high", "share")]
+    record = np.dtype([("value", "f8"), *per_feature])
     by_id = {(node.tree, node.node): node for node in nodes}
 
     def descend(node, low, high, share):
         if node.leaf_value is not None:
             yield node.leaf_value, low, high, share
             return
-        axis = features.index(node.feature)
-        sides = ((node.left_node, -np.inf, node.threshold), (node.right_node, node.threshold, np.inf))
+        axis, cut = features.index(node.feature), node.threshold
+        sides = ((node.left_node, -np.inf, cut), (node.right_node, cut, np.inf))
         for child_id, start, end in sides:
             child = by_id[node.tree, child_id]
             child_low, child_high, child_share = low.copy(), high.copy(), share.copy()

@@ -54,7 +54,9 @@ def _hourly_stretches(stretches: DataFrame, *group: str) -> DataFrame:
     return hours.drop("_hour")
 
 
-def _with_state_before(stretches: DataFrame, group: Sequence[str], order: Sequence[str]):
+def _with_state_before(
+    stretches: DataFrame, group: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Add the velocity, last time, position and stored average that each stretch starts from."""
     ordered = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
     earlier = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -1,54 +1,80 @@
 """What-if runs over request history. Each takes ``scoring_inputs`` and reads it once."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.model.bundle import ModelBundle
 from riskloom.model.inference import margin, probability
 from riskloom.operators.features import served_features
-from riskloom.operators.rules import rule_score
+from riskloom.operators.rules import rule_score, with_rule_flags
 from riskloom.operators.scoring import blended_score, decision
 from riskloom.policy import APPROVE, BLOCK, REVIEW, STANDARD_POLICY, Policy
 
 
-def _raw_score(model: ModelBundle, features: Column, policy: Policy) -> Column:
-    return blended_score(F.col("rule_score"), probability(margin(model, features)), policy)
+class _Variant(NamedTuple):
+    """One way of deciding the same requests."""
 
+    rule_score: Column
+    probability: Column
+    policy: Policy
+
+
+def _probability(model: ModelBundle, features: str = "features") -> Column:
+    return probability(margin(model, F.col(features)))
 
-def _decision_moves(
-    inputs: DataFrame, scores: dict[str, Column], policy: Policy, *figures: Column
-) -> DataFrame:
-    """Per combination of the named variants' decisions: requests, ``figures`` and mean scores."""
-    decisions = [decision(F.col(name), policy).alias(f"{name}_decision") for name in scores]
-    means = [F.avg(name).alias(f"avg_{name}_score") for name in scores]
-    grouped = inputs.withColumns(scores).groupBy(*decisions)
-    return grouped.agg(F.count("*").alias("requests"), *figures, *means)
+
+def _decision_moves(inputs: DataFrame, *figures: Column, **variants: _Variant) -> DataFrame:
+    """Per combination of the variants' decisions: requests, ``figures`` and mean scores."""
+    scored = inputs.withColumns({name: blended_score(*each) for name, each in variants.items()})
+    decisions = [
+        decision(F.col(name), variant.policy).alias(f"{name}_decision")
+        for name, variant in variants.items()
+    ]
+    means = [F.avg(name).alias(f"avg_{name}_score") for name in variants]
+    return scored.groupBy(*decisions).agg(F.count("*").alias("requests"), *figures, *means)
 
 
 def compare_models(
     inputs: DataFrame, live: ModelBundle, candidate: ModelBundle, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """How decisions would move if ``candidate`` replaced the live model."""
-    scores = {
-        "live": _raw_score(live, F.col("features"), policy),
-        "candidate": _raw_score(candidate, F.col("features"), policy),
-    }
-    return _decision_moves(inputs, scores, policy, F.count_distinct("account_id").alias("accounts"))
+    return _decision_moves(
+        inputs,
+        F.count_distinct("account_id").alias("accounts"),
+        live=_Variant(F.col("rule_score"), _probability(live), policy),
+        candidate=_Variant(F.col("rule_score"), _probability(candidate), policy),
+    )
 
 
 def compare_served_distance(
     inputs: DataFrame, model: ModelBundle, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """How decisions would move if the model were served the real travel distance."""
-    inputs = inputs.withColumn("_with_distance", served_features(real_distance=True))
-    scores = {
-        "served": _raw_score(model, F.col("features"), policy),
-        "distance": _raw_score(model, F.col("_with_distance"), policy),
-    }
-    return _decision_moves(inputs, scores, policy)
+    return _decision_moves(
+        inputs.withColumn("_with_distance", served_features(real_distance=True)),
+        served=_Variant(F.col("rule_score"), _probability(model), policy),
+        distance=_Variant(F.col("rule_score"), _probability(model, "_with_distance"), policy),
+    )
 
 
-def ablate_rules(inputs: DataFrame, model: ModelBundle, policy: Policy = STANDARD_POLICY):
+def compare_policies(
+    inputs: DataFrame, model: ModelBundle, candidate: Policy, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """How decisions would move if ``candidate`` replaced the policy behind ``inputs``."""
+    unflagged = inputs.drop(*(rule.name for rule in policy.rules))
+    return _decision_moves(
+        with_rule_flags(unflagged, candidate.rules).withColumn("probability", _probability(model)),
+        F.count_distinct("account_id").alias("accounts"),
+        live=_Variant(F.col("rule_score"), F.col("probability"), policy),
+        candidate=_Variant(rule_score(candidate.rules), F.col("probability"), candidate),
+    )
+
+
+def ablate_rules(
+    inputs: DataFrame, model: ModelBundle, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """One row per rule: its hits, and the decisions there would be with that rule switched off."""
 
     def decision_at(score: Column) -> Column:
@@ -58,7 +84,8 @@ def ablate_rules(inputs: DataFrame, model: ModelBundle, policy: Policy = STANDAR
     lines = []
     for rule in policy.rules:
         without = f"_without_{rule.name}"
-        decisions[without] = decision_at(rule_score([kept for kept in policy.rules if kept != rule]))
+        others = [other for other in policy.rules if other != rule]
+        decisions[without] = decision_at(rule_score(others))
         lines.append(
             f"""struct(
                 '{rule.name}' AS rule_name,
@@ -69,7 +96,7 @@ def ablate_rules(inputs: DataFrame, model: ModelBundle, policy: Policy = STANDAR
                 count_if({without} = '{BLOCK}') AS blocked)"""
         )
     return (
-        inputs.withColumn("probability", probability(margin(model, F.col("features"))))
+        inputs.withColumn("probability", _probability(model))
         .withColumns(decisions)
         .selectExpr(f"inline(array({', '.join(lines)}))")
     )

@@ -62,9 +62,14 @@ def candidates_from_messages(messages: DataFrame) -> DataFrame:
         "decision": F.expr(member["decision"].string),
         "rules_triggered": string_list(f"if({rules.is_absent}, '[]', {rules.nested})"),
     }
-    unreadable = [f"{name} IS NULL" for name in ("transaction_id", "account_id", "amount", "score")]
-    unreadable += [f"{each.name} IS NULL AND NOT {each.is_null}" for each in (risk, rules)]
-    wrong_type = " ".join(f"WHEN {test} THEN '{test.split()[0]}: wrong_type'" for test in unreadable)
+    required = ("transaction_id", "account_id", "amount", "score")
+    unreadable = {name: f"{name} IS NULL" for name in required} | {
+        optional.name: f"{optional.name} IS NULL AND NOT {optional.is_null}"
+        for optional in (risk, rules)
+    }
+    wrong_type = " ".join(
+        f"WHEN {test} THEN '{name}: wrong_type'" for name, test in unreadable.items()
+    )
     reason = F.coalesce("payload_fault", F.expr(f"CASE {wrong_type} END"), misfit(_LIMITED))
     return (
         read_members(messages, _VALUES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import rounded_ratio
+from riskloom.functions.numbers import rounded_mean
 from riskloom.operators.case_updates import STATUSES
 from riskloom.operators.ranking import top_rows
 from riskloom.policy import BLOCK, FLAGGED_DECISIONS, REVIEW
@@ -62,13 +62,14 @@ def summarize_cases(cases: DataFrame) -> DataFrame:
         *(F.count_if(F.col("status") == status).alias(status.lower()) for status in STATUSES),
         F.count_if(F.col("decision") == BLOCK).alias("blocks"),
         F.count_if(F.col("decision") == REVIEW).alias("reviews"),
-        rounded_ratio("sum(score)", "count(score)", 4).cast(CASES["score"]).alias("avg_score"),
+        rounded_mean("score", 4).cast(CASES["score"]).alias("avg_score"),
     )
 
 
 def verdicts_by_rule(cases: DataFrame) -> DataFrame:
     """Per rule, how analysts closed the cases it fired in, and the precision that gives."""
-    rules = F.expr(f"if(size(rules_triggered) > 0, array_distinct(rules_triggered), array('{NO_RULE}'))")
+    fired = F.array_distinct("rules_triggered")
+    rules = F.when(F.size(fired) > 0, fired).otherwise(F.lit([NO_RULE]))
     return (
         cases.select(F.explode(rules).alias("rule_name"), "status")
         .groupBy("rule_name")

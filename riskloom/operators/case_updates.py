@@ -16,6 +16,9 @@ ACCEPTED = "accepted"
 
 _UPDATE_ORDER = "struct(requested_at, update_id)"
 
+_STORED, _UPDATE, _END = range(3)
+_TIMELINE_ORDER = ("_part", "_at", "update_id")
+
 
 def judge_updates(updates: DataFrame, cases: DataFrame) -> DataFrame:
     """One row per update, redeliveries dropped, with its ``outcome``.
@@ -75,43 +78,38 @@ def update_totals(updates: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def _timelines(cases: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per case, its stored row, its updates and an end mark, in ``_TIMELINE_ORDER``."""
+    untimed = ("0L AS _at", "0L AS update_id")
+    stored = cases.selectExpr(
+        "case_id", f"{_STORED} AS _part", *untimed, "status", "updated_at AS _since"
+    )
+    changes = _with_valid_status(updates).selectExpr(
+        "case_id", f"{_UPDATE}", "unix_micros(requested_at)", "update_id", "status", "requested_at"
+    )
+    ends = cases.selectExpr("case_id", f"{_END}", *untimed, "NULL", "NULL")
+    return stored.union(changes.distinct()).union(ends)
+
+
 def status_history(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per period that a case spent in a status, with reopenings marked.
 
-    A case's timeline is its stored row, its updates, and an end mark. Wherever the status changes,
-    or the timeline ends, the period before is complete. Looking only backwards lets a case with
-    very many updates be sharded. A redelivered update follows its twin and so changes nothing.
+    Wherever a case's status changes, or its timeline ends, the period before is complete. Looking
+    only backwards lets a case with very many updates be sharded.
     """
-    bounds = cases.selectExpr(
-        "case_id",
-        "0L AS _at",
-        "0L AS update_id",
-        "inline(array(struct(0 _part, status, updated_at _since), struct(2 _part, NULL status, NULL _since)))",
-    )
-    steps = (
-        _with_valid_status(updates)
-        .selectExpr(
-            "case_id",
-            "unix_micros(requested_at) AS _at",
-            "update_id",
-            "1 AS _part",
-            "status",
-            "requested_at AS _since",
-        )
-        .distinct()
+    timelines = materialize(_timelines(cases, updates))
+    shards = OrderedShards.plan(timelines, ["case_id"], _TIMELINE_ORDER)
+    steps = shards.look_back(
+        timelines, sums={"_stored": f"int(_part = {_STORED})"}, latest={"_previous": "status"}
     )
-    timeline = materialize(bounds.unionByName(steps))
-    shards = OrderedShards.plan(timeline, ["case_id"], ["_part", "_at", "update_id"])
-    turns = shards.look_back(
-        timeline, sums={"_stored": "int(_part = 0)"}, latest={"_before": "struct(status)"}
-    ).where("_part != 1 OR (_stored > 0 AND NOT status <=> _before.status)")
-    reopens = F.col("status").isin(*ACTIVE_STATUSES) & F.col("_before.status").isin(*CLOSED_STATUSES)
+    turns = steps.where(f"_part != {_UPDATE} OR (_stored > 0 AND NOT status <=> _previous)")
+    reopens = F.col("status").isin(*ACTIVE_STATUSES) & F.col("_previous").isin(*CLOSED_STATUSES)
     periods = shards.look_back(
         turns.withColumn("_reopens", F.coalesce(reopens, F.lit(False))),
         sums={"period_no": "1"},
         latest={"_period": "struct(status, _since, _reopens)"},
     )
-    return periods.where("_part > 0").selectExpr(
+    return periods.where(f"_part != {_STORED}").selectExpr(
         "case_id",
         "int(period_no) AS period_no",
         "_period.status AS status",

@@ -24,7 +24,8 @@ def _simple_edges(pairs: DataFrame) -> DataFrame:
 def _merges(edges: DataFrame, step: int) -> DataFrame:
     """For each ``node``, the neighbour that it merges into, which may be itself."""
     rank_a, rank_b, rank = (f"xxhash64({step}, {name})" for name in ("a", "b", "component"))
-    offers = edges.selectExpr("explode(array(a, b)) node", f"if({rank_a} < {rank_b}, a, b) component")
+    better_end = f"if({rank_a} < {rank_b}, a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{better_end} AS component")
     return materialize(offers.groupBy("node").agg(F.expr(f"min_by(component, {rank}) component")))
 
 
@@ -47,7 +48,8 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"], batch["b"], strict=True):
-                parent[root(a)] = root(b)
+                kept, absorbed = sorted((root(a), root(b)))
+                parent[absorbed] = kept
         if parent:
             yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
 

@@ -49,7 +49,8 @@ def served_features(real_distance: bool = False) -> Column:
         "geo_distance_km": F.coalesce("distance_km", F.lit(0)) if real_distance else F.lit(0),
         "merchant_mcc_risk": classify(F.col("merchant_mcc"), MERCHANT_RISK_CODES, 0),
     }
-    return F.struct(*(derived.get(name, F.col(name)).cast("double").alias(name) for name in FEATURES))
+    values = (derived.get(name, F.col(name)).cast("double").alias(name) for name in FEATURES)
+    return F.struct(*values)
 
 
 def with_features(signals: DataFrame, real_distance: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import HOUR_US, utc_date
 from riskloom.functions.display import age_text, band, euro_text
 from riskloom.functions.json_values import string_list
-from riskloom.functions.numbers import rounded_ratio
+from riskloom.functions.numbers import rounded_mean, rounded_ratio
 from riskloom.policy import APPROVE, BLOCK, LIVE_MODEL_VERSION, REVIEW, STANDARD_POLICY, Policy
 
 HEADLINE_FIGURES = {
@@ -34,8 +34,8 @@ def _headline_figures() -> list[Column]:
         "total_approved": F.count_if(F.col("decision") == APPROVE),
         "total_review": F.count_if(F.col("decision") == REVIEW),
         "total_blocked": F.expr(blocked),
-        "avg_score": rounded_ratio("sum(score)", "count(score)", 4),
-        "avg_processing_ms": rounded_ratio("sum(processing_time_ms)", "count(processing_time_ms)", 2),
+        "avg_score": rounded_mean("score", 4),
+        "avg_processing_ms": rounded_mean("processing_time_ms", 2),
         "block_rate_pct": rounded_ratio(f"100 * {blocked}", "count(*)", 2),
     }
     return [figures[name].cast(kind).alias(name) for name, kind in HEADLINE_FIGURES.items()]

@@ -1,6 +1,6 @@
 """Evaluation of a policy's rules over requests that have their signals."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +15,32 @@ def with_rule_flags(signals: DataFrame, rules: Sequence[Rule] = STANDARD_RULES)
     return signals.selectExpr("*", *flags)
 
 
-def _terminal_or(rules: Sequence[Rule], outcomes: Sequence[str], otherwise: str) -> Column:
-    """The outcome of the first terminal rule that holds, else ``otherwise``."""
-    pairs = zip(rules, outcomes, strict=True)
-    terminal = (f"if(`{rule.name}`, {outcome}, NULL)" for rule, outcome in pairs if rule.terminal)
+def _terminal_or(rules: Sequence[Rule], outcome: Callable[[Rule], str], otherwise: str) -> Column:
+    """The SQL ``outcome`` of the first terminal rule that holds, else ``otherwise``."""
+    terminal = (f"if(`{rule.name}`, {outcome(rule)}, NULL)" for rule in rules if rule.terminal)
     return F.expr(f"coalesce({', '.join((*terminal, otherwise))})")
 
 
 def rule_score(rules: Sequence[Rule]) -> Column:
     """The score that ``rules`` give a row of ``with_rule_flags``, from 0 to 1."""
-    added = "".join(f" + if(`{rule.name}`, {rule.points}, 0)" for rule in rules if not rule.terminal)
-    return _terminal_or(rules, [str(rule.points) for rule in rules], f"least(0{added}, 100)") / 100
+    points = [f"if(`{rule.name}`, {rule.points}, 0)" for rule in rules if not rule.terminal]
+    total = f"least({' + '.join(points) or 0}, 100)"
+    return _terminal_or(rules, lambda rule: str(rule.points), total) / 100
+
+
+def _rules_triggered(rules: Sequence[Rule]) -> Column:
+    names = [f"if(`{rule.name}`, '{rule.name}', '')" for rule in rules if not rule.terminal]
+    fired = f"array_remove(array({', '.join(names)})::array<string>, '')"
+    return _terminal_or(rules, lambda rule: f"array('{rule.name}')", fired)
 
 
 def with_rule_results(signals: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Add the rule flags, ``rule_score``, ``rules_triggered`` in rule order, and ``terminal``."""
-    names = "".join(f", if(`{rule.name}`, '{rule.name}', '')" for rule in rules if not rule.terminal)
-    only_name = [f"array('{rule.name}')" for rule in rules]
     return with_rule_flags(signals, rules).withColumns(
         {
             "rule_score": rule_score(rules),
-            "rules_triggered": _terminal_or(rules, only_name, f"array_remove(array(''{names}), '')"),
-            "terminal": _terminal_or(rules, ["true"] * len(rules), "false"),
+            "rules_triggered": _rules_triggered(rules),
+            "terminal": _terminal_or(rules, lambda _: "true", "false"),
         }
     )
 

@@ -109,22 +109,26 @@ class OrderedShards:
         rows: DataFrame,
         sums: Mapping[str, str] | None = None,
         latest: Mapping[str, str] | None = None,
+        highest: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Add figures over the earlier rows of each row's key, the row itself left out.
 
-        Both mappings go from a new column's name to a SQL expression: ``sums`` totals it (0 for
-        the first row), and ``latest`` takes its last non-null value.
+        The mappings go from a new column's name to a SQL expression: ``sums`` totals it (0 for
+        the first row), ``latest`` takes its last non-null value and ``highest`` its maximum.
         """
-        sums, latest = sums or {}, latest or {}
+        sums, latest, highest = sums or {}, latest or {}, highest or {}
         group = [*self.keys, SHARD]
 
         def before(partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
             frame = Window.partitionBy(*partition).orderBy(*order)
             frame = frame.rowsBetween(Window.unboundedPreceding, -1)
-            totals = {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in sums}
-            return totals | {name: F.last(name, ignorenulls=True).over(frame) for name in latest}
+            return {
+                **{name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in sums},
+                **{name: F.last(name, ignorenulls=True).over(frame) for name in latest},
+                **{name: F.max(name).over(frame) for name in highest},
+            }
 
-        terms = {name: F.expr(term) for name, term in {**sums, **latest}.items()}
+        terms = {name: F.expr(term) for name, term in {**sums, **latest, **highest}.items()}
         rows = self.assign(rows).withColumns({**terms, "_is_input": F.lit(True)})
         if self.cuts:
             position = F.struct(*self.order)
@@ -133,6 +137,7 @@ class OrderedShards:
                 .groupBy(*group)
                 .agg(
                     *(F.sum(name).alias(name) for name in sums),
+                    *(F.max(name).alias(name) for name in highest),
                     *(
                         F.max_by(name, F.when(F.isnotnull(name), position)).alias(name)
                         for name in latest
@@ -153,7 +158,7 @@ def lookup(
     spread_by: str,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join ``table``, which has one row per ``key``, salting the keys that are hot in ``rows``.
+    """Left-join ``table``, which has one row per ``key``, salting keys that are hot in ``rows``.
 
     A hot key's rows are dealt out by a hash of ``spread_by``, and its one row of ``table`` is
     copied to each share. Hot keys are sought in ``key_source`` if ``rows`` is costly to scan.

@@ -152,7 +152,8 @@ BOARD_TOTALS = {
 
 
 def _board_figures() -> dict[str, Column]:
-    values = _block_rate() | LATENCY_HISTOGRAM.quantiles({"latency_p50_ms": 50, "latency_p99_ms": 99})
+    latencies = LATENCY_HISTOGRAM.quantiles({"latency_p50_ms": 50, "latency_p99_ms": 99})
+    values = _block_rate() | latencies
     return values | {
         name: band(F.round(values[figure], 6), yellow_from, red_from)
         for name, (figure, yellow_from, red_from) in BOARD_BANDS.items()

@@ -59,7 +59,8 @@ FROM runs
 
 def account_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the requests into a copy of the account state table, and return the new table."""
-    requests, states = (locate(spark, data_dir, name) for name in ("txn_requests", "account_states"))
+    requests = locate(spark, data_dir, "txn_requests")
+    states = locate(spark, data_dir, "account_states")
     return update_states(spark, requests, scratch_folder(spark), states).read()
 
 
@@ -133,7 +134,7 @@ FROM counted JOIN ({STATE_BEFORE_REQUEST_SQL}) USING (request_id)
 
 
 def trailing_average_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account's 30-day average amount before each request, and the amount's score against it."""
+    """The account's 30-day average before each request, and the amount's score against it."""
     averaged = trailing.trailing_averages(load(spark, data_dir, "txn_requests"))
     zscore = F.round(features.amount_zscore(), 6).alias("amount_zscore")
     return averaged.select("request_id", "history_count", "avg_amount_30d", zscore)
@@ -156,7 +157,8 @@ FROM averaged
 
 def account_average_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the 30-day averages in a copy of the account state table, and return the changes."""
-    requests, states = (locate(spark, data_dir, name) for name in ("txn_requests", "account_states"))
+    requests = locate(spark, data_dir, "txn_requests")
+    states = locate(spark, data_dir, "account_states")
     refreshed = update_averages(spark, requests, scratch_folder(spark), states).read()
     return refreshed.select(
         "account_id", "recent_requests", "avg_amount_30d", "previous_average", "is_new"

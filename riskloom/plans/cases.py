@@ -86,7 +86,8 @@ FROM tried LEFT JOIN opened USING (decision)
 
 def backfill_missing_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the cases that intake missed in a copy of the case table, and return the new ones."""
-    decisions, cases = (locate(spark, data_dir, name) for name in ("fraud_decisions", "fraud_cases"))
+    decisions = locate(spark, data_dir, "fraud_decisions")
+    cases = locate(spark, data_dir, "fraud_cases")
     store = backfill_cases(spark, decisions, scratch_folder(spark), cases)
     return store.cases.read().where("source_id IS NOT NULL").select(*_OPENING_COLUMNS)
 

@@ -60,7 +60,7 @@ FROM ({NEWEST_FIRST_SQL}) WHERE feed_position <= 1000
 
 
 def rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's hits over all time and in the last 1,000 decisions, the recent top seven ranked."""
+    """Each rule's hits over all time and in the last 1,000 decisions, with its recent rank."""
     return dashboard.rule_board(load(spark, data_dir, "scored_events"))
 
 

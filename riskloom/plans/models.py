@@ -78,9 +78,9 @@ def retrain_and_score(
 ) -> DataFrame:
     """Train a new model version, then score and explain all requests with the saved copy."""
     output = scratch_folder(spark)
-    rows, requests, states = (
-        locate(spark, data_dir, name) for name in ("training_rows", "txn_requests", "account_states")
-    )
+    rows = locate(spark, data_dir, "training_rows")
+    requests = locate(spark, data_dir, "txn_requests")
+    states = locate(spark, data_dir, "account_states")
     run = train(spark, rows, output, RETRAINED_VERSION, settings)
     scorer = score(spark, requests, run.registry, output, states, model_version=RETRAINED_VERSION)
     contributions = (F.col("shap_values")[name] for name in FEATURES)
@@ -162,7 +162,7 @@ def _live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live model's precision, recall, F1 and support per class, their means and its accuracy."""
+    """The live model's precision, recall, F1 and support per class, with means and accuracy."""
     return evaluation.class_report(_live_predictions(spark, data_dir))
 
 
@@ -203,6 +203,20 @@ GROUP BY pct
 """
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live model's probabilities against the real fraud rate, to see what a score means."""
+    return evaluation.calibration(_live_predictions(spark, data_dir))
+
+
+MODEL_CALIBRATION_SQL = f"""
+SELECT pct::INT AS probability_from_pct, count(*) AS labelled_rows,
+       avg(probability) AS mean_probability, avg(label) AS fraud_rate
+FROM ({LABELLED_PREDICTIONS_SQL.format(models=IS_LIVE_SQL)})
+ASOF JOIN range(0, 100, 10) AS bands(pct) ON probability >= pct / 100
+GROUP BY pct
+"""
+
+
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's distribution in training against what is served, to expose drift."""
     return evaluation.feature_drift(_usable(spark, data_dir), build_features(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import round_computed
 from riskloom.model import inference
 from riskloom.model.bundle import ModelBundle, load_model
 from riskloom.operators.features import with_features
@@ -14,7 +15,9 @@ from riskloom.schemas import FEATURES
 from riskloom.sources.inputs import locate
 
 
-def stored_model(spark: SparkSession, data_dir: str, version: str = LIVE_MODEL_VERSION):
+def stored_model(
+    spark: SparkSession, data_dir: str, version: str = LIVE_MODEL_VERSION
+) -> ModelBundle:
     """A model from the folder's table of bundles, by default the live one."""
     return load_model(spark, locate(spark, data_dir, "model_bundles"), version)
 
@@ -80,7 +83,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _explained(spark, data_dir, model).select(
         "request_id",
         F.round(F.lit(inference.base_value(model)), 6).alias("base_value"),
-        *(F.round(values[name], 6).alias(f"shap_{name}") for name in FEATURES),
+        *(round_computed(values[name], 6).alias(f"shap_{name}") for name in FEATURES),
     )
 
 

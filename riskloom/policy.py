@@ -83,3 +83,12 @@ class Policy:
 
 
 STANDARD_POLICY = Policy()
+
+# A proposal for two patterns that no standard rule covers. It is backtested, never served.
+CANDIDATE_POLICY = Policy(
+    rules=(
+        *STANDARD_RULES,
+        Rule("P2_FRESH_DEVICE_NEW_MERCHANT", "device_age_days < 1 AND new_merchant_flag", 30),
+        Rule("P2_STRUCTURING", "merchant_mcc = '6012' AND amount BETWEEN 2500 AND 3500", 40),
+    )
+)

@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression makes each micro-batch slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One scoring batch compiles a few hundred classes. These two let the next batch reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -31,15 +31,13 @@ def as_cases(rows: DataFrame) -> DataFrame:
     return conform(rows.withColumn("rules_triggered", string_list("rules_triggered")), CASES)
 
 
-def read_decisions(spark: SparkSession, url: str, table: str, parts: int = 16, **properties: str):
-    """The decision log in a database table. ``properties`` go to the JDBC connection."""
+def read_decisions(spark: SparkSession, url: str, table: str, parts: int = 16) -> DataFrame:
+    """The decision log in a database table, read over ``parts`` connections."""
     span = f"(SELECT min(id) AS lowest, max(id) AS highest FROM {table}) AS span"
-    lowest, highest = spark.read.jdbc(url, span, properties=properties).first()
-    rows = spark.read.jdbc(url, table, "id", lowest or 0, highest or 0, parts, None, properties)
-    return as_decisions(rows)
+    lowest, highest = spark.read.jdbc(url, span).first()
+    return as_decisions(spark.read.jdbc(url, table, "id", lowest or 0, highest or 0, parts))
 
 
-def read_cases(spark: SparkSession, url: str, table: str, parts: int = 16, **properties: str):
-    """The cases in a database table. ``properties`` go to the JDBC connection."""
-    ranges = uuid_ranges("case_id", parts)
-    return as_cases(spark.read.jdbc(url, table, predicates=ranges, properties=properties))
+def read_cases(spark: SparkSession, url: str, table: str, parts: int = 16) -> DataFrame:
+    """The cases in a database table, read over ``parts`` connections."""
+    return as_cases(spark.read.jdbc(url, table, predicates=uuid_ranges("case_id", parts)))

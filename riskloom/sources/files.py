@@ -3,16 +3,21 @@
 import json
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return JavaClass(class_name, spark._jvm._gateway_client)
+
+
 class SharedPath:
     """A file or folder reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        self._path = _java(spark, "org.apache.hadoop.fs.Path")(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -26,8 +31,13 @@ class SharedPath:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""
-        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or ()
-        return sorted(match.getPath().getName() for match in matches)
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        if not matches:
+            return []
+        # Joined in the JVM, since fetching the names one by one takes three calls for each.
+        paths = _java(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = _java(self._spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n"))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.keys import absent_from
 from riskloom.schemas import Schema, ddl
+from riskloom.session import materialize
 from riskloom.sources.files import SharedPath
 
 SEED_LABEL = "seed"
@@ -40,11 +41,19 @@ class _Commit(NamedTuple):
 class Table:
     """An output table. One that is upserted into needs a ``key``."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.key = list(key)
+        self._partition_by = list(partition_by)
         self._root = SharedPath(spark, location)
 
     def labels(self) -> list[str]:
@@ -54,6 +63,10 @@ class Table:
     def has(self, label: str) -> bool:
         return bool(self._commits(label))
 
+    def create(self) -> None:
+        """Make the table's folder, so that a stream can follow it before the first write."""
+        self._root.make_folder()
+
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless it has been started already.
 
@@ -71,7 +84,7 @@ class Table:
         """The rows whose unique ``identity`` the table lacks; ``None`` if it has them all."""
         if not self._commits():
             return rows
-        lacking = absent_from(rows, self.read(), identity)
+        lacking = materialize(absent_from(rows, self.read(), identity))
         return None if lacking.isEmpty() else lacking
 
     def append_missing(self, rows: DataFrame, identity: str) -> None:
@@ -100,7 +113,7 @@ class Table:
             newest = self._newest(self._scan(upserts))
             same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
             kept = self._scan(others).alias("old").join(newest.alias("new"), same_key, "left_anti")
-            return kept.unionByName(newest).drop("commit")
+            return kept.unionByName(newest).selectExpr(*self.schema)
         rows = self._scan(live)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
@@ -111,7 +124,7 @@ class Table:
     def written_under(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels."""
         commits = [commit for label in labels for commit in self._commits(label)]
-        return self._scan(commits).drop("commit")
+        return self._scan(commits).selectExpr(*self.schema)
 
     def note(self, label: str) -> dict:
         """The note that was appended under ``label``."""
@@ -144,7 +157,7 @@ class Table:
         if self.has(label):
             return
         staged = self._root.staging_child()
-        conform(rows, self.schema).write.parquet(str(staged))
+        conform(rows, self.schema).write.parquet(str(staged), partitionBy=self._partition_by)
         if note is not None:
             staged.write_json(_NOTE_FILE, note)
         number = max((int(commit.number) + 1 for commit in self._commits()), default=0)

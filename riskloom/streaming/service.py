@@ -12,7 +12,6 @@ from riskloom.jobs.stores import CaseStore
 from riskloom.operators.validation import as_requests
 from riskloom.policy import LIVE_MODEL_VERSION, STANDARD_POLICY, Policy
 from riskloom.schemas import RAW_MESSAGES
-from riskloom.sources.files import SharedPath
 from riskloom.sources.topics import read_topic
 from riskloom.streaming.cases import stream_cases
 from riskloom.streaming.runner import run_stream
@@ -56,7 +55,6 @@ def run_service(
             accept(label, requests.withColumn("arrived_at", arrived_at))
 
         run_stream(raw, "service", output, validate_and_score, every)
-    SharedPath(spark, scorer.topic.location).make_folder()
     store = stream_cases(
         spark, scorer.topic.location, output, cases, earliest_published_wins=True, every=every
     )

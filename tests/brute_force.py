@@ -30,7 +30,8 @@ def explain_row(model: ModelBundle, features: dict) -> tuple[float, float, list[
     values = []
     for index in range(width):
         without = subsets[subsets >> index & 1 == 0]
-        values.append(float(weights[sizes[without]] @ (worth[without | 1 << index] - worth[without])))
+        gains = worth[without | 1 << index] - worth[without]
+        values.append(float(weights[sizes[without]] @ gains))
     return float(worth[0]), float(worth[-1]), values
 
 

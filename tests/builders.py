@@ -118,7 +118,7 @@ def update(number: int, case_id: str, status: str | None, seconds: float, notes=
 
 
 def odd_history(seed: int, size: int = 300) -> tuple[list[dict], list[dict]]:
-    """Requests out of order, with a dominant account, ties and exact-hour gaps; and stored states."""
+    """Unordered requests with a dominant account, ties and exact-hour gaps; and stored states."""
     draw, clock, requests = random.Random(seed), 0, []
     accounts = ["busy"] * 6 + ["Busy", "busy ", "", "é"]
     for number in draw.sample(range(size), size):

@@ -42,8 +42,8 @@ def one_at_a_time(requests: list[dict], states: list[dict]) -> list[dict]:
 @pytest.mark.parametrize("seed", range(3))
 def test_sharded_state_equals_handling_one_request_at_a_time(spark, tiny_shards, seed):
     requests, states = odd_history(seed)
-    attached = attach_account_state(frame(spark, REQUESTS, requests), frame(spark, ACCOUNT_STATES, states))
-    assert_same_rows(attached, one_at_a_time(requests, states))
+    tables = frame(spark, REQUESTS, requests), frame(spark, ACCOUNT_STATES, states)
+    assert_same_rows(attach_account_state(*tables), one_at_a_time(requests, states))
 
 
 def test_state_carried_over_a_cut_equals_an_uncut_history(spark):

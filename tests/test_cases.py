@@ -46,7 +46,8 @@ def test_an_empty_note_overwrites_and_a_null_note_does_not(spark):
 def test_history_of_a_much_updated_case(spark, tiny_shards):
     draw = random.Random(0)
     cases = [case("busy", status=None, updated_at=None), case("quiet"), case("few", status="odd")]
-    ids, statuses = ["busy"] * 5 + ["BUSY", "few", "unknown"], [*case_updates.STATUSES, "OPEN", None]
+    ids = ["busy"] * 5 + ["BUSY", "few", "unknown"]
+    statuses = [*case_updates.STATUSES, "OPEN", None]
     updates = [
         update(n, draw.choice(ids), draw.choice(statuses), draw.randrange(-20, 20))
         for n in range(200)
@@ -81,7 +82,7 @@ def test_backlog_covers_quiet_days_and_needs_an_accepted_update(spark):
 
 def test_pages_neither_overlap_nor_leave_gaps(spark):
     times = {"d": None, "c": at(5), "a": NOON, "b": NOON, "e": at(-5)}
-    cases = frame(spark, CASES, [case(name, created_at=time) for name, time in sorted(times.items())])
+    cases = frame(spark, CASES, [case(name, created_at=times[name]) for name in sorted(times)])
     pages = [case_review.page_of_cases(cases, "OPEN", "", 2, offset) for offset in (0, 2, 4, 6)]
     listed = [(row.list_position, row.case_id) for page in pages for row in page.collect()]
     assert listed == list(enumerate(times, 1))

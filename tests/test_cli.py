@@ -8,16 +8,23 @@ from riskloom.schemas import REQUESTS
 from tests.builders import deliver, request
 
 
-def test_a_job_output_can_be_queried(spark, tmp_path, output, models):
+def test_score_query_export_and_backtest(spark, tmp_path, output, models):
     requests = deliver(tmp_path / "requests", REQUESTS, [request(1), request(2, amount=7.0)])
     policy, report = tmp_path / "policy.json", str(tmp_path / "report")
     rule = {"name": "TINY", "condition": "amount < 10", "points": 100, "terminal": True}
     policy.write_text(json.dumps({"rules": [rule]}))
-    main(f"score --requests {requests} --models {models} --output {output} --policy {policy}".split())
+    locations = f"--requests {requests} --models {models} --output {output}"
+    main(f"score {locations} --policy {policy}".split())
     main(f"query --name fraud_stats --data-dir {output} --output {report}".split())
     stats = spark.read.parquet(report).first()
     assert (stats.total_transactions, stats.total_blocked) == (2, 1)
 
+    main(f"export --data-dir {output} --name account_states --output {tmp_path}".split())
+    assert spark.read.parquet(f"{tmp_path}/account_states.parquet").count() == 1
+    main(f"backtest-policy {locations} --candidate {policy}".split())
+    moves = spark.read.parquet(f"{output}/policy_backtest").collect()
+    assert sorted(row[:3] for row in moves) == [("APPROVE", "APPROVE", 1), ("APPROVE", "BLOCK", 1)]
+
 
 def test_options_are_typed():
     line = "stream-scores --requests in --models m --output out --max-delay 90 --drain"

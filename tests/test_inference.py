@@ -25,7 +25,8 @@ def random_model(seed: int) -> ModelBundle:
     def grow(tree: int, ids: count, depth: int) -> Node:
         number = next(ids)
         if depth == 0 or (number and draw.random() < 0.15):
-            node = Node(tree, number, None, None, None, None, draw.gauss(0, 1), draw.uniform(0.1, 50))
+            value, cover = draw.gauss(0, 1), draw.uniform(0.1, 50)
+            node = Node(tree, number, None, None, None, None, value, cover)
         else:
             left, right = grow(tree, ids, depth - 1), grow(tree, ids, depth - 1)
             split = draw.choice(FEATURES[:-1]), draw.choice(LEVELS), left.node, right.node

@@ -42,7 +42,9 @@ from tests.comparison import assert_same_rows, column, rows_of
 DAY = 86_400
 
 
-def test_ingestion_completes_after_a_stop_and_takes_only_new_messages(spark, tmp_path, output, stop_before):
+def test_ingestion_completes_after_a_stop_and_takes_only_new_messages(
+    spark, tmp_path, output, stop_before
+):
     valid = {"account_id": "a", "amount": 1}
     messages = deliver(tmp_path / "in", RAW_MESSAGES, [message(1, valid), message(2, "{")])
     stop_before("invalid_messages")
@@ -86,7 +88,9 @@ def test_scoring_completes_after_a_stop_and_continues_from_its_state(
     assert tuple(json.loads(log[1]["shap_values"])) == FEATURES
 
 
-def test_a_backfill_resumes_at_the_first_unfinished_week(spark, tmp_path, output, models, stop_before):
+def test_a_backfill_resumes_at_the_first_unfinished_week(
+    spark, tmp_path, output, models, stop_before
+):
     sunday_night = 4.5 * DAY - 400
     rows = [request(n, sunday_night + 60 * n) for n in range(14)] + [request(20, 30 * DAY)]
     requests = deliver(tmp_path / "requests", REQUESTS, rows[:7])
@@ -173,8 +177,10 @@ def test_a_second_case_backfill_adds_nothing(spark, tmp_path, output):
 
 
 def test_recomputing_a_date_leaves_other_dates_alone(spark, tmp_path, output):
-    first = deliver(tmp_path / "first", DECISIONS, [logged(n, n * DAY, channel="POS") for n in range(3)])
-    second = deliver(tmp_path / "second", DECISIONS, [logged(n, n * DAY, channel="WEB") for n in range(3)])
+    first, second = (
+        deliver(tmp_path / name, DECISIONS, [logged(n, n * DAY, channel=name) for n in range(3)])
+        for name in ("POS", "WEB")
+    )
     update_daily_stats(spark, first, output)
     table = update_daily_stats(spark, second, output, date(2025, 3, 6), date(2025, 3, 6))
     assert column(table.read(), "channel", by="stat_date") == ["POS", "WEB", "POS"]

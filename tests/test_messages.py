@@ -72,8 +72,8 @@ ACCEPTED = {
 
 def test_invalid_messages_are_quarantined_with_all_their_faults(spark):
     checked = validation.check_messages(topic(spark, FAULTS))
-    reasons = {row["payload"]: row["reason"] for row in rows_of(validation.invalid_messages(checked))}
-    assert reasons == FAULTS
+    quarantined = rows_of(validation.invalid_messages(checked))
+    assert {row["payload"]: row["reason"] for row in quarantined} == FAULTS
     assert validation.valid_transactions(checked).isEmpty()
 
 
@@ -112,7 +112,7 @@ def test_enrichment_passes_other_members_through(spark):
     payloads = [
         " { } ",
         '{"amount": 1.10, "big": 123456789012345678901234567890, "deep": {"é": [null, "}"]}}\n',
-        '{"kyc_level": "NONE", "merchant_mcc": 7995, "say \\"hi\\"": {"a": [1.5, null]}, "n": null}',
+        '{"kyc_level": "NONE", "merchant_mcc": 7995, "\\"q\\"": {"a": [1.5, null]}, "n": null}',
         '{"is_pep": null}',
         '{"merchant_mcc": "7995", "country_destination": "ru", "account_id": "ACC000002"}',
     ]
@@ -188,7 +188,7 @@ STORED_JSON = {
         **dict.fromkeys(['[{"factor": "a"}]', "[null]", "[1]", "[[]]", "{}", "null", None]),
     },
     "shap_values": {
-        '{"b": "x", "é": 3, "B": 2, "b": -1.5}': [factor("B", 2), factor("b", -1.5), factor("é", 3)],
+        '{"b": "x", "é": 3, "B": 2, "b": -1}': [factor("B", 2), factor("b", -1), factor("é", 3)],
         "{}": [],
         **dict.fromkeys(['{"a": "1"}', '{"a": null}', "[]", '[{"a": 1}]', "null", None]),
     },

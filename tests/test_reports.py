@@ -57,7 +57,8 @@ def test_analyst_listing(spark):
         for n, (amount, score, age, _) in enumerate(shown)
     ]
     listing = log_reports.analyst_listing(frame(spark, DECISIONS, rows), as_of=F.lit(at(0)))
-    texts = listing.orderBy("decision_id").select("amount_text", "score_pct", "score_band", "age_text")
+    in_order = listing.orderBy("decision_id")
+    texts = in_order.select("amount_text", "score_pct", "score_band", "age_text")
     assert [tuple(row) for row in texts.collect()] == [line[-1] for line in shown]
 
 
@@ -79,7 +80,8 @@ def test_bucket_quantiles_and_bands(spark):
 def test_the_chart_equals_polling_a_buffer_that_bursts_overflow(spark, tiny_shards):
     draw, names = random.Random(0), ("approve", "review", "block")
     seconds = [draw.choice([20, 20.5, draw.randrange(200)]) for _ in range(150)]
-    rows = [event(n, s, decision=draw.choice([*names, "odd"]).upper()) for n, s in enumerate(seconds)]
+    texts = [name.upper() for name in (*names, "odd")]
+    rows = [event(n, s, decision=draw.choice(texts)) for n, s in enumerate(seconds)]
     ordered = sorted(rows, key=lambda row: (row["scored_at"], row["event_id"]))
     polls, expected, previous = sorted({-(-s // 2) * 2 for s in seconds}), [], Counter()
     for poll in polls:
@@ -94,12 +96,14 @@ def test_the_chart_equals_polling_a_buffer_that_bursts_overflow(spark, tiny_shar
             }
         )
         previous = counts
-    assert_same_rows(dashboard.replay_decision_chart(frame(spark, SCORED_EVENTS, rows), 10), expected)
+    chart = dashboard.replay_decision_chart(frame(spark, SCORED_EVENTS, rows), buffer=10)
+    assert_same_rows(chart, expected)
 
 
 def test_one_poll_of_the_feed_skips_what_was_shown(spark):
     events = frame(spark, SCORED_EVENTS, [event(n, n) for n in range(9)])
-    unseen = dashboard.unseen_decisions(events, events.where("event_id = 7").select("transaction_id"))
+    shown = events.where("event_id = 7").select("transaction_id")
+    unseen = dashboard.unseen_decisions(events, shown)
     assert column(unseen, "event_id", by="feed_position") == [8, 6, 5, 4, 3]
 
 
@@ -112,7 +116,8 @@ def test_estimated_percentiles_are_within_their_rank_error(spark, medium_data):
     estimates = rows_of(decisions.approx_score_latency_percentiles(spark, medium_data))
     assert len(estimates) == 4 * len(values)
     for row in estimates:
-        ordered, share = sorted(values[row["model_version"], row["measure"]]), row["percentile"] / 100
+        ordered = sorted(values[row["model_version"], row["measure"]])
+        share = row["percentile"] / 100
         assert row["samples"] == len(ordered)
         assert bisect_left(ordered, row["estimate"]) <= (share + 0.002) * len(ordered) + 1
         assert bisect_right(ordered, row["estimate"]) >= (share - 0.002) * len(ordered) - 1
@@ -155,14 +160,15 @@ def test_heavy_hitters_in_the_request_history(spark, medium_data):
 def test_only_real_devices_link_accounts(spark):
     uses = [("b", "1"), ("B", "1"), ("B", "2"), ("c", "2"), ("d", ""), ("e", ""), ("f", None)]
     requests = [request(n, account_id=a, device_id=device) for n, (a, device) in enumerate(uses)]
-    cases = [case(a, account_id=a, status="CLOSED_FRAUD") for a in "bcz"] + [case("d", account_id="d")]
+    cases = [case(a, account_id=a, status="CLOSED_FRAUD") for a in "bcz"]
+    cases.append(case("d", account_id="d"))
     groups = device_linked_groups(frame(spark, REQUESTS, requests), frame(spark, CASES, cases))
     expected = [(a, "B", 3, 2) for a in "Bbc"] + [(a, a, 1, 0) for a in "def"]
     assert sorted(map(tuple, groups.collect())) == expected
 
 
 def test_linked_accounts_in_the_request_history(spark, medium_data):
-    uses = {(r["account_id"], r["device_id"]) for r in rows_of(load(spark, medium_data, "txn_requests"))}
+    uses = set(load(spark, medium_data, "txn_requests").select("account_id", "device_id").collect())
     links = [(account, (device,) if device else account) for account, device in uses]
     confirmed = load(spark, medium_data, "fraud_cases").where("status = 'CLOSED_FRAUD'")
     fraud, expected = Counter(row["account_id"] for row in rows_of(confirmed)), []

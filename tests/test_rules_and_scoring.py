@@ -153,7 +153,8 @@ def test_amount_score(spark):
 def test_a_policy_from_json_replaces_rules_and_thresholds(spark):
     rule = {"name": "CASH", "condition": "channel = 'ATM' OR device_id = 'x'", "points": 50}
     policy = Policy.from_json(json.dumps({"rules": [rule], "review_from": 0.2}))
-    events = scored(spark, [request(1, channel="ATM"), request(2, country_destination="CU")], policy)
+    requests = [request(1, channel="ATM"), request(2, country_destination="CU")]
+    events = scored(spark, requests, policy)
     assert column(events, "rules_triggered", by="event_id") == [["CASH"], []]
     assert column(events, "decision", by="event_id") == ["REVIEW", "APPROVE"]
 

@@ -62,7 +62,8 @@ def test_components_of_chains_stars_and_loops(spark, tiny_shards, remainder_edge
     star = [("hub", f"s{n}") for n in range(60)]
     links = [*chain, *star, *star, ("x", "y"), ("y", "x"), ("", "é")]
     pairs = [{"a": a, "b": b} for a, b in [*links, ("alone", "alone")]]
-    labelled = connected_components(frame(spark, dict.fromkeys("ab", "string"), pairs), remainder_edges)
+    edges = frame(spark, dict.fromkeys("ab", "string"), pairs)
+    labelled = connected_components(edges, remainder_edges)
     groups = {}
     for row in rows_of(labelled):
         groups.setdefault(row["component"], []).append(row["node"])

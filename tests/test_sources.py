@@ -46,7 +46,8 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path,
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     written = materialize(pairs(spark, ("a", 1)))
-    assert all(checkpoint_root(spark).removeprefix("file:") in path for path in written.inputFiles())
+    root = checkpoint_root(spark).removeprefix("file:")
+    assert all(root in path for path in written.inputFiles())
     assert written.count() == 1
 
 
@@ -63,8 +64,9 @@ def test_kafka_records_become_messages_and_back(spark):
 def test_database_rows_take_the_library_layout(spark):
     log = frame(spark, DECISIONS, [logged(1)])
     assert_same_rows(database.as_decisions(log.withColumnRenamed("decision_id", "id")), log)
-    stored = frame(spark, {**CASES, "rules_triggered": "string"}, [case("a", rules_triggered='["R"]')])
-    assert_same_rows(database.as_cases(stored), frame(spark, CASES, [case("a", rules_triggered=["R"])]))
+    as_text = {**CASES, "rules_triggered": "string"}
+    cases = database.as_cases(frame(spark, as_text, [case("a", rules_triggered='["R"]')]))
+    assert_same_rows(cases, frame(spark, CASES, [case("a", rules_triggered=["R"])]))
 
 
 def test_uuid_ranges_hold_every_id_once(spark):

@@ -87,7 +87,8 @@ def test_a_request_later_than_allowed_is_still_scored(spark, topic, output, mode
 
 def test_the_running_service_turns_messages_into_cases(spark, topic, output, models):
     blocked = {"transaction_id": "t", "account_id": "a", "amount": 60_000}
-    rows = [message(1, blocked, 5), message(2, blocked, 1), message(3, "{"), message(4, blocked, 99)]
+    sent = [(blocked, 5), (blocked, 1), ("{", 0), (blocked, 99)]
+    rows = [message(n, payload, seconds) for n, (payload, seconds) in enumerate(sent, 1)]
     topic.mkdir()
     try:
         stages = run_service(spark, str(topic), models, output, every="1 second")
@@ -124,7 +125,8 @@ def test_first_requests_are_remembered_across_stops(spark, topic, output, interr
     run = partial(stream_first_requests, spark, str(topic), output)
     deliver(topic, REQUESTS, [request(2, 0, transaction_id="t1"), request(1, 9)])
     run()
-    deliver(topic, REQUESTS, [request(3, -1e8, transaction_id="t1"), request(4, transaction_id="T1")])
+    repeats = [request(3, -1e8, transaction_id="t1"), request(4, transaction_id="T1")]
+    deliver(topic, REQUESTS, repeats)
     interrupt("first_requests", run)
     assert column(run().read(), "request_id", by="request_id") == [1, 4]
 

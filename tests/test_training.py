@@ -62,7 +62,8 @@ def test_the_shuffle_is_a_repeatable_random_permutation(spark, medium_data):
     assert sorted(positions) == list(range(1, len(rows) + 1))
     for name in ("row_id", "label"):
         assert abs(np.corrcoef(positions, [row[name] for row in rows])[0, 1]) < 0.06
-    assert_same_rows(shuffled.drop("shuffle_position"), sql_rows(models.USABLE_ROWS_SQL, medium_data))
+    usable = sql_rows(models.USABLE_ROWS_SQL, medium_data)
+    assert_same_rows(shuffled.drop("shuffle_position"), usable)
     relaid = preparation.usable_rows(load(spark, medium_data, "training_rows")).repartition(5)
     assert_same_rows(preparation.shuffled(relaid).select(*shuffled.columns), rows)
 
