@@ -38,6 +38,8 @@ def update_states(
     if last_id is not None:
         as_of = F.timestamp_micros(F.lit(last_us))
         table.snapshot(f"{_FOLDED}{last_id}", advance_account_states(table.read(), unfolded, as_of))
+    elif not folded:
+        table.snapshot("no-requests", advance_account_states(table.read(), unfolded))
     return table
 
 

@@ -11,7 +11,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import round_computed
 from riskloom.model import tree_tables
 from riskloom.model.bundle import ModelBundle
 from riskloom.model.tree_tables import TreeTables, as_lists, leaf_boxes
@@ -23,6 +22,11 @@ cloudpickle.register_pickle_by_value(tree_tables)
 
 TOP_FACTORS = 3
 
+_EXPLANATION = (
+    "struct<margin: double, contributions: array<double>,"
+    " strongest: array<int>, strongest_values: array<double>>"
+)
+
 # Rows looked up at a time; few enough for their intermediate arrays to stay in the CPU cache.
 _CHUNK_ROWS = 4096
 
@@ -88,26 +92,35 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def explanation(model: ModelBundle, features: Column, only_if: Column | None = None) -> Column:
+def explanation(
+    model: ModelBundle, features: Column, only_if: Column | None = None, places: int | None = None
+) -> Column:
     """A struct that explains the model's output; null, at no cost, where ``only_if`` is false.
 
-    ``contributions`` are the exact Shapley values in log-odds, in the model's feature order. With
-    ``base_value`` they add up to ``margin``. ``strongest`` indexes the largest by magnitude.
+    ``contributions`` are the exact Shapley values in log-odds, in the model's feature order, and
+    rounded if ``places`` is given. With ``base_value`` they add up to ``margin``. ``strongest``
+    indexes the largest by magnitude, and ``strongest_values`` holds those at four places.
     """
     margins = _margin_function(model)
 
+    def rounded(values: np.ndarray, places: int | None) -> np.ndarray:
+        if places is None:
+            return values
+        return np.sign(values) * np.floor(np.abs(values) * 10**places + 0.5) / 10**places + 0.0
+
     def compute(tables: TreeTables, cells: np.ndarray) -> pa.Array:
         contributions = tables.contributions(cells)
         strongest = np.argsort(-np.abs(contributions), axis=1, kind="stable")[:, :TOP_FACTORS]
+        strongest_values = np.take_along_axis(contributions, strongest, axis=1)
         parts = {
             "margin": pa.array(margins(tables, cells)[-1]),
-            "contributions": as_lists(contributions),
+            "contributions": as_lists(rounded(contributions, places)),
             "strongest": as_lists(strongest.astype(np.int32)),
+            "strongest_values": as_lists(rounded(strongest_values, 4)),
         }
         return pa.StructArray.from_arrays(list(parts.values()), names=list(parts))
 
-    result_type = "struct<margin: double, contributions: array<double>, strongest: array<int>>"
-    return _apply(model, features, result_type, compute, only_if)
+    return _apply(model, features, _EXPLANATION, compute, only_if)
 
 
 def base_value(model: ModelBundle) -> float:
@@ -118,7 +131,8 @@ def base_value(model: ModelBundle) -> float:
 
 def contributions_by_feature(model: ModelBundle, explained: Column) -> Column:
     """The Shapley values of an ``explanation`` as a struct; 0 for features the model lacks."""
-    values = {name: explained["contributions"][index] for index, name in enumerate(model.features)}
+    listed = explained["contributions"]
+    values = {name: F.get(listed, index) for index, name in enumerate(model.features)}
     fields = (values.get(name, F.lit(0.0)).alias(name) for name in FEATURES)
     return F.when(explained.isNotNull(), F.struct(*fields))
 
@@ -128,9 +142,9 @@ def top_factors(model: ModelBundle, explained: Column) -> Column:
     names = F.lit(list(model.features))
 
     def factor(rank: int) -> Column:
-        index = explained["strongest"][rank]
-        contribution = round_computed(explained["contributions"][index], 4)
-        return F.struct(names[index].alias("factor"), contribution.alias("contribution"))
+        name = F.get(names, F.get(explained["strongest"], rank))
+        contribution = F.get(explained["strongest_values"], rank)
+        return F.struct(name.alias("factor"), contribution.alias("contribution"))
 
     factors = F.array(*map(factor, range(min(TOP_FACTORS, len(model.features)))))
     return F.when(explained.isNotNull(), factors)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import round_computed
 from riskloom.model import inference
 from riskloom.model.bundle import ModelBundle, load_model
 from riskloom.operators.features import with_features
@@ -26,9 +25,11 @@ def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(with_signals(*requests_and_states(spark, data_dir)))
 
 
-def _explained(spark: SparkSession, data_dir: str, model: ModelBundle) -> DataFrame:
-    explained = inference.explanation(model, F.col("features")).alias("explained")
-    return _featured(spark, data_dir).select("request_id", explained)
+def _explained(
+    spark: SparkSession, data_dir: str, model: ModelBundle, places: int | None = None
+) -> DataFrame:
+    explained = inference.explanation(model, F.col("features"), places=places)
+    return _featured(spark, data_dir).select("request_id", explained.alias("explained"))
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +81,10 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's model output, split among its features by exact Shapley values."""
     model = stored_model(spark, data_dir)
     values = inference.contributions_by_feature(model, F.col("explained"))
-    return _explained(spark, data_dir, model).select(
+    return _explained(spark, data_dir, model, places=6).select(
         "request_id",
         F.round(F.lit(inference.base_value(model)), 6).alias("base_value"),
-        *(round_computed(values[name], 6).alias(f"shap_{name}") for name in FEATURES),
+        *(values[name].alias(f"shap_{name}") for name in FEATURES),
     )
 
 

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     # One scoring batch compiles a few hundred classes. These two let the next batch reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM interprets larger methods, which a policy with many rules would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
