@@ -9,7 +9,7 @@ from riskloom.operators.case_updates import ACCEPTED, apply_updates, judge_updat
 from riskloom.operators.decision_log import LOGGED_DECISIONS, new_decisions, unstorable_events
 from riskloom.operators.keys import absent_from
 from riskloom.schemas import ACCOUNT_STATES, CASE_UPDATES, SCORED_EVENTS
-from riskloom.session import cached, concurrently
+from riskloom.session import cached, concurrently, per_core
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table
 
@@ -63,7 +63,7 @@ class CaseStore:
 
     def merge_updates(self, label: str, unrecorded: DataFrame) -> None:
         """Record judged updates as accepted or rejected, and bring their cases up to date."""
-        with cached(unrecorded) as judged:
+        with cached(per_core(unrecorded)) as judged:
             is_accepted = judged["outcome"] == ACCEPTED
             rejected = judged.where(~is_accepted).withColumnRenamed("outcome", "reason")
             concurrently(

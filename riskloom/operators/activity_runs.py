@@ -29,30 +29,45 @@ def run_pieces(requests: DataFrame) -> DataFrame:
     return pieces.drop("_hour")
 
 
-def number_runs(pieces: DataFrame) -> DataFrame:
-    """Add ``run_no``, equal for an account's pieces that overlap or follow closely enough."""
+def _with_joined_start(pieces: DataFrame) -> DataFrame:
+    """Add the start of the run that each piece is part of. Pieces may overlap."""
     by_start = Window.partitionBy("account_id").orderBy("run_start")
     reached = F.max("run_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.unix_micros("run_start") - F.unix_micros(reached) > IDLE_LIMIT_US
-    return (
-        pieces.withColumn("_after_gap", after_gap)
-        .withColumn("run_no", F.count_if("_after_gap").over(by_start))
-        .drop("_after_gap")
-    )
+    continues = F.unix_micros("run_start") - F.unix_micros(reached) <= IDLE_LIMIT_US
+    starts = pieces.withColumn("_own_start", F.when(continues, None).otherwise(F.col("run_start")))
+    return starts.withColumn("joined_start", F.max("_own_start").over(by_start))
 
 
-def join_pieces(numbered: DataFrame) -> DataFrame:
-    """One row per run. ``over_limit`` counts its requests that the velocity rule fires on."""
-    runs = numbered.groupBy("account_id", "run_no").agg(
-        F.min("run_start").alias("run_start"),
+def _joined_runs(pieces: DataFrame) -> DataFrame:
+    runs = pieces.groupBy("account_id", F.col("joined_start").alias("run_start")).agg(
         F.max("run_end").alias("run_end"),
         F.sum("requests").alias("requests"),
         F.max("max_amount").alias("max_amount"),
     )
     over_limit = F.greatest(F.col("requests") - (VELOCITY_LIMIT + 1), F.lit(0))
-    return runs.withColumn("over_limit", over_limit).select(*RUNS)
+    return runs.withColumn("over_limit", over_limit)
 
 
 def activity_runs(requests: DataFrame) -> DataFrame:
-    """All runs in a table of requests."""
-    return join_pieces(number_runs(run_pieces(requests)))
+    """One row per run. ``over_limit`` counts its requests that the velocity rule fires on."""
+    return _joined_runs(_with_joined_start(run_pieces(requests)))
+
+
+def changed_runs(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The runs that new pieces start or change, however late those pieces are.
+
+    A late piece can move a run's start or join two runs. A stored run whose start is then no
+    longer that of a run comes back as ``superseded``.
+    """
+    earliest = pieces.groupBy("account_id").agg(F.min("run_start").alias("_earliest"))
+    in_reach = (
+        stored.join(earliest, "account_id")
+        .where(F.unix_micros("_earliest") - F.unix_micros("run_end") <= IDLE_LIMIT_US)
+        .select(*pieces.columns, F.lit(True).alias("_was_stored"))
+    )
+    together = _with_joined_start(pieces.unionByName(in_reach, allowMissingColumns=True))
+    swallowed = together.where("_was_stored AND run_start > joined_start").selectExpr(
+        "account_id", "run_start", "true AS superseded"
+    )
+    current = _joined_runs(together).withColumn("superseded", F.lit(False))
+    return current.unionByName(swallowed, allowMissingColumns=True)

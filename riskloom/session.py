@@ -82,6 +82,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """A modest shuffled result in one partition per core, ready to be cached.
+
+    Spark doesn't merge a cached result's small partitions, and each would become a file.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results.
 

@@ -1,15 +1,13 @@
 """Streams over raw messages and requests, ahead of scoring."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.intake import Enrichment
-from riskloom.operators.account_state import IDLE_LIMIT_US
-from riskloom.operators.activity_runs import RUNS, join_pieces, number_runs, run_pieces
+from riskloom.operators.activity_runs import RUNS, changed_runs, run_pieces
 from riskloom.operators.enrichment import enrich_messages, outcome_counts
 from riskloom.operators.keys import first_unstored
 from riskloom.schemas import RAW_MESSAGES, REQUESTS
-from riskloom.session import cached
+from riskloom.session import cached, per_core
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table
 from riskloom.sources.topics import read_messages, read_topic
@@ -58,11 +56,7 @@ def stream_first_requests(
 
 
 class RunTracker:
-    """Keeps ``activity_runs`` current, however late a request comes.
-
-    A late request can move a run's start or join two runs. The run that it swallows is then
-    rewritten as ``superseded``.
-    """
+    """Keeps the table ``activity_runs`` current, however late a request comes."""
 
     def __init__(self, spark: SparkSession, output: str):
         schema = {**RUNS, "superseded": "boolean"}
@@ -73,23 +67,9 @@ class RunTracker:
         return self._table.read(matching=accounts).where("NOT superseded").select(*RUNS)
 
     def add(self, label: str, requests: DataFrame) -> None:
-        with cached(run_pieces(requests)) as pieces:
-            earliest = pieces.groupBy("account_id").agg(F.min("run_start").alias("earliest"))
-            in_reach = (
-                self.runs(earliest.select("account_id"))
-                .join(earliest, "account_id")
-                .where(F.unix_micros("earliest") - F.unix_micros("run_end") <= IDLE_LIMIT_US)
-                .select(*pieces.columns, F.lit(True).alias("stored"))
-            )
-            numbered = number_runs(pieces.unionByName(in_reach, allowMissingColumns=True))
-            joined_start = F.min("run_start").over(Window.partitionBy("account_id", "run_no"))
-            swallowed = (
-                numbered.withColumn("superseded", F.col("run_start") > joined_start)
-                .where("stored AND superseded")
-                .select("account_id", "run_start", "superseded")
-            )
-            current = join_pieces(numbered).withColumn("superseded", F.lit(False))
-            self._table.upsert(label, current.unionByName(swallowed, allowMissingColumns=True))
+        with cached(per_core(run_pieces(requests))) as pieces:
+            stored = self.runs(pieces.select("account_id").distinct())
+            self._table.upsert(label, changed_runs(stored, pieces))
 
 
 def stream_activity_runs(

@@ -4,7 +4,7 @@ A window's counters are kept in its output row, and each batch is added to the w
 There is no watermark: an event corrects its windows however late it comes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.jobs.scoring import TIMINGS
@@ -12,7 +12,7 @@ from riskloom.operators import window_metrics
 from riskloom.operators.dashboard import rule_hits, top_rules
 from riskloom.operators.window_metrics import BOARD, BOARD_TOTALS, WindowMetric, with_running_totals
 from riskloom.schemas import SCORED_EVENTS
-from riskloom.session import cached
+from riskloom.session import cached, per_core
 from riskloom.sources.tables import Table
 from riskloom.sources.topics import read_topic
 from riskloom.streaming.runner import run_stream
@@ -29,15 +29,23 @@ TOP_RULES = {"rule_rank": "int", "rule_name": "string", "hits": "bigint"}
 _MEASURED = ("scored_at", "decision", "raw_score", "processing_time_ms")
 
 
+def _from_oldest_event(batch: DataFrame) -> Column:
+    """Holds for the windows that end after the batch's oldest event, and reaches the scan."""
+    (oldest_us,) = batch.agg(F.min(F.unix_micros("scored_at"))).first()
+    return F.col("window_end") > F.timestamp_micros(F.lit(oldest_us).cast("bigint"))
+
+
 def _keep_metric(
     events: DataFrame, metric: WindowMetric, name: str, output: str, every: str | None
 ) -> Table:
     table = Table(events.sparkSession, f"{output}/{name}", metric.schema, metric.key)
+    sums = [f"{count} + coalesce(stored.{count}, 0) AS {count}" for count in metric.counts]
 
     def write_batch(label: str, batch: DataFrame) -> None:
-        with cached(metric.count_windows(batch)) as added:
-            stored = table.read(matching=added.select(*metric.key)).select(*added.columns)
-            table.upsert(label, metric.add_up(added.union(stored)).withColumns(metric.figures()))
+        recent = table.read().where(_from_oldest_event(batch))
+        stored = recent.select(*metric.key, F.struct(*metric.counts).alias("stored"))
+        windows = metric.count_windows(batch).join(stored, metric.key, "left")
+        table.upsert(label, windows.selectExpr(*metric.key, *sums).withColumns(metric.figures()))
 
     run_stream(events, name.replace("_", "-"), output, write_batch, every)
     return table
@@ -77,16 +85,12 @@ def stream_board(spark: SparkSession, events: str, output: str, every: str | Non
     table = Table(spark, f"{output}/monitoring_board", schema, BOARD.key)
 
     def write_batch(label: str, batch: DataFrame) -> None:
-        (oldest_us,) = batch.agg(F.min(F.unix_micros("scored_at"))).first()
-        if oldest_us is None:
-            return
-        stored = table.read()
-        is_affected = F.col("window_end") > F.timestamp_micros(F.lit(oldest_us))
+        stored, is_affected = table.read(), _from_oldest_event(batch)
         totals = (f"coalesce(max({name}), 0) AS {name}" for name in BOARD_TOTALS)
         earlier = stored.where(~is_affected).selectExpr(*totals).first().asDict()
         added = BOARD.count_windows(batch)
         affected = stored.where(is_affected).select(*added.columns)
-        with cached(BOARD.add_up(added.union(affected))) as windows:
+        with cached(per_core(BOARD.add_up(added.union(affected)))) as windows:
             table.upsert(label, with_running_totals(windows, earlier).withColumns(BOARD.figures()))
 
     measured = read_topic(spark, events, SCORED_EVENTS).select(*_MEASURED)
@@ -107,5 +111,7 @@ def stream_top_rules(
             table.snapshot(label, top_rules(hits))
 
     hits = rule_hits(read_topic(spark, events, SCORED_EVENTS))
-    run_stream(hits, "top-rules", output, write_batch, every, output_mode="complete")
+    # A stream gets one state store per shuffle partition, and a few counters need only one.
+    one_store = {"spark.sql.shuffle.partitions": "1"}
+    run_stream(hits, "top-rules", output, write_batch, every, "complete", one_store)
     return table

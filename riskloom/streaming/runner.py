@@ -1,8 +1,9 @@
 """Starting a stream whose micro-batches are written to tables under their own labels."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -11,6 +12,18 @@ def checkpoint_of(output: str, name: str) -> str:
     return f"{output}/_checkpoints/{name}"
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_stream(
     rows: DataFrame,
     name: str,
@@ -18,19 +31,22 @@ def run_stream(
     write_batch: Callable[[str, DataFrame], None],
     every: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``write_batch`` with each micro-batch and a label that stays the same on a replay.
 
     With an interval in ``every``, such as "10 seconds", the stream keeps running in the
     background. Without one, this returns once all input that is there now has been processed.
+    ``settings`` apply to this stream only, which copies the session's as it starts.
     """
-    query = (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_of(output, name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, batch_id: write_batch(f"{name}-{batch_id}", batch))
-        .start()
     )
+    with _session_settings(rows.sparkSession, settings or {}):
+        query = writer.start()
     if not every:
         query.awaitTermination()
     return query
