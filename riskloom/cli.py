@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from riskloom.jobs import accounts, backlog, cases, intake, reporting, scoring, training, transfer
 from riskloom.model.training import BoostingSettings
 from riskloom.plans.catalog import named_queries
-from riskloom.policy import Policy
+from riskloom.policy import LIVE_MODEL_VERSION, Policy
 from riskloom.session import build_session
 from riskloom.streaming import kafka, monitoring
 from riskloom.streaming.cases import stream_case_updates, stream_cases
@@ -72,6 +72,30 @@ _OPTION_FORMS = {
     BoostingSettings: {"metavar": "JSON", "type": BoostingSettings.from_json},
 }
 
+_OPTION_HELP = {
+    "brokers": "Kafka bootstrap servers",
+    "candidate": "the policy to try",
+    "cases": "case table to start from; it is copied, never changed",
+    "data_dir": "folder of tables, or a job's output folder",
+    "decisions": "decision log to read or to start from; it is never changed",
+    "drain": "also score the requests that still wait at the end of the input",
+    "events": "location of scored events",
+    "every": 'keep running, with a micro-batch at this interval, such as "10 seconds"',
+    "max_delay": "how late a request may come and still be scored in time order",
+    "messages": "location of JSON messages",
+    "model_version": f"version to score with (default: {LIVE_MODEL_VERSION})",
+    "models": "model registry folder, or table of model bundles",
+    "output": "folder to write to",
+    "policy": "rules and thresholds to use instead of the standard ones",
+    "profiles": "location of known account profiles",
+    "requests": "location of validated requests",
+    "rows": "location of labelled feature rows",
+    "settings": 'boosting settings to change, such as {"trees": 100}',
+    "skip_backlog": "on the first start, pass over the messages that are already there",
+    "states": "account state to start from; it is never changed",
+    "updates": "location of analysts' status requests",
+}
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
@@ -94,6 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
+                help=_OPTION_HELP.get(parameter.name),
                 **form,
             )
     return parser

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.case_intake import OPENED_CASES, new_cases
-from riskloom.operators.case_updates import ACCEPTED, apply_updates, judge_updates
+from riskloom.operators.case_updates import (
+    ACCEPTED,
+    UPDATE_MARKS,
+    apply_updates,
+    judge_updates,
+    without_updates,
+)
 from riskloom.operators.decision_log import LOGGED_DECISIONS, new_decisions, unstorable_events
 from riskloom.operators.keys import absent_from
 from riskloom.schemas import ACCOUNT_STATES, CASE_UPDATES, SCORED_EVENTS
@@ -44,7 +50,7 @@ class CaseStore:
     """``fraud_cases``, started as a copy of ``stored``, and the analyst updates sent for it."""
 
     def __init__(self, spark: SparkSession, output: str, stored: str | None = None):
-        self.cases = Table(spark, f"{output}/fraud_cases", OPENED_CASES, key=["case_id"])
+        self.cases = Table(spark, f"{output}/fraud_cases", OPENED_CASES | UPDATE_MARKS, ["case_id"])
         self.accepted = Table(spark, f"{output}/accepted_updates", CASE_UPDATES)
         self.rejected = Table(
             spark, f"{output}/rejected_updates", {**CASE_UPDATES, "reason": "string"}
@@ -54,12 +60,14 @@ class CaseStore:
     def open_cases(self, label: str, candidates: DataFrame, order: Sequence[str]) -> None:
         """Open a case for each candidate transaction that has none."""
         if not self.cases.has(label):
-            self.cases.append(label, new_cases(candidates, self.cases.read(), order))
+            opened = new_cases(candidates, self.cases.before_upserts(), order)
+            self.cases.append(label, without_updates(opened))
 
     def unrecorded(self, updates: DataFrame) -> DataFrame:
         """The updates not seen before, each once, with their ``outcome``."""
         recorded = self.accepted.read().unionByName(self.rejected.read().drop("reason"))
-        return absent_from(judge_updates(updates, self.cases.read()), recorded, "update_id")
+        judged = judge_updates(updates, self.cases.before_upserts())
+        return absent_from(judged, recorded, "update_id")
 
     def merge_updates(self, label: str, unrecorded: DataFrame) -> None:
         """Record judged updates as accepted or rejected, and bring their cases up to date."""
@@ -74,11 +82,8 @@ class CaseStore:
         self.apply_recorded(label)
 
     def apply_recorded(self, label: str) -> None:
-        """Rewrite the cases that the updates accepted under ``label`` touch, and no others.
-
-        Each is folded with all its recorded updates, so a late one takes its proper place.
-        """
+        """Rewrite the cases that the updates accepted under ``label`` touch, and no others."""
         if not self.cases.has(label):
-            ids = self.accepted.written_under(label).selectExpr("lower(case_id) AS case_id")
-            touched = self.cases.read(matching=ids.distinct())
-            self.cases.upsert(label, apply_updates(touched, self.accepted.read()))
+            accepted = self.accepted.written_under(label)
+            ids = accepted.selectExpr("lower(case_id) AS case_id").distinct()
+            self.cases.upsert(label, apply_updates(self.cases.read(matching=ids), accepted))

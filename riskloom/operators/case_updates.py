@@ -1,6 +1,6 @@
 """Analysts' status requests: validating them, applying them, and the history they make."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import utc_date
@@ -14,6 +14,11 @@ STATUSES = (*ACTIVE_STATUSES, *CLOSED_STATUSES)
 
 ACCEPTED = "accepted"
 
+# Which update a case's status and its notes came from; null while they are the stored ones.
+UPDATE_MARKS = dict.fromkeys(
+    ("status_from", "notes_from"), "struct<requested_at: timestamp, update_id: bigint>"
+)
+
 _UPDATE_ORDER = "struct(requested_at, update_id)"
 
 _STORED, _UPDATE, _END = range(3)
@@ -41,26 +46,41 @@ def _with_valid_status(updates: DataFrame) -> DataFrame:
     return updates.where(F.col("status").isin(*STATUSES)).withColumn("case_id", F.lower("case_id"))
 
 
+def without_updates(cases: DataFrame) -> DataFrame:
+    """Add the ``UPDATE_MARKS`` of cases that no update has been applied to."""
+    return cases.withColumns({name: F.lit(None).cast(kind) for name, kind in UPDATE_MARKS.items()})
+
+
 def apply_updates(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """The case table after all acceptable updates, in (``requested_at``, ``update_id``) order.
 
-    The last status wins, as does the last note that is not null. Redelivered or reapplied updates
-    change nothing. Updates are folded to one row per case before they meet the table.
+    The last status wins, as does the last note that is not null. The result has ``UPDATE_MARKS``,
+    so more updates can be applied to it in any order, or again, to the same effect. Updates are
+    folded to one row per case before they meet the table.
     """
+    if not UPDATE_MARKS.keys() <= set(cases.columns):
+        cases = without_updates(cases)
+    noted = f"if(analyst_notes IS NOT NULL, {_UPDATE_ORDER}, NULL)"
     changes = (
         _with_valid_status(updates)
         .groupBy("case_id")
         .agg(
+            F.expr(f"max({_UPDATE_ORDER}) AS _status_from"),
             F.expr(f"max_by(status, {_UPDATE_ORDER}) AS _status"),
-            F.expr(f"max_by(analyst_notes, nvl2(analyst_notes, {_UPDATE_ORDER}, NULL)) AS _notes"),
-            F.expr("max(requested_at) AS _updated_at"),
+            F.expr(f"max({noted}) AS _notes_from"),
+            F.expr(f"max_by(analyst_notes, {noted}) AS _notes"),
         )
     )
+
+    def newer(mark: str, changed: str, stored: str) -> Column:
+        return F.expr(f"if(_{mark} IS NULL OR _{mark} <= {mark}, {stored}, {changed})")
+
     merged = cases.join(changes, "case_id", "left").withColumns(
         {
-            "status": F.coalesce("_status", "status"),
-            "analyst_notes": F.coalesce("_notes", "analyst_notes"),
-            "updated_at": F.coalesce("_updated_at", "updated_at"),
+            "status": newer("status_from", "_status", "status"),
+            "updated_at": newer("status_from", "_status_from.requested_at", "updated_at"),
+            "analyst_notes": newer("notes_from", "_notes", "analyst_notes"),
+            **{mark: F.greatest(mark, f"_{mark}") for mark in UPDATE_MARKS},
         }
     )
     return merged.select(*cases.columns)

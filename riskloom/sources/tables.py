@@ -121,6 +121,11 @@ class Table:
             rows = self._newest(rows)
         return rows.selectExpr(*self.schema)
 
+    def before_upserts(self) -> DataFrame:
+        """The rows without their recent upserts: a plain scan, for columns that never change."""
+        commits = [commit for commit in self._live_commits() if commit.kind != _UPSERT]
+        return self._scan(commits).selectExpr(*self.schema)
+
     def written_under(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels."""
         commits = [commit for label in labels for commit in self._commits(label)]

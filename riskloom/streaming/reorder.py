@@ -17,7 +17,7 @@ class ReorderBuffer:
 
     The watermark trails the newest ``received_at`` by the allowed delay, and each batch releases
     the requests that it has moved past. A request from before the watermark is not dropped: it is
-    taken as received at the watermark, so that account state never runs backwards.
+    marked ``was_late`` and taken as received at the watermark, so state never runs backwards.
 
     Held requests are written once, to a table. Spark's keyed state would instead keep all that one
     busy account sends during the delay under a single key. Each write's note records the span it
@@ -62,6 +62,7 @@ class ReorderBuffer:
         return (
             self._inbox.written_under(*note["newest"])
             .where((F.col("due_us") >= note["from"]) & (F.col("due_us") < note["until"]))
+            .withColumn("was_late", F.unix_micros("received_at") < F.col("due_us"))
             .withColumn("received_at", F.timestamp_micros("due_us"))
             .drop("due_us")
         )

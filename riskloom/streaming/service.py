@@ -15,7 +15,7 @@ from riskloom.schemas import RAW_MESSAGES
 from riskloom.sources.topics import read_topic
 from riskloom.streaming.cases import stream_cases
 from riskloom.streaming.runner import run_stream
-from riskloom.streaming.scoring import DEFAULT_MAX_DELAY, scoring_in_time_order
+from riskloom.streaming.scoring import scoring_in_time_order
 
 
 class ServiceStages(NamedTuple):
@@ -29,12 +29,12 @@ def run_service(
     messages: str,
     models: str,
     output: str,
+    max_delay: timedelta,
     states: str | None = None,
     decisions: str | None = None,
     cases: str | None = None,
     model_version: str = LIVE_MODEL_VERSION,
     policy: Policy = STANDARD_POLICY,
-    max_delay: timedelta = DEFAULT_MAX_DELAY,
     drain: bool = False,
     every: str | None = None,
 ) -> ServiceStages:

@@ -6,7 +6,7 @@ import pytest
 from riskloom.operators import case_review, case_updates
 from riskloom.schemas import CASE_UPDATES, CASES
 from tests.builders import NOON, at, case, frame, update
-from tests.comparison import column, rows_of
+from tests.comparison import assert_same_rows, column, rows_of
 
 DAY = 86_400
 
@@ -43,6 +43,21 @@ def test_an_empty_note_overwrites_and_a_null_note_does_not(spark):
     ]
 
 
+def test_updates_can_be_applied_in_any_order_and_again(spark):
+    draw = random.Random(1)
+    cases = frame(spark, CASES, [case(name, updated_at=at(99)) for name in "abcdef"])
+    statuses, notes = case_updates.STATUSES, [None, None, "", "x", "y"]
+    updates = [
+        update(n, draw.choice("abcdef"), draw.choice(statuses), n % 4, draw.choice(notes))
+        for n in draw.sample(range(24), 24)
+    ]
+    stepwise = cases
+    for batch in (updates[:8], updates[16:], updates[4:20]):
+        stepwise = case_updates.apply_updates(stepwise, frame(spark, CASE_UPDATES, batch))
+    at_once = case_updates.apply_updates(cases, frame(spark, CASE_UPDATES, updates))
+    assert_same_rows(stepwise, at_once)
+
+
 def test_history_of_a_much_updated_case(spark, tiny_shards):
     draw = random.Random(0)
     cases = [case("busy", status=None, updated_at=None), case("quiet"), case("few", status="odd")]

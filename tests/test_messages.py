@@ -2,11 +2,13 @@
 
 import hashlib
 import json
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions.json_values import read_members
 from riskloom.operators import enrichment, validation
 from riskloom.operators.case_intake import candidates_from_messages
 from riskloom.operators.decision_log import with_nested_columns
@@ -84,6 +86,24 @@ def test_valid_messages_are_typed_and_defaulted(spark):
         assert {name: rows[number][name] for name in expected} == expected
 
 
+def test_damaged_payloads_are_judged_as_a_strict_parser_does(spark):
+    def fault(payload: str) -> str | None:
+        try:
+            return None if isinstance(json.loads(payload), dict) else "not_object"
+        except ValueError:
+            return "not_json"
+
+    draw, intact = random.Random(0), plus('"x": [true, null, {"y": "\\u00e9\\n"}, -1.5e3]')
+    pieces = [*'{}[]",:\\/ 019.eE+-\t\n\f\x00#*\'é', "", "null", '""']
+    payloads = []
+    for _ in range(5000):
+        start = draw.randrange(len(intact) + 1)
+        end = start + draw.choice([0, 0, 1, 1, 3, 99])
+        payloads.append(intact[:start] + draw.choice(pieces) + intact[end:])
+    parsed = rows_of(read_members(topic(spark, payloads), ["amount"]))
+    assert [row["payload"] for row in parsed if row["payload_fault"] != fault(row["payload"])] == []
+
+
 def test_made_up_ids_are_unique_and_repeatable(spark):
     messages = topic(spark, [MINIMAL] * 3)
     first, again = (

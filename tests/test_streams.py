@@ -79,7 +79,9 @@ def test_scoring_restores_time_order_across_stops(spark, topic, output, models,
 
 def test_a_request_later_than_allowed_is_still_scored(spark, topic, output, models):
     for rows in ([request(1, 9000)], [request(2, 0, **PARIS)]):
-        scorer = stream_scores(spark, deliver(topic, REQUESTS, rows), models, output, drain=True)
+        requests = deliver(topic, REQUESTS, rows)
+        scorer = stream_scores(spark, requests, models, output, timedelta(minutes=1), drain=True)
+    assert column(scorer.events.read(), "was_late", by="event_id") == [False, True]
     fired = column(scorer.events.read(), "rules_triggered", by="event_id")
     assert fired == [[], ["P1_IMPOSSIBLE_TRAVEL"]]
     assert column(scorer.states.read(), "last_txn_ts", by="account_id")[0] >= at(9000)
@@ -91,7 +93,7 @@ def test_the_running_service_turns_messages_into_cases(spark, topic, output, mod
     rows = [message(n, payload, seconds) for n, (payload, seconds) in enumerate(sent, 1)]
     topic.mkdir()
     try:
-        stages = run_service(spark, str(topic), models, output, every="1 second")
+        stages = run_service(spark, str(topic), models, output, timedelta(0), every="1 second")
         deliver(topic, RAW_MESSAGES, rows)
         for query in spark.streams.active * 2:
             query.processAllAvailable()
