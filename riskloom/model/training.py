@@ -16,7 +16,7 @@ from riskloom.session import checkpoint_root, scratch_folder
 
 MODEL_TYPE = "boosted_trees"
 
-MIN_ROWS_PER_TASK = 4_000
+TASK_COST_IN_ROWS = 3_000
 MAX_ROWS_PER_TASK = 2_000_000
 TREES_PER_CHECKPOINT = 5
 
@@ -44,9 +44,13 @@ STANDARD_BOOSTING = BoostingSettings()
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:
-    """One task per core, as boosting runs thousands of short stages, within limits on task size."""
-    per_core = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(per_core, math.ceil(rows / MAX_ROWS_PER_TASK))
+    """Boosting runs thousands of short stages, in which every task adds histograms to merge.
+
+    The best number of tasks therefore grows with the root of the rows, until tasks get too large.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    balanced = min(math.ceil(math.sqrt(rows / TASK_COST_IN_ROWS)), cores)
+    return max(balanced, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 def fit_classifier(

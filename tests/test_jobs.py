@@ -100,11 +100,15 @@ def test_a_backfill_resumes_at_the_first_unfinished_week(
     with pytest.raises(InterruptedError):
         backfill_scores(spark, requests, models, output)
     events, states = backfill_scores(spark, requests, models, output)
-    assert sorted(events.labels()) == ["week-2025-03-03", "week-2025-03-10", "week-2025-03-31"]
-    assert states.labels()[1:] == sorted(events.labels())
+    weeks = ["week-2025-03-03-of-7", "week-2025-03-10-of-7", "week-2025-03-31-of-1"]
+    assert sorted(events.labels()) == states.labels()[1:] == weeks
     uncut = frame(spark, REQUESTS, rows), frame(spark, ACCOUNT_STATES, [])
     assert_same_rows(events.read(), score_requests(*uncut, small_model()))
 
+    deliver(tmp_path / "requests", REQUESTS, [request(21, 30 * DAY)])
+    with pytest.raises(ValueError, match="have changed"):
+        backfill_scores(spark, requests, models, output)
+
 
 def test_the_backlog_flow_completes_after_a_stop_between_stages(
     spark, tmp_path, output, models, stop_before
