@@ -102,6 +102,7 @@ def _summary(function: Callable) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a command for each job in ``JOBS``."""
     parser = argparse.ArgumentParser("riskloom", description="Payment-fraud jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list-queries", help="List the named queries.").set_defaults(job=None)
@@ -125,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A stream with an interval runs until it fails or is stopped."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     if job is None:

@@ -12,10 +12,12 @@ from riskloom.operators.enrichment import enrich_messages
 from riskloom.operators.validation import as_requests
 from riskloom.policy import LIVE_MODEL_VERSION, STANDARD_POLICY, Policy
 from riskloom.session import concurrently
-from riskloom.sources.inputs import read_input
+from riskloom.sources.inputs import for_all_cores, read_input
 
 
 class BacklogStages(NamedTuple):
+    """The stages of a run, through which its tables can be read."""
+
     ingestion: Ingestion
     enrichment: Enrichment
     scorer: Scorer
@@ -38,12 +40,13 @@ def process_backlog(
     Each stage adds what its tables lack, so a rerun after a stop completes the outputs.
     """
     enrichment = Enrichment(spark, output)
+    raw = for_all_cores(read_input(spark, "txn_messages", messages))
     ingestion, scorer, store, _ = concurrently(
         spark,
         lambda: ingest(spark, messages, output),
         lambda: Scorer(spark, output, models, states, decisions, model_version, policy),
         lambda: CaseStore(spark, output, cases),
-        lambda: enrichment.write(enrich_messages(read_input(spark, "txn_messages", messages))),
+        lambda: enrichment.write(enrich_messages(raw)),
     )
     scorer.score_new(as_requests(ingestion.valid.read()))
     for label in scorer.events.labels():

@@ -1,11 +1,12 @@
 """Landing raw messages and enriching requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators import enrichment, validation
 from riskloom.schemas import ACCOUNT_PROFILES, PUBLISHED_MESSAGES, REQUESTS
 from riskloom.session import cached, concurrently
-from riskloom.sources.inputs import read_input
+from riskloom.sources.inputs import for_all_cores, read_input
 from riskloom.sources.tables import Table
 
 ENRICHED_REQUESTS = {
@@ -34,7 +35,10 @@ class Ingestion:
         self.invalid = Table(spark, f"{output}/invalid_messages", validation.QUARANTINED)
 
     def write(self, messages: DataFrame, label: str | None = None) -> None:
-        with cached(validation.check_messages(messages)) as checked:
+        """Write one micro-batch under its label, or without a label whatever is not there yet."""
+        only_if_quarantined = F.expr("if(faults != '', payload, NULL)")
+        checked = validation.check_messages(messages).withColumn("payload", only_if_quarantined)
+        with cached(checked):
             concurrently(
                 self.valid.spark,
                 lambda: _append_messages(self.valid, validation.valid_transactions(checked), label),
@@ -62,7 +66,7 @@ class Enrichment:
 def ingest(spark: SparkSession, messages: str, output: str) -> Ingestion:
     """Validate raw JSON messages into a typed table, and quarantine the invalid ones."""
     ingestion = Ingestion(spark, output)
-    ingestion.write(read_input(spark, "txn_messages", messages))
+    ingestion.write(for_all_cores(read_input(spark, "txn_messages", messages)))
     return ingestion
 
 
@@ -70,7 +74,8 @@ def enrich(spark: SparkSession, requests: str, output: str, profiles: str | None
     """Write requests with their merchant, country and account risk attributes."""
     table = Table(spark, f"{output}/enriched_requests", ENRICHED_REQUESTS)
     enriched = enrichment.enrich_requests(
-        read_input(spark, "txn_requests", requests), read_input(spark, "account_profiles", profiles)
+        for_all_cores(read_input(spark, "txn_requests", requests)),
+        read_input(spark, "account_profiles", profiles),
     )
     table.append_missing(enriched, "request_id")
     return table

@@ -83,6 +83,7 @@ def _file_name(version: str) -> str:
 
 
 def is_saved(spark: SparkSession, registry: str, version: str) -> bool:
+    """Whether a registry folder holds this version."""
     return (SharedPath(spark, registry) / _file_name(version)).exists()
 
 

@@ -89,6 +89,7 @@ def staged_margins(model: ModelBundle, features: Column) -> Column:
 
 
 def probability(log_odds: Column) -> Column:
+    """The probability of fraud that a margin stands for."""
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -109,6 +109,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Scaler":
+        """Measure the training rows, unweighted, in one pass."""
         means, scales = train.selectExpr(
             f"array({', '.join(f'avg({name})' for name in FEATURES)})",
             f"array({', '.join(f'stddev_pop({name})' for name in FEATURES)})",

@@ -23,6 +23,8 @@ TREES_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """How the trees are grown. Rows are sampled per tree, and columns per split."""
+
     trees: int = 300
     depth: int = 6
     learning_rate: float = 0.05

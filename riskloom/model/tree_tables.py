@@ -54,6 +54,7 @@ class _Grid:
         self.shape = [len(axis) for axis in self.starts]
 
     def split_to_fit(self) -> Iterator["_Grid"]:
+        """Halve the leaves until each part's grid is small enough."""
         if len(self.leaves) == 1 or np.prod(self.shape, dtype=float) <= _MAX_CELLS:
             yield self
         else:

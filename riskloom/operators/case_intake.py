@@ -32,6 +32,7 @@ def _is_flagged() -> Column:
 
 
 def candidates_from_events(events: DataFrame) -> DataFrame:
+    """The flagged ones among scored events, as candidates."""
     flagged = events.where(_is_flagged())
     candidates = flagged.selectExpr("event_id AS source_id", "scored_at AS created_at", *_VALUES)
     return candidates.withColumn("reason", misfit(_LIMITED))

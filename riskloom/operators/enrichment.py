@@ -60,6 +60,7 @@ def placeholder_attributes(account_id: Column) -> dict[str, Column]:
 
 
 def with_risk_levels(requests: DataFrame) -> DataFrame:
+    """Add ``merchant_risk_level`` and ``country_risk_level`` to typed requests."""
     return requests.withColumns(risk_levels(F.col("merchant_mcc"), F.col("country_destination")))
 
 

@@ -7,7 +7,7 @@ from riskloom.jobs.cases import backfill_cases, update_cases
 from riskloom.operators import case_intake, case_review, case_updates
 from riskloom.plans.decisions import DECODED_MESSAGES_SQL, JSON_STRINGS_SQL, ROUNDED_MEAN_SQL
 from riskloom.session import scratch_folder
-from riskloom.sources.inputs import load, locate
+from riskloom.sources.inputs import for_all_cores, load, locate
 from riskloom.streaming.cases import stream_case_updates, stream_cases
 from riskloom.streaming.replay import Replay
 
@@ -72,7 +72,8 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY message_id) = 1
 
 def cases_created_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case creations per decision, both as attempted and as really opened."""
-    candidates = case_intake.candidates_from_messages(load(spark, data_dir, "scored_messages"))
+    messages = for_all_cores(load(spark, data_dir, "scored_messages"))
+    candidates = case_intake.candidates_from_messages(messages)
     return case_intake.creation_totals(candidates, load(spark, data_dir, "fraud_cases"))
 
 

@@ -8,7 +8,7 @@ from riskloom.jobs.scoring import log_decisions, publish_events
 from riskloom.operators import log_reports, messages
 from riskloom.operators.decision_log import with_nested_columns
 from riskloom.session import scratch_folder
-from riskloom.sources.inputs import load, locate
+from riskloom.sources.inputs import for_all_cores, load, locate
 
 
 def decision_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ FROM ({SCORED_BODIES_SQL})
 
 def read_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored decision log, with its three JSON columns as nested values."""
-    return with_nested_columns(load(spark, data_dir, "fraud_decisions")).select(
+    return with_nested_columns(for_all_cores(load(spark, data_dir, "fraud_decisions"))).select(
         "decision_id",
         "transaction_id",
         "amount",

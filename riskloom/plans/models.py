@@ -17,7 +17,7 @@ from riskloom.plans.predictions import (
 from riskloom.plans.rules import SERVED_FEATURES_SQL, build_features
 from riskloom.schemas import FEATURES
 from riskloom.session import scratch_folder
-from riskloom.sources.inputs import load, locate
+from riskloom.sources.inputs import for_all_cores, load, locate
 
 RETRAINED_VERSION = "2.0.0"
 
@@ -26,6 +26,10 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.usable_rows(load(spark, data_dir, "training_rows"))
 
 
+def _to_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return for_all_cores(_usable(spark, data_dir))
+
+
 USABLE_ROWS_SQL = "SELECT * FROM training_rows WHERE label IN (0, 1) AND COLUMNS(*) IS NOT NULL"
 
 
@@ -104,7 +108,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         save_model(spark, registry, model)
     loaded = [load_model(spark, registry, model.version) for model in models]
     probability = inference.probability(F.col("margin")).alias("probability")
-    margins = evaluation.margins_by_model(_usable(spark, data_dir), loaded)
+    margins = evaluation.margins_by_model(_to_predict(spark, data_dir), loaded)
     return margins.select("model_version", "row_id", probability)
 
 
@@ -121,7 +125,7 @@ SELECT model_version, row_id, probability FROM ({LABELLED_PREDICTIONS_SQL.format
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of every stored model, on the labelled rows."""
     models = bundles_in(load(spark, data_dir, "model_bundles"))
-    return evaluation.auc_by_model(_usable(spark, data_dir), models)
+    return evaluation.auc_by_model(_to_predict(spark, data_dir), models)
 
 
 # The rank-sum form of the AUC, per {by}, over the labels and margins of {rows}.
@@ -142,7 +146,7 @@ AUC_BY_MODEL_SQL = RANK_SUM_AUC_SQL.format(
 
 def auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the live model's held-out AUC grows with each added tree."""
-    return evaluation.auc_by_tree_count(_usable(spark, data_dir), stored_model(spark, data_dir))
+    return evaluation.auc_by_tree_count(_to_predict(spark, data_dir), stored_model(spark, data_dir))
 
 
 STAGED_MARGINS_SQL = f"""
@@ -158,7 +162,7 @@ SELECT trees_used, auc FROM ({RANK_SUM_AUC_SQL.format(by="trees_used", rows=STAG
 
 
 def _live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.with_predictions(_usable(spark, data_dir), stored_model(spark, data_dir))
+    return evaluation.with_predictions(_to_predict(spark, data_dir), stored_model(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

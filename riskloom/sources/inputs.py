@@ -34,6 +34,18 @@ def read_input(spark: SparkSession, name: str, location: str | None) -> DataFram
     return spark.read.schema(schemas.ddl(schema)).parquet(location).selectExpr(*schema)
 
 
+def for_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal a small input out by its first column, ahead of work that is costly per row.
+
+    A file with one row group is read by one task. An input with more splits than there are cores
+    is left as it is, so large inputs are never shuffled for this.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() > cores:
+        return scanned
+    return scanned.repartition(cores, scanned.columns[0])
+
+
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a folder of tables keeps ``name``: as ``<name>.parquet``, or as a job wrote it."""
     plain = f"{data_dir}/{name}.parquet"

@@ -61,6 +61,7 @@ class Table:
         return [commit.label for commit in self._commits()]
 
     def has(self, label: str) -> bool:
+        """Whether a write under this label has finished."""
         return bool(self._commits(label))
 
     def create(self) -> None:

@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from riskloom.schemas import Schema, ddl
 from riskloom.sources.files import SharedPath
 
-# Session setting: the most input that one micro-batch takes, such as "10g".
-MAX_BATCH_BYTES_SETTING = "spark.riskloom.maxBytesPerTrigger"
-
 _START_FILE = "start.json"
 
 
 def read_topic(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """The rows of a folder topic as a stream, oldest files first."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    if limit := spark.conf.get(MAX_BATCH_BYTES_SETTING, None):
-        reader = reader.option("maxBytesPerTrigger", limit)
-    return reader.parquet(location)
+    """The rows of a folder topic as a stream.
+
+    A micro-batch takes all files that have arrived. The files of one delivery are in no order, so
+    taking only some of them would put a later message ahead of an earlier one.
+    """
+    return spark.readStream.schema(ddl(schema)).parquet(location, recursiveFileLookup=True)
 
 
 def read_messages(

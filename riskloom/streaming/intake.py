@@ -67,6 +67,7 @@ class RunTracker:
         return self._table.read(matching=accounts).where("NOT superseded").select(*RUNS)
 
     def add(self, label: str, requests: DataFrame) -> None:
+        """Merge one micro-batch into the runs of its accounts."""
         with cached(per_core(run_pieces(requests))) as pieces:
             stored = self.runs(pieces.select("account_id").distinct())
             self._table.upsert(label, changed_runs(stored, pieces))

@@ -46,7 +46,8 @@ def relay_from_kafka(
         .option("startingOffsets", "latest" if skip_backlog else "earliest")
         .load()
     )
-    run_stream(from_kafka_records(records, table.schema), "from-kafka", output, table.append, every)
+    name = "scored-from-kafka" if scored else "raw-from-kafka"
+    run_stream(from_kafka_records(records, table.schema), name, output, table.append, every)
     return table
 
 

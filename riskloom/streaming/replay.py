@@ -52,9 +52,9 @@ class Replay:
         topic = SharedPath(self._spark, self.topic)
         topic.make_folder()
         self._rows.write.partitionBy("instalment").parquet(str(self._waiting))
-        names = self._waiting.names("instalment=*")
-        for number, name in enumerate(sorted(names, key=lambda each: (len(each), each))):
-            if number:
+        numbers = sorted(int(name.split("=")[1]) for name in self._waiting.names("instalment=*"))
+        for number in numbers:
+            (self._waiting / f"instalment={number}").publish_as(topic / f"part-{number}")
+            if number != numbers[-1]:
                 run()
-            (self._waiting / name).publish_as(topic / f"part-{number}")
         return run(drain=True) if drain else run()

@@ -19,6 +19,8 @@ from riskloom.streaming.scoring import scoring_in_time_order
 
 
 class ServiceStages(NamedTuple):
+    """The stages of the service, through which its tables can be read."""
+
     ingestion: Ingestion
     scorer: Scorer
     case_store: CaseStore
