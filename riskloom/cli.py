@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
@@ -133,6 +134,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             sys.stdout.write(f"{name}: {_summary(function)}\n")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     job(spark, **options)
     if options.get("every"):

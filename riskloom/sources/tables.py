@@ -7,6 +7,7 @@ is overwritten or deleted. A table takes one writer at a time, on a file system
 folders atomically.
 """
 
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from riskloom.schemas import Schema, ddl
 from riskloom.session import materialize
 from riskloom.sources.files import SharedPath
 
+logger = logging.getLogger(__name__)
+
 SEED_LABEL = "seed"
 
 # After this many upserts the next one is followed by a snapshot, so that reads stay cheap.
@@ -167,7 +170,9 @@ class Table:
         if note is not None:
             staged.write_json(_NOTE_FILE, note)
         number = max((int(commit.number) + 1 for commit in self._commits()), default=0)
-        staged.publish_as(self._root / _Commit(f"{number:010d}", kind, label).folder)
+        target = self._root / _Commit(f"{number:010d}", kind, label).folder
+        staged.publish_as(target)
+        logger.info("wrote %s", target)
 
 
 def new_label() -> str:

@@ -23,9 +23,9 @@ def read_messages(
 ) -> DataFrame:
     """A topic of messages as a stream, optionally without those it held at the first start.
 
-    The starting point is kept in the checkpoint folder, so a restart never skips anything more.
+    The starting point is kept beside the checkpoint, so a restart never skips anything more.
     """
-    folder = SharedPath(spark, checkpoint)
+    folder = SharedPath(spark, f"{checkpoint}-start")
     if not (folder / _START_FILE).exists():
         last_skipped = None
         if skip_backlog:

@@ -6,12 +6,25 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.sources.files import SharedPath
+
 
 def checkpoint_of(output: str, name: str) -> str:
     """A stream's checkpoint folder. It lies among the outputs, whose labels count its batches."""
     return f"{output}/_checkpoints/{name}"
 
 
+def _claim_labels(spark: SparkSession, output: str, name: str) -> None:
+    """Refuse to start over a lost checkpoint: the new batches would look written and be skipped."""
+    folder, claim = SharedPath(spark, output), f"_stream-{name}.json"
+    checkpoint = SharedPath(spark, checkpoint_of(output, name))
+    if not (folder / claim).exists():
+        checkpoint.make_folder()
+        folder.write_json(claim, {"checkpoint": str(checkpoint)})
+    elif not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint} is gone; restore it or use a new output folder")
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
@@ -39,6 +52,7 @@ def run_stream(
     background. Without one, this returns once all input that is there now has been processed.
     ``settings`` apply to this stream only, which copies the session's as it starts.
     """
+    _claim_labels(rows.sparkSession, output, name)
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_of(output, name))

@@ -123,6 +123,25 @@ def test_enrichment_skips_only_the_first_backlog(spark, topic, output, interrupt
     assert column(enrichment.failed.read(), "reason", by="message_id") == ["not_object"]
 
 
+def test_enrichment_reports_its_counts_as_it_runs(spark, topic, output):
+    rows = [message(n, payload) for n, payload in enumerate(["{}", "{}", "[]", "{"])]
+    stream_enrichment(spark, deliver(topic, RAW_MESSAGES, rows), output, every="1 second")
+    (query,) = spark.streams.active
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuple(query.recentProgress[0].observedMetrics["enrichment"]) == (4, 2, 1, 1)
+
+
+def test_a_lost_checkpoint_stops_the_stream_instead_of_losing_rows(spark, tmp_path, topic, output):
+    messages = deliver(topic, RAW_MESSAGES, [message(1, "{}")])
+    stream_enrichment(spark, messages, output)
+    Path(checkpoint_of(output, "enrichment")).rename(tmp_path / "misplaced")
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        stream_enrichment(spark, messages, output)
+
+
 def test_first_requests_are_remembered_across_stops(spark, topic, output, interrupt):
     run = partial(stream_first_requests, spark, str(topic), output)
     deliver(topic, REQUESTS, [request(2, 0, transaction_id="t1"), request(1, 9)])
