@@ -222,6 +222,15 @@ def test_late_events_raise_the_totals_of_all_later_windows(spark, topic, output)
     assert column(board, "total_scored", by="window_end")[-1] == 5
 
 
+def test_an_empty_delivery_leaves_the_board_as_it_is(spark, topic, output):
+    before, after = (
+        rows_of(stream_board(spark, deliver(topic, SCORED_EVENTS, rows), output).read())
+        for rows in (EARLY_EVENTS, [])
+    )
+    assert before
+    assert_same_rows(after, before)
+
+
 def test_top_rules_count_a_replayed_batch_once(spark, topic, output):
     run = partial(stream_top_rules, spark, str(topic), output)
     board = replayed(run, topic, output, "top-rules")
