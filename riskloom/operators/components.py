@@ -5,72 +5,44 @@ shrinks any graph by a constant factor on average, long chains included, so the
 logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import HotKeys
 from riskloom.session import materialize
 
-# Once contraction has left this few edges, one task finishes faster than further steps would.
-REMAINDER_EDGES = 50_000
 
-
-def _simple_edges(pairs: DataFrame) -> DataFrame:
-    edges = pairs.toDF("a", "b").where("a != b")
-    return materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _merges(edges: DataFrame, step: int) -> DataFrame:
-    """For each ``node``, the neighbour that it merges into, which may be itself."""
-    rank_a, rank_b, rank = (f"xxhash64({step}, {name})" for name in ("a", "b", "component"))
-    better_end = f"if({rank_a} < {rank_b}, a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{better_end} AS component")
-    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(component, {rank}) component")))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, **spreading) -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys, spread_by: str
+) -> DataFrame:
     """Replace the nodes in ``column`` by their component in ``labels``, where they have one."""
     renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
-    joined = lookup(rows, renamed, column, **spreading)
+    joined = hot.lookup(rows, renamed, column, spread_by)
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"], strict=True):
-                kept, absorbed = sorted((root(a), root(b)))
-                parent[absorbed] = kept
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(union_find, f"node {node_type}, component {node_type}")
+def _towards_smaller_hash(edges: DataFrame, step: int) -> DataFrame:
+    turned = f"struct(xxhash64({step}, a), a) < struct(xxhash64({step}, b), b AS a)"
+    return edges.selectExpr(f"if({turned}, b, a) AS a", f"if({turned}, a, b) AS b")
 
 
-def connected_components(pairs: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """Label the nodes of a two-column edge list: linked nodes get the same ``component``.
 
-    The label is one of the component's nodes. A node that is linked only to itself has no row.
+    The label is one of the component's nodes. A node that is linked only to itself has no row. The
+    first step merges towards the second column, so stars that list their hub there take one step.
     """
-    edges, steps = _simple_edges(pairs), []
-    while not steps or edges.count() > remainder_edges:
-        merges = _merges(edges, len(steps))
-        steps.append(merges)
+    edges, steps = materialize(pairs.toDF("a", "b").where("a != b")), []
+    while not steps or not edges.isEmpty():
+        offers = edges.selectExpr("explode(array(a, b)) AS node", "b AS component")
+        best = F.expr(f"min_by(component, xxhash64({len(steps)}, component)) AS component")
+        steps.append(materialize(offers.groupBy("node").agg(best)))
+        hot = HotKeys.find(offers, "node")
         moved = edges.withColumn("_edge", F.xxhash64("a", "b"))
         for end in ("a", "b"):
-            moved = _relabel(moved, end, merges, spread_by="_edge", key_source=edges)
-        edges = _simple_edges(moved.select("a", "b"))
-    labels = _label_remainder(edges)
+            moved = _relabel(moved, end, steps[-1], hot, spread_by="_edge")
+        edges = materialize(_towards_smaller_hash(moved.where("a != b"), len(steps)).distinct())
+    labels = steps.pop()
     for merges in reversed(steps):
-        labels = _relabel(merges, "component", labels, spread_by="node")
+        labels = _relabel(merges, "component", labels, HotKeys.find(merges, "component"), "node")
     return labels.select("node", "component")

@@ -151,6 +151,38 @@ class OrderedShards:
         return scanned.where("_is_input").drop("_is_input", SHARD)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's oversized keys, by the number of shares that each is dealt into."""
+
+    by_shares: Mapping[int, set[int]]
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
+        """Count and sample ``rows``, which should therefore be cheap to scan."""
+        sample, per_shard = _sample(rows.selectExpr(f"{_key_hash([key])} AS hash"))
+        by_shares = defaultdict(set)
+        if sample is not None:
+            hot = sample.groupBy("hash").count().where(f"count > {per_shard}")
+            for key_hash, sampled in hot.collect():
+                by_shares[2 ** math.ceil(math.log2(sampled / per_shard))].add(key_hash)
+        return cls(by_shares)
+
+    def lookup(self, rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+        """Left-join ``table``, which has one row per ``key``.
+
+        A hot key's rows are dealt out by a hash of ``spread_by``, and its one row of ``table`` is
+        copied to each share.
+        """
+        if not self.by_shares:
+            return rows.join(table, key, "left")
+        tiers = (F.when(_hash_among([key], hashes), n) for n, hashes in self.by_shares.items())
+        shares = F.coalesce(*tiers, F.lit(1)).cast("bigint")
+        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+        return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -160,21 +192,7 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, salting keys that are hot in ``rows``.
 
-    A hot key's rows are dealt out by a hash of ``spread_by``, and its one row of ``table`` is
-    copied to each share. Hot keys are sought in ``key_source`` if ``rows`` is costly to scan.
+    Hot keys are sought in ``key_source`` if ``rows`` is costly to scan.
     """
-    source = rows if key_source is None else key_source
-    sample, per_shard = _sample(source.selectExpr(f"{_key_hash([key])} AS hash"))
-    hot = []
-    if sample is not None:
-        hot = sample.groupBy("hash").count().where(f"count > {per_shard}").collect()
-    if not hot:
-        return rows.join(table, key, "left")
-    by_shares = defaultdict(set)
-    for key_hash, sampled in hot:
-        by_shares[2 ** math.ceil(math.log2(sampled / per_shard))].add(key_hash)
-    tiers = (F.when(_hash_among([key], hashes), count) for count, hashes in by_shares.items())
-    shares = F.coalesce(*tiers, F.lit(1)).cast("bigint")
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+    hot = HotKeys.find(rows if key_source is None else key_source, key)
+    return hot.lookup(rows, table, key, spread_by)

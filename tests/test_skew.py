@@ -56,14 +56,13 @@ def test_salted_lookup_equals_a_plain_join(spark, tiny_shards):
     assert_same_rows(salted, rows.join(table, "key", "left"))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 1000])
-def test_components_of_chains_stars_and_loops(spark, tiny_shards, remainder_edges):
+def test_components_of_chains_stars_and_loops(spark, tiny_shards):
     chain = [(f"c{n:02d}", f"c{n + 1:02d}") for n in range(25)]
     star = [("hub", f"s{n}") for n in range(60)]
     links = [*chain, *star, *star, ("x", "y"), ("y", "x"), ("", "é")]
     pairs = [{"a": a, "b": b} for a, b in [*links, ("alone", "alone")]]
     edges = frame(spark, dict.fromkeys("ab", "string"), pairs)
-    labelled = connected_components(edges, remainder_edges)
+    labelled = connected_components(edges)
     groups = {}
     for row in rows_of(labelled):
         groups.setdefault(row["component"], []).append(row["node"])
