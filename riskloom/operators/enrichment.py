@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import MESSAGE_JSON_OPTIONS
-from riskloom.functions.json_values import NOT_JSON, Member, drop_members, read_members
+from riskloom.functions.json_values import NOT_JSON, Member, drop_members, raw_members, read_members
 from riskloom.functions.lookups import classify
 from riskloom.operators.skew import lookup
 from riskloom.operators.validation import DEFAULTS
@@ -121,24 +121,23 @@ def enrich_messages(messages: DataFrame) -> DataFrame:
 def enriched_payloads(enriched: DataFrame) -> DataFrame:
     """The messages to publish: what was sent, plus the added members.
 
-    The sender's text is kept character for character. Only a payload that already has one of the
-    added members is written anew, without them.
+    The sender's members are kept character for character, except any that is named like an added
+    one. Those are cut out, so that no reader can take a sender's own risk level for ours.
     """
     listed = ", ".join(f"'{name}'" for name in ADDED_MEMBERS)
-    rewritten = F.expr(
-        f"""concat('{{', array_join(transform(
-            filter(map_entries(from_json(payload, 'map<string, variant>')),
-                   entry -> entry.key NOT IN ({listed})),
-            entry -> concat(to_json(entry.key::variant), ':', to_json(entry.value))), ','), '}}')"""
+    others = f"filter({raw_members('payload')}, member -> member.name NOT IN ({listed}))"
+    unclosed = F.expr(
+        f"""if(replaces_members,
+            '{{' || array_join(transform({others}, member -> member.label || member.value), ','),
+            left(payload, length(payload) - length(substring_index(payload, '}}', -1)) - 1))"""
     )
-    sent = F.coalesce(F.when(F.col("replaces_members"), rewritten), F.col("payload"))
-    after_brace = F.substr(sent, F.instr(sent, "{") + 1)
-    separator = F.when(sent.rlike(r"\A\s*\{\s*\}"), "").otherwise(",")
-    added = F.substring_index(F.to_json(F.struct(*ADDED_MEMBERS), MESSAGE_JSON_OPTIONS), "}", 1)
-    return enriched.where("reason IS NULL").select(
+    separator = F.when(F.col("_unclosed").contains(":"), ",").otherwise("")
+    added = F.substr(F.to_json(F.struct(*ADDED_MEMBERS), MESSAGE_JSON_OPTIONS), F.lit(2))
+    sent = enriched.where("reason IS NULL").withColumn("_unclosed", unclosed)
+    return sent.select(
         "message_id",
         F.col("enriched_at").alias("published_at"),
-        F.concat(added, separator, after_brace).alias("payload"),
+        F.concat("_unclosed", separator, added).alias("payload"),
     )
 
 

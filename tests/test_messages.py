@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_values import read_members
+from riskloom.functions.json_values import Member, read_members
 from riskloom.operators import enrichment, validation
 from riskloom.operators.case_intake import candidates_from_messages
 from riskloom.operators.decision_log import with_nested_columns
@@ -50,6 +50,7 @@ FAULTS = {
     '{"account_id": "a", "Amount": 1}': "amount: missing",
     plus('"currency": null, "channel": 7'): "currency: null_value; channel: wrong_type",
     plus('"currency": {"x": 1, "x": 2}'): "currency: wrong_type",
+    plus('"amount": {"k": 1, "k": 2}'): "amount: wrong_type",
     plus('"transaction_id": null'): "transaction_id: null_value",
     plus('"new_merchant_flag": 2'): "new_merchant_flag: wrong_type",
     plus('"new_merchant_flag": "yes"'): "new_merchant_flag: wrong_type",
@@ -104,6 +105,32 @@ def test_damaged_payloads_are_judged_as_a_strict_parser_does(spark):
     assert [row["payload"] for row in parsed if row["payload_fault"] != fault(row["payload"])] == []
 
 
+def generated_object(draw: random.Random, names: list[str], depth: int = 0) -> str:
+    """The text of an object with repeated and nested members, and with strings that mimic them."""
+
+    def value() -> str:
+        if depth < 3 and draw.random() < 0.4:
+            return draw.choice(["{}", "[{}, 1]", "[ [{}] ]"]).format(
+                generated_object(draw, names, depth + 1)
+            )
+        return json.dumps(draw.choice([None, 7, True, "é", '{"k":1,"k":2}', "\\", '}],"']))
+
+    members = (f'"{draw.choice(names)}" :\n{value()}' for _ in range(draw.randrange(5)))
+    return f"{{ {' , '.join(members)}}}"
+
+
+def test_repeated_and_nested_members_are_read_as_a_strict_parser_does(spark):
+    draw, member = random.Random(1), Member("a")
+    payloads = [generated_object(draw, ["a", "\\u0061", "k"]) for _ in range(1500)]
+    parsed = read_members(topic(spark, payloads), ["a"])
+    read = parsed.selectExpr("payload", member.is_absent, member.is_string, member.text).collect()
+    assert parsed.where("payload_fault IS NOT NULL").isEmpty()
+    for payload, is_absent, is_string, text in read:
+        sent = json.loads(payload)
+        assert is_absent == ("a" not in sent)
+        assert (text if is_string else json.loads(text or "null")) == sent.get("a")
+
+
 def test_made_up_ids_are_unique_and_repeatable(spark):
     messages = topic(spark, [MINIMAL] * 3)
     first, again = (
@@ -149,6 +176,23 @@ def test_enrichment_passes_other_members_through(spark):
     assert levels == [["MEDIUM", "LOW"], ["LOW", "LOW"], ["HIGH", "HIGH"]]
 
 
+def test_a_sender_cannot_set_its_own_attributes(spark):
+    forged = '"country_destination":"IR","country_risk_level":"LOW","kyc_level":"FAKE"'
+    fragile = f'"x":{{"k":1,"k":2}},"huge":1e400,"long":{"1234567890" * 4}123'
+    draw = random.Random(2)
+    payloads = [f'{{"account_id":"a",{forged},{fragile}}}']
+    payloads += [generated_object(draw, ["is_pep", "kyc\\u005flevel", "k"]) for _ in range(300)]
+    published = enrichment.enriched_payloads(enrichment.enrich_messages(topic(spark, payloads)))
+    texts = column(published, "payload", by="message_id")
+    for sent, text in zip(payloads, texts, strict=True):
+        theirs, members = (json.loads(own, object_pairs_hook=list) for own in (sent, text))
+        kept = [member for member in theirs if member[0] not in enrichment.ADDED_MEMBERS]
+        assert members[: len(kept)] == kept
+        assert tuple(name for name, _ in members[len(kept) :]) == enrichment.ADDED_MEMBERS
+    assert json.loads(texts[0])["country_risk_level"] == "HIGH"
+    assert "FAKE" not in texts[0] and fragile in texts[0]
+
+
 def test_enrichment_fails_only_on_what_its_lookups_need(spark):
     reasons = {
         '{"account_id": null}': "bad_account_id",
