@@ -37,13 +37,17 @@ def recent_summary(events: DataFrame, count: int = RECENT_EVENTS) -> DataFrame:
         ratio = rounded_ratio(total, divisor, places)
         return F.coalesce(ratio, F.lit(0)).cast(data_type).alias(name)
 
+    # A latency that is too large for exact decimals makes the mean a floating-point one.
+    is_ordinary = "abs(processing_time_ms) < 1e15"
     sums = newest_events(events, count).selectExpr(
         "count(*) AS total",
         *(f"count_if(decision = '{text}') AS {name}" for name, text in _DECISION_COUNTS.items()),
         "sum(CAST(score AS decimal(38, 20))) AS scores",
-        "sum(CAST(processing_time_ms AS decimal(38, 18))) AS latency",
+        f"sum(CAST(if({is_ordinary}, processing_time_ms, 0) AS decimal(38, 18))) AS latency",
+        f"if(every({is_ordinary}), NULL, avg(processing_time_ms / 1024) * 1024) AS huge_mean",
         "count(processing_time_ms) AS timed",
     )
+    exact_mean = figure("exact_mean", "latency", "timed", 2, "double")
     return sums.select(
         "total",
         *_DECISION_COUNTS,
@@ -51,7 +55,7 @@ def recent_summary(events: DataFrame, count: int = RECENT_EVENTS) -> DataFrame:
         figure("review_pct", "100 * review", "total", 0, "int"),
         figure("block_rate_pct", "100 * block", "total", 2, "double"),
         figure("avg_score", "scores", "total", 4, "double"),
-        figure("avg_latency_ms", "latency", "timed", 2, "double"),
+        F.coalesce(F.round("huge_mean", 2), exact_mean).alias("avg_latency_ms"),
     )
 
 

@@ -16,6 +16,12 @@ from riskloom.schemas import ACCOUNT_STATES
 
 AVERAGE_SPAN_US = 30 * DAY_US
 
+# Extreme amounts are added up in a unit so large that their sum can't overflow.
+_IS_EXTREME = "amount >= 1e18 OR amount <= -1e18"
+_EXTREME_UNIT = "pow(2, 64)"
+
+_MOVE_ORDER = ("_at", "_phase", "request_id")
+
 
 def _trailing_sums(
     requests: DataFrame, span_us: int, terms: Mapping[str, str], sees_same_instant: bool
@@ -38,7 +44,7 @@ def _trailing_sums(
         "unix_micros(received_at) AS _received_us",
         *(f"{term} AS {name}" for name, term in terms.items()),
     ).selectExpr(*kept, f"inline(array({', '.join(entering)}, {leaving}))")
-    shards = OrderedShards.plan(moves, ["account_id"], ["_at", "_phase", "request_id"])
+    shards = OrderedShards.plan(moves, ["account_id"], _MOVE_ORDER)
     totals = shards.look_back(moves, sums={name: name for name in terms})
     return totals.where("_phase = 0").select("request_id", "amount", *terms)
 
@@ -48,22 +54,52 @@ def trailing_hour_counts(requests: DataFrame) -> DataFrame:
     return _trailing_sums(requests, HOUR_US, {"hour_count": "1"}, sees_same_instant=True)
 
 
+def _extreme_sums(requests: DataFrame, extremes: DataFrame) -> DataFrame:
+    """Per request of an account with ``extremes``, their scaled sum over the 30 days before it.
+
+    Time is cut into blocks of 30 days. A request's span is the start of its own block, totalled
+    forwards, and the end of the block before, totalled backwards. Nothing is ever subtracted.
+    """
+
+    def on_both_sides(rows: DataFrame, reach_back_us: int, phases: tuple, term: str) -> DataFrame:
+        times = f"1, _us, {phases[0]}, -1, _us - {reach_back_us}, {phases[1]}"
+        timed = rows.selectExpr("*", "unix_micros(received_at) AS _us")
+        return timed.selectExpr("*", f"stack(2, {times}) AS (_way, _time, _phase)").selectExpr(
+            "account_id",
+            "request_id",
+            f"_time - pmod(_time, {AVERAGE_SPAN_US}) AS _block",
+            "_way",
+            "_way * _time AS _at",
+            "_phase",
+            f"{term} AS _extreme",
+        )
+
+    # A request doesn't see an amount at its own instant, but does see one exactly 30 days old.
+    affected = requests.join(extremes, "account_id", "left_semi")
+    readings = on_both_sides(affected, AVERAGE_SPAN_US, (0, 1), "double(NULL)")
+    entries = on_both_sides(extremes, 0, (1, 0), f"amount / {_EXTREME_UNIT}")
+    moves = readings.withColumn("_reads", F.lit(True)).unionByName(entries, True)
+    shards = OrderedShards.plan(moves, ["account_id", "_block", "_way"], _MOVE_ORDER)
+    totals = shards.look_back(moves, sums={"_extreme": "_extreme"}).where("_reads")
+    return totals.groupBy("request_id").agg(F.sum("_extreme").alias("_extreme"))
+
+
 def trailing_averages(requests: DataFrame) -> DataFrame:
     """Per ``request_id``, the count and the mean amount of its account's last 30 days.
 
     Amounts are totalled as decimals, so one that has left the span leaves no rounding error
-    behind. What a decimal can't hold of an extreme amount is totalled beside it as a double.
+    behind; digits beyond the eighth place are totalled beside them. The rare amounts that no
+    decimal can hold are totalled apart.
     """
-    fixed = "coalesce(try_cast(amount AS decimal(26, 8)), 0BD)"
-    rest = f"amount - double({fixed})"
+    fixed = f"CAST(if({_IS_EXTREME}, 0, amount) AS decimal(26, 8))"
+    rest = f"if({_IS_EXTREME}, 0, amount - double({fixed}))"
     terms = {"history_count": "1", "_fixed": fixed, "_rest": rest, "_rests": f"int({rest} != 0)"}
     totals = _trailing_sums(requests, AVERAGE_SPAN_US, terms, sees_same_instant=False)
-    return totals.selectExpr(
-        "request_id",
-        "amount",
-        "history_count",
-        "try_divide(double(_fixed) + if(_rests > 0, _rest, 0), history_count) AS avg_amount_30d",
-    )
+    mean = "try_divide(double(_fixed) + if(_rests > 0, _rest, 0), history_count)"
+    if not (extremes := requests.where(_IS_EXTREME)).isEmpty():
+        totals = totals.join(_extreme_sums(requests, extremes), "request_id", "left")
+        mean += f" + coalesce(try_divide(_extreme, history_count), 0) * {_EXTREME_UNIT}"
+    return totals.selectExpr("request_id", "amount", "history_count", f"{mean} AS avg_amount_30d")
 
 
 def refresh_averages(states: DataFrame, requests: DataFrame) -> DataFrame:

@@ -100,6 +100,12 @@ def test_the_chart_equals_polling_a_buffer_that_bursts_overflow(spark, tiny_shar
     assert_same_rows(chart, expected)
 
 
+def test_a_huge_latency_still_counts_in_the_mean(spark):
+    rows = [event(1, processing_time_ms=1e21), event(2), event(3, processing_time_ms=None)]
+    summary = dashboard.recent_summary(frame(spark, SCORED_EVENTS, rows))
+    assert summary.first().avg_latency_ms == 5e20
+
+
 def test_one_poll_of_the_feed_skips_what_was_shown(spark):
     events = frame(spark, SCORED_EVENTS, [event(n, n) for n in range(9)])
     shown = events.where("event_id = 7").select("transaction_id")
