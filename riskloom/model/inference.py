@@ -4,6 +4,7 @@ Only the features cross into Python, as Arrow batches; the rest of each row stay
 """
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,12 @@ _EXPLANATION = (
 _CHUNK_ROWS = 4096
 
 
+@lru_cache(maxsize=4)
+def _tables_of(model: ModelBundle, explaining: bool) -> TreeTables:
+    """Built once, and broadcast by Spark with the tasks. Their size depends on the model alone."""
+    return TreeTables(leaf_boxes(model.nodes, model.features), len(model.features), explaining)
+
+
 def _apply(
     model: ModelBundle,
     features: Column,
@@ -38,11 +45,10 @@ def _apply(
     compute: Callable[[TreeTables, np.ndarray], pa.Array],
     only_if: Column | None = None,
 ) -> Column:
-    trees, width = leaf_boxes(model.nodes, model.features), len(model.features)
+    tables, width = _tables_of(model, result_type == _EXPLANATION), len(model.features)
     means, scales = np.array(model.means), np.array(model.scales)
 
     def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = TreeTables(trees, width)
         for batch in batches:
             for start in range(0, len(batch), _CHUNK_ROWS):
                 chunk = batch.slice(start, _CHUNK_ROWS)

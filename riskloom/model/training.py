@@ -45,14 +45,13 @@ class BoostingSettings:
 STANDARD_BOOSTING = BoostingSettings()
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
+def _task_count(rows: int) -> int:
     """Boosting runs thousands of short stages, in which every task adds histograms to merge.
 
     The best number of tasks therefore grows with the root of the rows, until tasks get too large.
+    It must not depend on the cluster, since it decides which rows each tree samples.
     """
-    cores = spark.sparkContext.defaultParallelism
-    balanced = min(math.ceil(math.sqrt(rows / TASK_COST_IN_ROWS)), cores)
-    return max(balanced, math.ceil(rows / MAX_ROWS_PER_TASK))
+    return math.ceil(max(math.sqrt(rows / TASK_COST_IN_ROWS), rows / MAX_ROWS_PER_TASK))
 
 
 def fit_classifier(
@@ -68,7 +67,7 @@ def fit_classifier(
     # MLlib samples rows by position, so a fixed layout makes the fit independent of the input's
     # files. The checkpoint keeps that layout if an executor is lost, and keeps every stage small.
     examples = (
-        train.repartition(_task_count(spark, sum(sizes.values())), "row_id")
+        train.repartition(_task_count(sum(sizes.values())), "row_id")
         .sortWithinPartitions("row_id")
         .select(
             array_to_vector(F.array(*scaler.columns().values())).alias("features"),

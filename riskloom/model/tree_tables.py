@@ -6,7 +6,6 @@ They are worked out once per cell, so a row costs about one lookup per tree.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -97,34 +96,32 @@ class _Grid:
 
 
 class TreeTables:
-    """Looks up rows of scaled features in the grids of all trees."""
+    """Looks up rows of scaled features in the grids of all trees.
 
-    def __init__(self, trees: list[np.ndarray], width: int):
+    The much larger tables of Shapley values are made only for ``explaining``.
+    """
+
+    def __init__(self, trees: list[np.ndarray], width: int, explaining: bool):
         self._trees = len(trees)
-        self._grids = [grid for each in enumerate(trees) for grid in _Grid(*each).split_to_fit()]
-        strides = [np.cumprod([1, *grid.shape[:0:-1]])[::-1] for grid in self._grids]
+        grids = [grid for each in enumerate(trees) for grid in _Grid(*each).split_to_fit()]
+        self._tree_of_grid = [grid.tree for grid in grids]
+        self._outputs = [grid.outputs() for grid in grids]
+        self._shapley_values = [grid.shapley_values() for grid in grids if explaining]
+        strides = [np.cumprod([1, *grid.shape[:0:-1]])[::-1] for grid in grids]
         self._starts, self._steps = [], []
         for axis in range(width):
-            starts = np.unique([-np.inf, *(s for grid in self._grids for s in grid.starts[axis])])
-            steps = np.zeros((len(starts), len(self._grids)), np.uint16)
-            for column, grid in enumerate(self._grids):
+            starts = np.unique([-np.inf, *(s for grid in grids for s in grid.starts[axis])])
+            steps = np.zeros((len(starts), len(grids)), np.uint16)
+            for column, grid in enumerate(grids):
                 if grid.shape[axis] > 1:
                     place = np.searchsorted(grid.starts[axis], starts, "right") - 1
                     steps[:, column] = place * strides[column][axis]
             self._starts.append(starts)
             self._steps.append(steps)
 
-    @cached_property
-    def _outputs(self) -> list[np.ndarray]:
-        return [grid.outputs() for grid in self._grids]
-
-    @cached_property
-    def _shapley_values(self) -> list[np.ndarray]:
-        return [grid.shapley_values() for grid in self._grids]
-
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """By grid and row, the number of the cell that the row is in."""
-        cells = np.zeros((len(rows), len(self._grids)), np.uint16)
+        cells = np.zeros((len(rows), len(self._outputs)), np.uint16)
         for values, starts, steps in zip(rows.T, self._starts, self._steps, strict=True):
             cells += steps.take(np.searchsorted(starts, values, "right") - 1, axis=0)
         return np.ascontiguousarray(cells.T)
@@ -132,8 +129,8 @@ class TreeTables:
     def leaf_values(self, cells: np.ndarray) -> np.ndarray:
         """By tree and row, the value of the leaf reached."""
         values = np.zeros((self._trees, cells.shape[1]))
-        for grid, outputs, cell in zip(self._grids, self._outputs, cells, strict=True):
-            values[grid.tree] += outputs.take(cell)
+        for tree, outputs, cell in zip(self._tree_of_grid, self._outputs, cells, strict=True):
+            values[tree] += outputs.take(cell)
         return values
 
     def contributions(self, cells: np.ndarray) -> np.ndarray:

@@ -92,6 +92,15 @@ def test_a_bundle_predicts_exactly_what_mllib_does(spark):
         assert row["probability"] == pytest.approx(row["expected"], abs=1e-12)
 
 
+def test_the_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows, fits = frame(spark, TRAINING_ROWS, labelled_rows(300)), []
+    monkeypatch.setattr(training, "TASK_COST_IN_ROWS", 20)
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fits.append(training.fit_model(rows, "test", training.BoostingSettings(trees=2, depth=2)))
+    assert [node.cover for node in fits[0].nodes] == pytest.approx([n.cover for n in fits[1].nodes])
+
+
 def test_held_out_rows_never_influence_the_fit(spark, tmp_path):
     rows = [*labelled_rows(400), {"row_id": -999}]
     source = deliver(tmp_path / "rows", TRAINING_ROWS, rows)
