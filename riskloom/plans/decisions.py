@@ -156,9 +156,9 @@ BLOCK_RATE_SQL = ROUNDED_MEAN_SQL.format("100 * (decision = 'BLOCK')::INT", 2)
 
 HEADLINE_FIGURES_SQL = f"""
     count(*) AS total_transactions,
-    count(nullif(decision = 'APPROVE', false)) AS total_approved,
-    count(nullif(decision = 'REVIEW', false)) AS total_review,
-    count(nullif(decision = 'BLOCK', false)) AS total_blocked,
+    count(*) FILTER (decision = 'APPROVE') AS total_approved,
+    count(*) FILTER (decision = 'REVIEW') AS total_review,
+    count(*) FILTER (decision = 'BLOCK') AS total_blocked,
     ({ROUNDED_MEAN_SQL.format("score", 4)})::DECIMAL(5, 4) AS avg_score,
     ({ROUNDED_MEAN_SQL.format("processing_time_ms", 2)})::DECIMAL(8, 2) AS avg_processing_ms,
     ({BLOCK_RATE_SQL})::DECIMAL(5, 2) AS block_rate_pct

@@ -2,12 +2,11 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from riskloom.sources.inputs import INPUT_SCHEMAS
-
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """A DataFrame's rows as dictionaries, with zoned timestamps."""
@@ -22,8 +21,9 @@ def column(frame: DataFrame, name: str, by: str) -> list:
 def sql_rows(sql: str, data_dir) -> list[dict]:
     """The rows that DuckDB gives for ``sql`` over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
