@@ -5,21 +5,23 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from riskloom.jobs import accounts, backlog, cases, intake, reporting, scoring, training, transfer
+from riskloom.jobs.chargebacks import backtest_outcomes
 from riskloom.model.training import BoostingSettings
 from riskloom.plans.catalog import named_queries
 from riskloom.policy import LIVE_MODEL_VERSION, Policy
 from riskloom.session import build_session
 from riskloom.streaming import kafka, monitoring
-from riskloom.streaming.cases import stream_case_updates, stream_cases
+from riskloom.streaming.cases import stream_case_updates, stream_cases, stream_corrected_cases
+from riskloom.streaming.chargebacks import stream_chargebacks
 from riskloom.streaming.intake import stream_activity_runs, stream_enrichment, stream_first_requests
 from riskloom.streaming.scoring import stream_scores
-from riskloom.streaming.service import run_service
+from riskloom.streaming.service import run_case_desk, run_live_board, run_service
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -38,24 +40,32 @@ JOBS = (
     scoring.score,
     scoring.backfill_scores,
     scoring.backtest_policy,
+    backtest_outcomes,
     scoring.log_decisions,
+    scoring.compact_log,
     scoring.publish_events,
     backlog.process_backlog,
     accounts.update_states,
     accounts.update_averages,
     cases.update_cases,
     cases.backfill_cases,
+    cases.show_case,
     reporting.update_daily_stats,
+    reporting.poll_feed,
     training.train,
     transfer.export,
     transfer.import_database,
     run_service,
+    run_live_board,
+    run_case_desk,
     stream_enrichment,
     stream_first_requests,
     stream_scores,
     stream_activity_runs,
     stream_cases,
+    stream_corrected_cases,
     stream_case_updates,
+    stream_chargebacks,
     monitoring.stream_board,
     monitoring.stream_metric,
     monitoring.stream_top_rules,
@@ -68,7 +78,7 @@ JOBS = (
 _OPTION_FORMS = {
     bool: {"action": "store_true"},
     date | None: {"metavar": "YYYY-MM-DD", "type": date.fromisoformat},
-    timedelta: {"metavar": "SECONDS", "type": lambda text: timedelta(seconds=float(text))},
+    int: {"type": int},
     Policy: {"metavar": "JSON_FILE", "type": lambda path: Policy.from_json(Path(path).read_text())},
     BoostingSettings: {"metavar": "JSON", "type": BoostingSettings.from_json},
 }
@@ -77,15 +87,15 @@ _OPTION_HELP = {
     "brokers": "Kafka bootstrap servers",
     "candidate": "the policy to try",
     "cases": "case table to start from; it is copied, never changed",
+    "corrections": "location of a live scorer's decision corrections",
     "data_dir": "folder of tables, or a job's output folder",
-    "decisions": "decision log to read or to start from; it is never changed",
-    "drain": "also score the requests that still wait at the end of the input",
+    "decisions": "decision log to read, start from or compact; its rows are never changed",
     "events": "location of scored events",
     "every": 'keep running, with a micro-batch at this interval, such as "10 seconds"',
-    "max_delay": "how late a request may come and still be scored in time order",
     "messages": "location of JSON messages",
     "model_version": f"version to score with (default: {LIVE_MODEL_VERSION})",
     "models": "model registry folder, or table of model bundles",
+    "notices": "location of chargeback notices",
     "output": "folder to write to",
     "policy": "rules and thresholds to use instead of the standard ones",
     "profiles": "location of known account profiles",
@@ -94,6 +104,7 @@ _OPTION_HELP = {
     "settings": 'boosting settings to change, such as {"trees": 100}',
     "skip_backlog": "on the first start, pass over the messages that are already there",
     "states": "account state to start from; it is never changed",
+    "target_bytes": "size that merged files should have",
     "updates": "location of analysts' status requests",
 }
 

@@ -51,8 +51,5 @@ class Histogram:
 SCORE_HISTOGRAM = Histogram("raw_score", tuple(tenth / 10 for tenth in range(11)))
 LATENCY_HISTOGRAM = Histogram("processing_time_ms", (5, 10, 20, 30, 50, 75, 100, 200, 500))
 
-# A micro-batch takes longer than one request, so its delay needs buckets up to ten minutes.
-DELAY_HISTOGRAM = Histogram(
-    LATENCY_HISTOGRAM.column,
-    (*LATENCY_HISTOGRAM.bounds, 1_000, 2_000, 5_000, 10_000, 30_000, 60_000, 120_000, 600_000),
-)
+# A backlog can wait for any time, so these buckets double from 16 milliseconds to over 30 years.
+DELAY_HISTOGRAM = Histogram(LATENCY_HISTOGRAM.column, tuple(2**power for power in range(4, 41)))

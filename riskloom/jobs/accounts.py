@@ -4,13 +4,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.account_state import advance_account_states
+from riskloom.operators.keys import absent_from
 from riskloom.operators.trailing import refresh_averages
 from riskloom.schemas import ACCOUNT_STATES, Schema
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table, new_label
 
-_FOLDED = "through-request-"
-
 
 def _audited_states(spark: SparkSession, output: str, stored: str | None, audit: Schema) -> Table:
     """The state table, seen with extra columns that tell what the latest run did to each row."""
@@ -24,22 +23,21 @@ def update_states(
 ) -> Table:
     """Fold requests into the account state table without scoring them.
 
-    Each new version of the table is labelled with the highest request id that it includes, and
-    ids rise, so a rerun folds in only the requests that have come since. Scoring jobs fold in
-    their own requests, so this job is not for requests that were scored into the same folder.
+    A run first lists its requests in ``folded_requests``. They count as folded once the table has
+    a version under the same label, so a rerun takes only the others, whatever their ids. Scoring
+    jobs fold in their own requests, so this job is not for those scored into the same folder.
     """
     table = _audited_states(spark, output, states, {"change": "string"})
+    listed = Table(spark, f"{output}/folded_requests", {"request_id": "bigint"})
     unfolded = read_input(spark, "txn_requests", requests)
-    folded = [int(label[len(_FOLDED) :]) for label in table.labels() if label.startswith(_FOLDED)]
-    if folded:
-        unfolded = unfolded.where(F.col("request_id") > max(folded))
-    latest = unfolded.selectExpr("max(request_id)", "max(unix_micros(received_at))")
-    last_id, last_us = latest.first()
-    if last_id is not None:
-        as_of = F.timestamp_micros(F.lit(last_us))
-        table.snapshot(f"{_FOLDED}{last_id}", advance_account_states(table.read(), unfolded, as_of))
-    elif not folded:
-        table.snapshot("no-requests", advance_account_states(table.read(), unfolded))
+    if runs := set(listed.labels()) & set(table.labels()):
+        unfolded = absent_from(unfolded, listed.written_under(*runs), "request_id")
+    (last_us,) = unfolded.selectExpr("max(unix_micros(received_at))").first()
+    if last_us is not None or not runs:
+        label = new_label()
+        as_of = None if last_us is None else F.timestamp_micros(F.lit(last_us))
+        listed.append(label, unfolded)
+        table.snapshot(label, advance_account_states(table.read(), unfolded, as_of))
     return table
 
 

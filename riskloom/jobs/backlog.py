@@ -50,7 +50,7 @@ def process_backlog(
     )
     scorer.score_new(as_requests(ingestion.valid.read()))
     for label in scorer.events.labels():
-        if not store.cases.has(label):
+        if not store.cases.opened.has(label):
             candidates = candidates_from_events(scorer.events.written_under(label))
             store.open_cases(label, candidates, BY_TIME)
     return BacklogStages(ingestion, enrichment, scorer, store)

@@ -1,9 +1,10 @@
-"""Upkeep of the case table."""
+"""Keeping the case table, and looking into it."""
 
 from pyspark.sql import SparkSession
 
 from riskloom.jobs.stores import CaseStore
 from riskloom.operators.case_intake import BY_DELIVERY, candidates_from_log
+from riskloom.operators.case_review import find_case
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import new_label
 
@@ -15,8 +16,7 @@ def update_cases(
     store = CaseStore(spark, output, cases)
     for label in store.accepted.labels()[-1:]:
         store.apply_recorded(label)
-    unrecorded = store.unrecorded(read_input(spark, "case_updates", updates))
-    store.merge_updates(new_label(), unrecorded)
+    store.merge_updates(new_label(), read_input(spark, "case_updates", updates))
     return store
 
 
@@ -28,3 +28,8 @@ def backfill_cases(
     candidates = candidates_from_log(read_input(spark, "fraud_decisions", decisions))
     store.open_cases(new_label(), candidates, BY_DELIVERY)
     return store
+
+
+def show_case(spark: SparkSession, cases: str, case_id: str) -> None:
+    """Show all that is known about one case."""
+    find_case(read_input(spark, "fraud_cases", cases), case_id).show(truncate=False, vertical=True)

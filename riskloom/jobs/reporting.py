@@ -1,4 +1,4 @@
-"""Report tables and views over the decision log."""
+"""Report tables and views over decisions."""
 
 from datetime import date, timedelta
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import utc_midnight
+from riskloom.operators.dashboard import unseen_decisions
 from riskloom.operators.log_reports import DAILY_FIGURES, daily_stats, headline_stats
+from riskloom.schemas import SCORED_EVENTS
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table, new_label
 
@@ -34,6 +36,14 @@ def update_daily_stats(
     return table
 
 
+def poll_feed(spark: SparkSession, events: str, output: str) -> Table:
+    """Add the newest decisions that the analysts' feed hasn't shown yet to that feed."""
+    feed = Table(spark, f"{output}/decision_feed", {**SCORED_EVENTS, "feed_position": "int"})
+    scored, shown = read_input(spark, "scored_events", events), feed.read().select("transaction_id")
+    feed.append(new_label(), unseen_decisions(scored, shown))
+    return feed
+
+
 def create_stats_view(log: DataFrame, name: str = "fraud_stats") -> DataFrame:
     """Offer the log's headline figures to this session's SQL users, as the view ``name``."""
     headline_stats(log).createOrReplaceTempView(name)

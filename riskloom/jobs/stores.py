@@ -3,19 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators.case_intake import OPENED_CASES, new_cases
-from riskloom.operators.case_updates import (
-    ACCEPTED,
-    UPDATE_MARKS,
-    apply_updates,
-    judge_updates,
-    without_updates,
-)
+from riskloom.operators.case_intake import new_cases
+from riskloom.operators.case_updates import ACCEPTED, apply_updates, judge_updates
 from riskloom.operators.decision_log import LOGGED_DECISIONS, new_decisions, unstorable_events
-from riskloom.operators.keys import absent_from
+from riskloom.operators.keys import absent_from, among
 from riskloom.schemas import ACCOUNT_STATES, CASE_UPDATES, SCORED_EVENTS
-from riskloom.session import cached, concurrently, per_core
+from riskloom.session import cached, concurrently
+from riskloom.sources.case_table import CaseTable
+from riskloom.sources.dated_log import DatedLog
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table
 
@@ -23,67 +20,105 @@ from riskloom.sources.tables import Table
 def account_state_table(spark: SparkSession, output: str, stored: str | None = None) -> Table:
     """``account_states`` under ``output``, started as a copy of the table at ``stored``."""
     table = Table(spark, f"{output}/account_states", ACCOUNT_STATES, key=["account_id"])
-    table.seed(read_input(spark, "account_states", stored))
+    if not table.labels():
+        table.seed(read_input(spark, "account_states", stored))
     return table
 
 
 class DecisionLog:
-    """``fraud_decisions``, started as a copy of ``stored``, and the events that didn't fit it."""
+    """``fraud_decisions``, started as a copy of ``stored``, and the events that didn't fit it.
+
+    A batch job scans the log's two id columns once. A stream never reads the log: it looks its few
+    ids up in ``logged_ids``, a narrow sorted table whose notes hold the highest decision id.
+    """
 
     def __init__(self, spark: SparkSession, output: str, stored: str | None = None):
-        self.decisions = Table(spark, f"{output}/fraud_decisions", LOGGED_DECISIONS)
+        location, ids = f"{output}/fraud_decisions", {"transaction_id": "string"}
+        self.decisions = DatedLog(spark, location, LOGGED_DECISIONS, "created_at")
         self.unstorable = Table(
             spark, f"{output}/unstorable_events", {**SCORED_EVENTS, "reason": "string"}
         )
-        self.decisions.seed(read_input(spark, "fraud_decisions", stored))
-
-    def append(self, label: str, events: DataFrame) -> None:
+        self._ids = Table(spark, f"{output}/logged_ids", ids, sort_by=list(ids))
+        if not self.decisions.labels():
+            self.decisions.seed(read_input(spark, "fraud_decisions", stored))
+
+    def additions(self, events: DataFrame, is_micro_batch: bool = False) -> DataFrame:
+        """The rows that logging ``events`` would add now."""
+        if is_micro_batch:
+            last_id = F.lit(self._update_ids()).cast("bigint")
+            return new_decisions(events, self._ids.read(among(events, "transaction_id")), last_id)
+        log = self.decisions.read()
+        return new_decisions(events, log, log.selectExpr("coalesce(max(decision_id), 0)").scalar())
+
+    def append(self, label: str, events: DataFrame, is_micro_batch: bool = False) -> None:
         """Log one batch of events that no earlier batch held."""
         concurrently(
-            self.decisions.spark,
-            lambda: self.decisions.append(label, new_decisions(events, self.decisions.read())),
+            self.unstorable.spark,
+            lambda: self.decisions.append(label, self.additions(events, is_micro_batch)),
             lambda: self.unstorable.append(label, unstorable_events(events)),
         )
 
+    def _update_ids(self) -> int:
+        """Copy the ids of the appends that ``logged_ids`` lacks; return the highest decision id."""
+        note, labels = {"appends": 0, "last_decision_id": 0}, self.decisions.labels()
+        for latest in self._ids.labels()[-1:]:
+            note = self._ids.note(latest)
+        if lacking := labels[note["appends"] :]:
+            added = self.decisions.appends.written_under(*lacking)
+            highest = F.greatest(F.max("decision_id"), F.lit(note["last_decision_id"]))
+            note = {"appends": len(labels), "last_decision_id": added.agg(highest).first()[0]}
+            self._ids.append(labels[-1], added.orderBy("transaction_id"), note)
+        return note["last_decision_id"]
+
 
 class CaseStore:
     """``fraud_cases``, started as a copy of ``stored``, and the analyst updates sent for it."""
 
     def __init__(self, spark: SparkSession, output: str, stored: str | None = None):
-        self.cases = Table(spark, f"{output}/fraud_cases", OPENED_CASES | UPDATE_MARKS, ["case_id"])
-        self.accepted = Table(spark, f"{output}/accepted_updates", CASE_UPDATES)
-        self.rejected = Table(
-            spark, f"{output}/rejected_updates", {**CASE_UPDATES, "reason": "string"}
-        )
-        self.cases.seed(read_input(spark, "fraud_cases", stored))
+        by_id, refused = ["update_id"], {**CASE_UPDATES, "reason": "string"}
+        self.cases = CaseTable(spark, f"{output}/fraud_cases")
+        self.accepted = Table(spark, f"{output}/accepted_updates", CASE_UPDATES, sort_by=by_id)
+        self.rejected = Table(spark, f"{output}/rejected_updates", refused, sort_by=by_id)
+        if not self.cases.labels():
+            self.cases.opened.seed(read_input(spark, "fraud_cases", stored))
 
     def open_cases(self, label: str, candidates: DataFrame, order: Sequence[str]) -> None:
         """Open a case for each candidate transaction that has none."""
-        if not self.cases.has(label):
-            opened = new_cases(candidates, self.cases.before_upserts(), order)
-            self.cases.append(label, without_updates(opened))
-
-    def unrecorded(self, updates: DataFrame) -> DataFrame:
-        """The updates not seen before, each once, with their ``outcome``."""
-        recorded = self.accepted.read().unionByName(self.rejected.read().drop("reason"))
-        judged = judge_updates(updates, self.cases.before_upserts())
-        return absent_from(judged, recorded, "update_id")
-
-    def merge_updates(self, label: str, unrecorded: DataFrame) -> None:
-        """Record judged updates as accepted or rejected, and bring their cases up to date."""
-        with cached(per_core(unrecorded)) as judged:
-            is_accepted = judged["outcome"] == ACCEPTED
-            rejected = judged.where(~is_accepted).withColumnRenamed("outcome", "reason")
+        opened = self.cases.opened
+        if not opened.has(label):
+            existing = opened.read(among(candidates, "transaction_id"))
+            opened.append(label, new_cases(candidates, existing, order))
+
+    def merge_updates(self, label: str, updates: DataFrame) -> None:
+        """Record new updates as accepted or rejected, and bring their cases up to date."""
+        sought, named = concurrently(
+            self.accepted.spark,
+            lambda: among(updates, "update_id"),
+            lambda: among(updates.selectExpr("lower(case_id) AS case_id"), "case_id"),
+        )
+        recorded = self.accepted.read(sought).unionByName(self.rejected.read(sought).drop("reason"))
+        judged = judge_updates(updates, self.cases.opened.read(named))
+        with cached(absent_from(judged, recorded, "update_id")) as unrecorded:
+            is_accepted = F.col("outcome") == ACCEPTED
+            accepted = unrecorded.where(is_accepted)
+            rejected = unrecorded.where(~is_accepted).withColumnRenamed("outcome", "reason")
             concurrently(
-                self.cases.spark,
-                lambda: self.accepted.append(label, judged.where(is_accepted)),
-                lambda: self.rejected.append(label, rejected),
+                self.accepted.spark,
+                lambda: self.accepted.append(label, accepted.hint("rebalance")),
+                lambda: self.rejected.append(label, rejected.hint("rebalance")),
             )
         self.apply_recorded(label)
 
     def apply_recorded(self, label: str) -> None:
         """Rewrite the cases that the updates accepted under ``label`` touch, and no others."""
-        if not self.cases.has(label):
+        if not self.cases.updated.has(label):
             accepted = self.accepted.written_under(label)
-            ids = accepted.selectExpr("lower(case_id) AS case_id").distinct()
-            self.cases.upsert(label, apply_updates(self.cases.read(matching=ids), accepted))
+            ids = accepted.selectExpr("lower(case_id) AS case_id")
+            touched = self.cases.read(among(ids, "case_id"), ids.distinct())
+            self.cases.updated.upsert(label, apply_updates(touched, accepted))
+
+    def with_update_counts(self) -> DataFrame:
+        """The current cases, with the number of ``updates_applied`` to each."""
+        applied = self.accepted.read().groupBy(F.lower("case_id").alias("case_id")).count()
+        counted = self.cases.read().join(applied, "case_id", "left")
+        return counted.withColumn("updates_applied", F.coalesce("count", F.lit(0))).drop("count")

@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR_US, MINUTE_US, floor_to
+from riskloom.operators.keys import first_per_key
 from riskloom.operators.skew import SHARD, OrderedShards
+from riskloom.schemas import ACCOUNT_STATES, ddl
 
 # A run ends when the account has been idle for longer than this.
 IDLE_LIMIT_US = HOUR_US
 
+# The row that the state table would have held for an account just before one of its requests.
+STATE_BEFORE = f"struct<{ddl(dict(list(ACCOUNT_STATES.items())[1:]))}>"
+
 _REQUEST_ORDER = ("_first_us", "request_id")
 
 
@@ -57,18 +62,23 @@ def _hourly_stretches(stretches: DataFrame, *group: str) -> DataFrame:
 def _with_state_before(
     stretches: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add the velocity, last time, position and stored average that each stretch starts from."""
+    """Add the velocity, last time, position and stored average that each stretch starts from.
+
+    ``_previous_run`` is the length of the latest run, which the velocity is if that run goes on.
+    """
     ordered = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
     earlier = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     so_far = f"OVER ({ordered} ROWS UNBOUNDED PRECEDING)"
     continues_run = f"_first_us - _previous_us <= {IDLE_LIMIT_US}"
-    return stretches.selectExpr(
+    previous_run = f"coalesce(_seen - last(if({continues_run}, NULL, _seen), true) {earlier}, 0)"
+    preceded = stretches.selectExpr(
         "*",
         f"lag(_last_us) OVER ({ordered}) AS _previous_us",
         f"coalesce(sum(_requests) {earlier}, 0) AS _seen",
         f"last(_position, true) {earlier} AS _previous_position",
         f"first(avg_amount_30d) {so_far} AS _average",
-    ).selectExpr("*", f"_seen - last(if({continues_run}, NULL, _seen), true) {so_far} AS velocity")
+    ).selectExpr("*", f"{previous_run} AS _previous_run")
+    return preceded.selectExpr("*", f"if({continues_run}, _previous_run, 0) AS velocity")
 
 
 def _shard_openings(busy: DataFrame, stored: DataFrame) -> DataFrame:
@@ -84,7 +94,7 @@ def _shard_openings(busy: DataFrame, stored: DataFrame) -> DataFrame:
             "account_id",
             SHARD,
             "_previous_us AS _last_us",
-            "velocity AS _requests",
+            "_previous_run AS _requests",
             "_previous_position AS _position",
             "_average AS avg_amount_30d",
         )
@@ -95,8 +105,9 @@ def attach_account_state(requests: DataFrame, states: DataFrame) -> DataFrame:
     """Add to each request its account's state as it stood just before it.
 
     The new columns are ``velocity`` (earlier requests in the current run), ``previous_at``,
-    ``minutes_since_last``, ``last_lat``, ``last_lon`` and the stored ``avg_amount_30d``. An
-    account's requests follow its stored state in (``received_at``, ``request_id``) order.
+    ``minutes_since_last``, ``last_lat``, ``last_lon``, the stored ``avg_amount_30d`` and the whole
+    ``state_before``. An account's requests follow its stored state in (``received_at``,
+    ``request_id``) order.
 
     Requests are shuffled once and never joined. A very busy account is cut into shards, and each
     shard starts from a summary of the hours before it.
@@ -122,10 +133,28 @@ def attach_account_state(requests: DataFrame, states: DataFrame) -> DataFrame:
             f"if({has_position}, _previous_position.lat, NULL) AS last_lat",
             f"if({has_position}, _previous_position.lon, NULL) AS last_lon",
             "_average AS avg_amount_30d",
+            f"""CAST(struct(
+                _previous_run, _previous_position.lat, _previous_position.lon,
+                timestamp_micros(_previous_us), _average) AS {STATE_BEFORE}) AS state_before""",
         )
     )
 
 
+def states_after(requests_with_state: DataFrame) -> DataFrame:
+    """The state that each account's last request leaves, from that request's ``state_before``."""
+    newest_first = [F.desc("received_at"), F.desc("request_id")]
+    last = _request_stretches(first_per_key(requests_with_state, "account_id", newest_first))
+    continues_run = f"_first_us - unix_micros(state_before.last_txn_ts) <= {IDLE_LIMIT_US}"
+    return last.selectExpr(
+        "account_id",
+        f"if({continues_run}, state_before.txn_velocity_1h, 0) + 1 AS txn_velocity_1h",
+        "coalesce(_position.lat, state_before.last_lat) AS last_lat",
+        "coalesce(_position.lon, state_before.last_lon) AS last_lon",
+        "received_at AS last_txn_ts",
+        "state_before.avg_amount_30d",
+    )
+
+
 def advance_account_states(
     states: DataFrame, requests: DataFrame, as_of: Column | None = None
 ) -> DataFrame:

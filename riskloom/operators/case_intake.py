@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.identifiers import derived_uuid
 from riskloom.functions.json_values import Member, read_members, string_list
 from riskloom.operators.decision_log import misfit
-from riskloom.operators.keys import first_unstored
+from riskloom.operators.keys import first_per_key, first_unstored
 from riskloom.policy import FLAGGED_DECISIONS
-from riskloom.schemas import CASES
+from riskloom.schemas import CASES, SCORING_RESULT
 
 # The case table as jobs write it. ``source_id`` is what opened a case; copied cases have none.
 OPENED_CASES = {**CASES, "source_id": "bigint"}
@@ -26,6 +26,14 @@ BY_TIME = ("created_at", "source_id")
 _LIMITED = ("transaction_id", "account_id", "amount", "score", "risk_level")
 _VALUES = (*_LIMITED, "decision", "rules_triggered")
 
+# One version of a message's candidate. A correction is kept even if it no longer flags anything.
+REVISED_CANDIDATES = {
+    "source_id": "bigint",
+    "revision": "int",
+    "created_at": "timestamp",
+    **{name: SCORING_RESULT[name] for name in _VALUES},
+}
+
 
 def _is_flagged() -> Column:
     return F.col("decision").isin(*FLAGGED_DECISIONS)
@@ -51,6 +59,11 @@ def candidates_from_log(log: DataFrame) -> DataFrame:
 
 def candidates_from_messages(messages: DataFrame) -> DataFrame:
     """Flagged and undecodable messages as candidates, each still with its ``payload``."""
+    return revised_candidates(messages.withColumn("revision", F.lit(0))).drop("revision")
+
+
+def revised_candidates(messages: DataFrame) -> DataFrame:
+    """Likewise for messages with a ``revision``, of which every correction is a candidate."""
     member = {name: Member(name) for name in _VALUES}
     account, amount, score = member["account_id"], member["amount"], member["score"]
     risk, rules = member["risk_level"], member["rules_triggered"]
@@ -75,34 +88,44 @@ def candidates_from_messages(messages: DataFrame) -> DataFrame:
     return (
         read_members(messages, _VALUES)
         .withColumns(values)
-        .where(_is_flagged() | F.isnotnull("payload_fault"))
+        .where(_is_flagged() | F.isnotnull("payload_fault") | (F.col("revision") > 0))
         .withColumn("reason", reason)
-        .selectExpr(
-            "message_id AS source_id", "published_at AS created_at", *_VALUES, "reason", "payload"
-        )
+        .withColumnsRenamed({"message_id": "source_id", "published_at": "created_at"})
+        .select(*REVISED_CANDIDATES, "reason", "payload")
     )
 
 
+def _as_cases(winners: DataFrame) -> DataFrame:
+    """The case id is derived from the transaction id, so every retry arrives at the same one."""
+    opening = {
+        "case_id": derived_uuid("case", "transaction_id"),
+        "amount": F.col("amount").cast(CASES["amount"]),
+        "score": F.col("score").cast(CASES["score"]),
+        "status": F.lit("OPEN"),
+        "analyst_notes": F.lit(None).cast("string"),
+        "updated_at": F.col("created_at"),
+        "withdrawn": ~_is_flagged(),
+    }
+    return winners.withColumns(opening).selectExpr(*OPENED_CASES, "withdrawn")
+
+
 def new_cases(candidates: DataFrame, cases: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The cases to append: the first storable candidate of each transaction without a case.
+    """The cases to append: the first storable candidate of each transaction without a case."""
+    storable = candidates.where("reason IS NULL").selectExpr("source_id", "created_at", *_VALUES)
+    return _as_cases(first_unstored(storable, cases, "transaction_id", order))
+
 
-    The case id is derived from the transaction id, so every retry arrives at the same one.
+def revised_cases(candidates: DataFrame, cases: DataFrame) -> DataFrame:
+    """The cases to upsert, given all versions of the storable candidates of some transactions.
+
+    A case follows its transaction's earliest message that is still flagged, and is ``withdrawn``
+    if corrections have left none. A case that was copied in is never touched.
     """
-    storable = candidates.where("reason IS NULL").selectExpr("source_id", "created_at", *_VALUES)
-    return (
-        first_unstored(storable, cases, "transaction_id", order)
-        .withColumns(
-            {
-                "case_id": derived_uuid("case", "transaction_id"),
-                "amount": F.col("amount").cast(CASES["amount"]),
-                "score": F.col("score").cast(CASES["score"]),
-                "status": F.lit("OPEN"),
-                "analyst_notes": F.lit(None).cast("string"),
-                "updated_at": F.col("created_at"),
-            }
-        )
-        .selectExpr(*OPENED_CASES)
-    )
+    current = first_per_key(candidates, "source_id", [F.desc("revision")])
+    winners = first_per_key(current, "transaction_id", [~_is_flagged(), *BY_TIME])
+    existing = cases.selectExpr("transaction_id", "source_id IS NOT NULL AS _is_ours")
+    joined = winners.join(existing, "transaction_id", "left")
+    return _as_cases(joined.where(F.coalesce("_is_ours", _is_flagged())))
 
 
 def creation_totals(candidates: DataFrame, cases: DataFrame) -> DataFrame:

@@ -1,12 +1,30 @@
-"""First-write-wins building blocks."""
+"""Building blocks for looking keys up, and for letting the first write win."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import MAX_SOUGHT_KEYS
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+
+def among(rows: DataFrame, key: str) -> Column:
+    """A filter for a scan that passes at least the rows with a text or integer ``key`` of ``rows``.
+
+    A small batch's keys are listed, so that a sorted table is read only where it can hold them.
+    A larger batch would touch most of it anyway, and the filter then passes everything.
+    """
+    found = rows.select(key).limit(MAX_SOUGHT_KEYS + 1).collect()
+    if len(found) > MAX_SOUGHT_KEYS:
+        return F.lit(True)
+    literals = sorted(
+        f"string(x'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+        for value in {row[0] for row in found} - {None}
+    )
+    return F.expr(f"{key} IN ({', '.join(literals)})") if literals else F.lit(False)
+
+
+def first_per_key(rows: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
     """Keep each key's first row in ``order``.
 
     Spark applies the rank limit in every task before the shuffle, so a much-repeated key arrives

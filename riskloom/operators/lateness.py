@@ -7,12 +7,12 @@ from riskloom.functions.histograms import Histogram
 from riskloom.operators.dashboard import cumulative_histogram
 from riskloom.operators.skew import OrderedShards
 
-# Delays that a scoring stream might allow, in seconds: none, up to a week.
+# Delays in seconds, from none up to a week. The later a request, the more it has rescored.
 _DELAYS = Histogram("late_seconds", (0, 1, 10, 60, 600, 3_600, 21_600, 86_400, 604_800))
 
 
 def late_requests_by_delay(requests: DataFrame) -> DataFrame:
-    """For a range of allowed delays, the requests that come later than that.
+    """For a range of delays, the requests that come later than that.
 
     A request is as late as its time lags behind the newest one delivered before it.
     """

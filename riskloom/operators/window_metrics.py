@@ -27,6 +27,7 @@ class WindowMetric:
 
     ``counters`` and ``last_pane_counters`` map column names to SQL conditions on an event. The
     latter count only the window's last pane, so that they add up over successive windows.
+    ``latencies`` maps column names to the sum, min or max that they take of the events' latency.
     """
 
     window_seconds: tuple[int, ...]
@@ -36,6 +37,7 @@ class WindowMetric:
     labels: tuple[str, ...] = ()
     where: str = "true"
     last_pane_counters: Mapping[str, str] = field(default_factory=dict)
+    latencies: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> list[str]:
@@ -52,17 +54,24 @@ class WindowMetric:
             "window_end": "timestamp",
             **dict.fromkeys(self.labels, "string"),
             **dict.fromkeys(self.counts, "bigint"),
+            **dict.fromkeys(self.latencies, "double"),
             **self.figure_types,
         }
 
     def count_windows(self, events: DataFrame) -> DataFrame:
-        """The counters of every window that holds an event. A window excludes its end."""
+        """The counters of every window that holds an event. A window excludes its end.
+
+        An event counts once, or by its ``weight`` if there is such a column.
+        """
         pane_us = PANE_SECONDS * SECOND_US
         conditions = {**self.counters, **self.last_pane_counters}
+        weight = "weight" if "weight" in events.columns else "1"
+        totals = [f"sum(if({test}, {weight}, 0)) AS {name}" for name, test in conditions.items()]
+        totals += [f"{how}(processing_time_ms) AS {name}" for name, how in self.latencies.items()]
         panes = (
             events.where(self.where)
             .groupBy(floor_to(F.unix_micros("scored_at"), pane_us).alias("pane_us"), *self.labels)
-            .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+            .agg(*map(F.expr, totals))
         )
         covering = (
             panes.withColumn("window_seconds", F.explode(F.lit(list(self.window_seconds))))
@@ -73,14 +82,16 @@ class WindowMetric:
                 *self.labels,
                 *self.counters,
                 *(f"if(ahead = 1, {name}, 0) AS {name}" for name in self.last_pane_counters),
+                *self.latencies,
             )
         )
         return self.add_up(covering)
 
     def add_up(self, counts: DataFrame) -> DataFrame:
         """Add up rows of counters that belong to the same window."""
-        sums = (F.expr(f"sum({name}) AS {name}") for name in self.counts)
-        return counts.groupBy(*self.key).agg(*sums)
+        columns = {**dict.fromkeys(self.counts, "sum"), **self.latencies}
+        totals = (F.expr(f"{how}({name}) AS {name}") for name, how in columns.items())
+        return counts.groupBy(*self.key).agg(*totals)
 
     def over(self, events: DataFrame) -> DataFrame:
         """The metric for a whole table of events."""
@@ -127,14 +138,22 @@ LATENCY_QUANTILES = WindowMetric(
     figure_types=dict.fromkeys(_LATENCY_PERCENTILES, "double"),
 )
 
+
+def _delay_figures() -> dict[str, Column]:
+    """The buckets are wide, so quantiles are kept between the true shortest and longest delay."""
+    quantiles = DELAY_HISTOGRAM.quantiles(_LATENCY_PERCENTILES)
+    return {
+        "per_second": F.expr("samples / window_seconds"),
+        **{name: F.least(F.greatest(own, "min_ms"), "max_ms") for name, own in quantiles.items()},
+    }
+
+
 SCORING_DELAY = WindowMetric(
     window_seconds=LATENCY_QUANTILES.window_seconds,
     where=LATENCY_QUANTILES.where,
     counters={"samples": "true"} | DELAY_HISTOGRAM.counters,
-    figures=lambda: {
-        "per_second": F.expr("samples / window_seconds"),
-        **DELAY_HISTOGRAM.quantiles(_LATENCY_PERCENTILES),
-    },
+    latencies={"min_ms": "min", "max_ms": "max"},
+    figures=_delay_figures,
     figure_types=dict.fromkeys(("per_second", *_LATENCY_PERCENTILES), "double"),
 )
 
@@ -154,10 +173,12 @@ BOARD_TOTALS = {
 def _board_figures() -> dict[str, Column]:
     latencies = LATENCY_HISTOGRAM.quantiles({"latency_p50_ms": 50, "latency_p99_ms": 99})
     values = _block_rate() | latencies
-    return values | {
+    bands = {
         name: band(F.round(values[figure], 6), yellow_from, red_from)
         for name, (figure, yellow_from, red_from) in BOARD_BANDS.items()
     }
+    mean = F.try_divide("latency_sum_ms", LATENCY_HISTOGRAM.total)
+    return {**values, **bands, "latency_mean_ms": mean}
 
 
 BOARD = WindowMetric(
@@ -168,10 +189,12 @@ BOARD = WindowMetric(
         "pane_blocked": f"decision = '{BLOCK}'",
         "pane_reviewed": f"decision = '{REVIEW}'",
     },
+    latencies={"latency_sum_ms": "sum", "latency_max_ms": "max"},
     figures=_board_figures,
     figure_types={
         **{figure: "double" for figure, _, _ in BOARD_BANDS.values()},
         **dict.fromkeys(BOARD_BANDS, "string"),
+        "latency_mean_ms": "double",
     },
 )
 

@@ -88,7 +88,7 @@ FROM account_states AS stored FULL JOIN active USING (account_id)
 
 def velocity_runs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests, and return every account's unbroken runs of activity."""
-    replay = Replay(load(spark, data_dir, "txn_requests"), "request_id")
+    replay = Replay.in_order(load(spark, data_dir, "txn_requests"), "request_id")
     return replay.through(stream_activity_runs).runs()
 
 

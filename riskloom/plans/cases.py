@@ -10,6 +10,7 @@ from riskloom.session import scratch_folder
 from riskloom.sources.inputs import for_all_cores, load, locate
 from riskloom.streaming.cases import stream_case_updates, stream_cases
 from riskloom.streaming.replay import Replay
+from riskloom.streaming.service import run_case_desk
 
 _OPENING_COLUMNS = (
     "transaction_id",
@@ -31,7 +32,7 @@ def _cases_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def case_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scored topic into a copy of the case table, and return that table."""
-    replay = Replay(load(spark, data_dir, "scored_messages"), "message_id")
+    replay = Replay.in_order(load(spark, data_dir, "scored_messages"), "message_id")
     store = replay.through(stream_cases, cases=locate(spark, data_dir, "fraud_cases"))
     return store.cases.read().selectExpr(*_OPENING_COLUMNS, "source_id IS NOT NULL AS is_new")
 
@@ -129,19 +130,14 @@ def apply_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the analyst updates into a copy of the case table, and return that table."""
     updates, cases = (locate(spark, data_dir, name) for name in ("case_updates", "fraud_cases"))
     store = update_cases(spark, updates, scratch_folder(spark), cases)
-    applied = store.accepted.read().groupBy(F.lower("case_id").alias("case_id")).count()
-    return (
-        store.cases.read()
-        .join(applied, "case_id", "left")
-        .selectExpr(
-            "case_id",
-            "transaction_id",
-            "status",
-            "analyst_notes",
-            "created_at",
-            "updated_at",
-            "coalesce(count, 0) AS updates_applied",
-        )
+    return store.with_update_counts().select(
+        "case_id",
+        "transaction_id",
+        "status",
+        "analyst_notes",
+        "created_at",
+        "updated_at",
+        "updates_applied",
     )
 
 
@@ -161,7 +157,7 @@ FROM fraud_cases LEFT JOIN folded USING (case_id)
 
 def case_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the analyst updates into a copy of the case table, and return that table."""
-    replay = Replay(load(spark, data_dir, "case_updates"), "update_id")
+    replay = Replay.in_order(load(spark, data_dir, "case_updates"), "update_id")
     store = replay.through(stream_case_updates, cases=locate(spark, data_dir, "fraud_cases"))
     return store.cases.read().select("case_id", "status", "analyst_notes", "updated_at")
 
@@ -171,6 +167,36 @@ CURRENT_CASE_STATUS_SQL = (
 )
 
 
+def case_desk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run case intake and analyst updates at once on a copy of the case table, and return it."""
+    messages = Replay.in_order(load(spark, data_dir, "scored_messages"), "message_id")
+    updates = Replay.in_order(load(spark, data_dir, "case_updates"), "update_id")
+    store = messages.through(run_case_desk, updates, cases=locate(spark, data_dir, "fraud_cases"))
+    return store.with_update_counts().selectExpr(
+        "transaction_id",
+        "case_id",
+        "account_id",
+        "amount",
+        "score",
+        "decision",
+        "status",
+        "analyst_notes",
+        "created_at",
+        "updated_at",
+        "updates_applied",
+        "source_id IS NOT NULL AS is_new",
+    )
+
+
+CASES_AFTER_INTAKE_AND_UPDATES_SQL = f"""
+SELECT opened.transaction_id, case_id, account_id, amount, score, decision,
+       if(is_new, 'OPEN', updated.status) AS status, analyst_notes, opened.created_at,
+       if(is_new, opened.created_at, updated_at) AS updated_at,
+       coalesce(updates_applied, 0) AS updates_applied, is_new
+FROM ({CASES_AFTER_INTAKE_SQL}) AS opened LEFT JOIN ({UPDATED_CASES_SQL}) AS updated USING (case_id)
+"""
+
+
 def case_update_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted analyst updates per target status."""
     cases, updates = _cases_and_updates(spark, data_dir)
@@ -251,19 +277,15 @@ def case_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CASE_STATS_SQL = f"""
-WITH counted AS (
-    SELECT count(*) AS total, histogram(status) AS statuses, histogram(decision) AS decisions,
-           ({ROUNDED_MEAN_SQL.format("score", 4)})::DECIMAL(5, 4) AS avg_score
-    FROM fraud_cases)
-SELECT total,
-       coalesce(statuses['OPEN'], 0)::BIGINT AS open,
-       coalesce(statuses['INVESTIGATING'], 0)::BIGINT AS investigating,
-       coalesce(statuses['CLOSED_FRAUD'], 0)::BIGINT AS closed_fraud,
-       coalesce(statuses['CLOSED_FALSE_POSITIVE'], 0)::BIGINT AS closed_false_positive,
-       coalesce(decisions['BLOCK'], 0)::BIGINT AS blocks,
-       coalesce(decisions['REVIEW'], 0)::BIGINT AS reviews,
-       avg_score
-FROM counted
+SELECT count(*) AS total,
+       count(*) FILTER (status = 'OPEN') AS open,
+       count(*) FILTER (status = 'INVESTIGATING') AS investigating,
+       count(*) FILTER (status = 'CLOSED_FRAUD') AS closed_fraud,
+       count(*) FILTER (status = 'CLOSED_FALSE_POSITIVE') AS closed_false_positive,
+       count(*) FILTER (decision = 'BLOCK') AS blocks,
+       count(*) FILTER (decision = 'REVIEW') AS reviews,
+       ({ROUNDED_MEAN_SQL.format("score", 4)})::DECIMAL(5, 4) AS avg_score
+FROM fraud_cases
 """
 
 

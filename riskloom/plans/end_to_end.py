@@ -9,7 +9,6 @@ from riskloom.plans.intake import ENRICHED_MESSAGES_SQL, VALID_TRANSACTIONS_SQL
 from riskloom.plans.scoring import DECIDED_REQUESTS_SQL, scorer_locations
 from riskloom.session import scratch_folder
 from riskloom.sources.inputs import load, locate
-from riskloom.sources.tables import Table
 from riskloom.streaming.replay import Replay
 from riskloom.streaming.service import run_service
 
@@ -18,8 +17,8 @@ def _locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return scorer_locations(spark, data_dir, decisions="fraud_decisions", cases="fraud_cases")
 
 
-def _sources_of(table: Table, flag: str) -> DataFrame:
-    added = table.read().where("source_id IS NOT NULL")
+def _sources_of(rows: DataFrame, flag: str) -> DataFrame:
+    added = rows.where("source_id IS NOT NULL")
     return added.selectExpr("source_id AS message_id", f"true AS {flag}")
 
 
@@ -33,8 +32,8 @@ def messages_to_cases(spark: SparkSession, data_dir: str) -> DataFrame:
         stages.scorer.events.read()
         .withColumnRenamed("event_id", "message_id")
         .join(enriched, "message_id")
-        .join(_sources_of(stages.scorer.log.decisions, "logged"), "message_id", "left")
-        .join(_sources_of(stages.case_store.cases, "case_opened"), "message_id", "left")
+        .join(_sources_of(stages.scorer.log.decisions.read(), "logged"), "message_id", "left")
+        .join(_sources_of(stages.case_store.cases.read(), "case_opened"), "message_id", "left")
         .selectExpr(
             "message_id",
             "attributes.*",
@@ -73,10 +72,8 @@ FROM ({DECIDED_MESSAGES_SQL}) JOIN ({ENRICHED_MESSAGES_SQL}) USING (message_id)
 
 def messages_to_cases_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages through the live service, and return the cases that it opened."""
-    replay = Replay(load(spark, data_dir, "txn_messages"), "message_id")
-    max_delay = replay.disorder("received_at")
-    locations = _locations(spark, data_dir)
-    stages = replay.through(run_service, drain=True, max_delay=max_delay, **locations)
+    replay = Replay.in_order(load(spark, data_dir, "txn_messages"), "message_id")
+    stages = replay.through(run_service, **_locations(spark, data_dir))
     opened = stages.case_store.cases.read().where("source_id IS NOT NULL")
     return opened.selectExpr(
         "source_id AS message_id",

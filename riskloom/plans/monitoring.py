@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.histograms import LATENCY_HISTOGRAM
 from riskloom.operators.window_metrics import BOARD, BOARD_TOTALS
 from riskloom.plans.dashboard import LATENCY_BUCKETS_SQL, SCORE_BUCKETS_SQL
+from riskloom.plans.scoring import scorer_locations
 from riskloom.sources.inputs import load
 from riskloom.streaming.monitoring import stream_board, stream_metric, stream_top_rules
 from riskloom.streaming.replay import Replay
+from riskloom.streaming.service import run_live_board
 
 
 def _replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(load(spark, data_dir, "scored_events"), "event_id")
+    return Replay.in_order(load(spark, data_dir, "scored_events"), "event_id")
 
 
 def _streamed(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
@@ -103,7 +106,7 @@ FROM (SELECT 60 AS window_seconds, * FROM ({LATENCY_QUANTILE_LISTS_SQL.format(60
 def monitoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring board: running totals, five-minute block rate and latency, and their bands."""
     board = _replay(spark, data_dir).through(stream_board).read()
-    return board.select("window_end", *BOARD_TOTALS, *BOARD.figure_types)
+    return board.select("window_end", *BOARD_TOTALS, *BOARD.figure_types).drop("latency_mean_ms")
 
 
 BAND_SQL = """CASE WHEN round({0}, 6) >= {2} THEN 'red' WHEN round({0}, 6) >= {1} THEN 'yellow'
@@ -126,6 +129,22 @@ ASOF JOIN totals ON window_end > scored_at
 """
 
 
+def live_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board of a running scorer: its final decisions and its measured latency."""
+    replay = Replay.in_order(load(spark, data_dir, "txn_requests"), "request_id")
+    board = replay.through(run_live_board, **scorer_locations(spark, data_dir)).read()
+    return board.selectExpr(
+        "window_end",
+        *BOARD_TOTALS,
+        "block_rate_pct",
+        "block_rate_band",
+        f"{LATENCY_HISTOGRAM.total} AS samples",
+        *(f"latency_{figure}_ms" for figure in ("p50", "p99", "mean", "max")),
+        "p50_band",
+        "p99_band",
+    )
+
+
 def top_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven most often fired rules."""
     return _replay(spark, data_dir).through(stream_top_rules).read()

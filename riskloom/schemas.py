@@ -145,6 +145,14 @@ CASE_UPDATES = {
     "analyst_notes": "string",
 }
 
+CHARGEBACKS = {
+    "notice_id": "bigint",
+    "reported_at": "timestamp",
+    "transaction_id": "string",
+    "outcome": "string",
+    "loss_eur": "decimal(15,2)",
+}
+
 TRAINING_ROWS = {"row_id": "bigint", **dict.fromkeys(FEATURES, "double"), "label": "int"}
 
 MODEL_BUNDLES = {

@@ -13,11 +13,17 @@ from riskloom.sources.files import SharedPath
 
 MAX_CONCURRENT_ACTIONS = 4
 
+# Up to this many keys are sought one by one, in only those Parquet pages that can hold them.
+MAX_SOUGHT_KEYS = 1_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has file statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_SOUGHT_KEYS),
+    # Small partitions of a cached micro-batch are merged like those of any other result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column expression makes each micro-batch slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One scoring batch compiles a few hundred classes. These two let the next batch reuse them.
@@ -80,14 +86,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def per_core(rows: DataFrame) -> DataFrame:
-    """A modest shuffled result in one partition per core, ready to be cached.
-
-    Spark doesn't merge a cached result's small partitions, and each would become a file.
-    """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results.
 

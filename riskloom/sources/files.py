@@ -1,6 +1,7 @@
 """Paths on whichever file system Spark is configured for."""
 
 import json
+import time
 import uuid
 
 from py4j.java_gateway import JavaClass
@@ -49,6 +50,10 @@ class SharedPath:
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def touch(self) -> None:
+        """Set this file's modification time to now."""
+        self._files.setTimes(self._path, time.time_ns() // 1_000_000, -1)
+
     def staging_child(self) -> "SharedPath":
         """A new child path that Spark's readers pass over until it is published."""
         return self / f"_staging-{uuid.uuid4().hex}"

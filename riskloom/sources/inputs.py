@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
+from riskloom.sources.case_table import CaseTable
+from riskloom.sources.dated_log import DatedLog
 from riskloom.sources.files import SharedPath
 from riskloom.sources.tables import Table, no_rows
 
@@ -16,11 +18,20 @@ INPUT_SCHEMAS = {
     "fraud_decisions": schemas.DECISIONS,
     "fraud_cases": schemas.CASES,
     "case_updates": schemas.CASE_UPDATES,
+    "chargebacks": schemas.CHARGEBACKS,
     "training_rows": schemas.TRAINING_ROWS,
     "model_bundles": schemas.MODEL_BUNDLES,
 }
 
-_UPSERT_KEYS = {"account_states": ["account_id"], "fraud_cases": ["case_id"]}
+_UPSERT_KEYS = {"account_states": ["account_id"], "scored_events": ["event_id"]}
+
+
+def _as_job_output(spark: SparkSession, name: str, location: str) -> Table | CaseTable | DatedLog:
+    if name == "fraud_cases":
+        return CaseTable(spark, location)
+    if name == "fraud_decisions":
+        return DatedLog(spark, location, INPUT_SCHEMAS[name], "created_at")
+    return Table(spark, location, INPUT_SCHEMAS[name], _UPSERT_KEYS.get(name, ()))
 
 
 def read_input(spark: SparkSession, name: str, location: str | None) -> DataFrame:
@@ -28,9 +39,9 @@ def read_input(spark: SparkSession, name: str, location: str | None) -> DataFram
     schema = INPUT_SCHEMAS[name]
     if location is None:
         return no_rows(spark, schema)
-    table = Table(spark, location, schema, _UPSERT_KEYS.get(name, ()))
+    table = _as_job_output(spark, name, location)
     if table.labels():
-        return table.read()
+        return table.read().selectExpr(*schema)
     return spark.read.schema(schemas.ddl(schema)).parquet(location).selectExpr(*schema)
 
 

@@ -5,14 +5,19 @@ Spark's Parquet writer fills a hidden folder, which is then renamed to
 label is already there is skipped, which makes retries and replayed micro-batches harmless. Nothing
 is overwritten or deleted. A table takes one writer at a time, on a file system that renames
 folders atomically.
+
+Where a job looks rows up, runs of small commits are merged into sorted copies under ``_merged``,
+which reads use in their place. A copy stands only for the commits that it was made from.
 """
 
 import logging
 import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.keys import absent_from
@@ -24,25 +29,37 @@ logger = logging.getLogger(__name__)
 
 SEED_LABEL = "seed"
 
-# After this many upserts the next one is followed by a snapshot, so that reads stay cheap.
-UPSERTS_PER_SNAPSHOT = 24
+# So many commits are merged into one, then so many of those, and so on. A row is thus rewritten
+# only a logarithmic number of times, and a read opens a logarithmic number of folders.
+COMMITS_PER_MERGE = 16
 
 _APPEND, _UPSERT, _SNAPSHOT = "append", "upsert", "snapshot"
 _NOTE_FILE = "_note.json"
+_MERGED = "_merged"
 
 
 class _Commit(NamedTuple):
+    """A write. A merged one has its last commit's number, and its first one's as a label."""
+
     number: str
     kind: str
     label: str
+    is_merged: bool = False
+
+    @property
+    def first(self) -> int:
+        return int(self.label if self.is_merged else self.number)
 
     @property
     def folder(self) -> str:
-        return f"commit={'.'.join(self)}"
+        return f"commit={self.number}.{self.kind}.{self.label}"
 
 
 class Table:
-    """An output table. One that is upserted into needs a ``key``."""
+    """An output table. One that is upserted into needs a ``key``.
+
+    Its seed and its merges are sorted for lookups by ``sort_by``, which is the key by default.
+    """
 
     def __init__(
         self,
@@ -51,12 +68,14 @@ class Table:
         schema: Schema,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.key = list(key)
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by or key)
         self._root = SharedPath(spark, location)
 
     def labels(self) -> list[str]:
@@ -78,7 +97,7 @@ class Table:
         """
         if not self._commits():
             missing = {name: F.lit(None) for name in self.schema.keys() - set(rows.columns)}
-            self._write(_APPEND, SEED_LABEL, rows.withColumns(missing))
+            self._write(_APPEND, SEED_LABEL, self._sorted(rows.withColumns(missing)))
 
     def append(self, label: str, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows, and with them an optional small note on the write."""
@@ -100,39 +119,26 @@ class Table:
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Let ``rows`` stand in for all earlier rows that share a key with them."""
         self._write(_UPSERT, label, rows)
-        if sum(commit.kind == _UPSERT for commit in self._live_commits()) > UPSERTS_PER_SNAPSHOT:
-            self.snapshot(f"{label}-compacted", self.read())
 
     def snapshot(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(_SNAPSHOT, label, rows)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns equal a row of ``matching``."""
-        live = self._live_commits()
-        upserts = [commit for commit in live if commit.kind == _UPSERT]
-        others = [commit for commit in live if commit.kind != _UPSERT]
-        if matching is None and upserts and others:
-            # Only the upserted rows are ranked, so the bulk of the table is not sorted.
-            newest = self._newest(self._scan(upserts))
-            same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
-            kept = self._scan(others).alias("old").join(newest.alias("new"), same_key, "left_anti")
-            return kept.unionByName(newest).selectExpr(*self.schema)
-        rows = self._scan(live)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if upserts and len(live) > 1:
-            rows = self._newest(rows)
-        return rows.selectExpr(*self.schema)
+    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that meet ``where`` and equal a row of ``matching``.
 
-    def before_upserts(self) -> DataFrame:
-        """The rows without their recent upserts: a plain scan, for columns that never change."""
-        commits = [commit for commit in self._live_commits() if commit.kind != _UPSERT]
-        return self._scan(commits).selectExpr(*self.schema)
+        Both go straight to the scan, so they may only use columns that no upsert changes.
+        """
+        return self._current(self._live_commits(), where, matching)
+
+    def every_version(self) -> DataFrame:
+        """All rows ever written, also those that later ones stand in for."""
+        return self._scan(self._commits()).selectExpr(*self.schema)
 
     def written_under(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels."""
-        commits = [commit for label in labels for commit in self._commits(label)]
+        wanted = set(labels)
+        commits = [commit for commit in self._commits() if commit.label in wanted]
         return self._scan(commits).selectExpr(*self.schema)
 
     def note(self, label: str) -> dict:
@@ -140,37 +146,88 @@ class Table:
         (commit,) = self._commits(label)
         return (self._root / commit.folder).read_json(_NOTE_FILE)
 
-    def _commits(self, label: str = "*") -> list[_Commit]:
-        folders = self._root.names(f"commit=*.*.{label}")
-        return [_Commit(*folder.removeprefix("commit=").split(".")) for folder in folders]
+    def _home(self, is_merged: bool) -> SharedPath:
+        return self._root / _MERGED if is_merged else self._root
+
+    def _commits(self, label: str = "*", is_merged: bool = False) -> list[_Commit]:
+        names = self._home(is_merged).names(f"commit=*.*.{label}")
+        return [_Commit(*name.removeprefix("commit=").split("."), is_merged) for name in names]
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        """What a read needs, newest first: all since the last snapshot, merged where possible."""
+        commits, live = self._commits(), []
+        merges = self._commits(is_merged=True) if len(commits) > 2 else []
+        widest = {merge.number: merge for merge in reversed(merges)}
+        for commit in reversed(commits):
+            if not live or (live[-1].kind != _SNAPSHOT and commit.first < live[-1].first):
+                live.append(widest.get(commit.number, commit))
+        return live
+
+    def _current(
+        self, live: list[_Commit], where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        upserts = [commit for commit in live if commit.kind == _UPSERT]
+        others = [commit for commit in live if commit.kind != _UPSERT]
+        if matching is None and upserts and others:
+            # Only the upserted rows are ranked, so the bulk of the table is not sorted.
+            old, new = self._scan(others, where), self._newest(self._scan(upserts, where))
+            same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
+            kept = old.alias("old").join(new.alias("new"), same_key, "left_anti")
+            return kept.unionByName(new).selectExpr(*self.schema)
+        rows = self._scan(live, where)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if upserts and len(live) > 1:
+            rows = self._newest(rows)
+        return rows.selectExpr(*self.schema)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self._sort_by) if self._sort_by else rows
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _scan(self, commits: Collection[_Commit]) -> DataFrame:
-        schema = {**self.schema, "commit": "string"}
-        if not commits:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.location)
-        return reader.parquet(*(f"{self._root}/{commit.folder}" for commit in commits))
+    def _scan(self, commits: Collection[_Commit], where: Column | None = None) -> DataFrame:
+        schema, scans = {**self.schema, "commit": "string"}, []
+        for is_merged, run in groupby(commits, lambda commit: commit.is_merged):
+            home = str(self._home(is_merged))
+            reader = self.spark.read.schema(ddl(schema)).option("basePath", home)
+            scans.append(reader.parquet(*(f"{home}/{commit.folder}" for commit in run)))
+        rows = reduce(DataFrame.unionByName, scans or [no_rows(self.spark, schema)])
+        return rows if where is None else rows.where(where)
 
     def _write(self, kind: str, label: str, rows: DataFrame, note: dict | None = None) -> None:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"label {label!r} may hold only letters, digits and '-'")
         if self.has(label):
             return
-        staged = self._root.staging_child()
-        conform(rows, self.schema).write.parquet(str(staged), partitionBy=self._partition_by)
+        staged = self._staged(rows)
         if note is not None:
             staged.write_json(_NOTE_FILE, note)
         number = max((int(commit.number) + 1 for commit in self._commits()), default=0)
-        target = self._root / _Commit(f"{number:010d}", kind, label).folder
+        self._publish(staged, _Commit(f"{number:010d}", kind, label))
+        if self._sort_by and number and number % COMMITS_PER_MERGE == 0:
+            self._merge_up_to(number)
+
+    def _merge_up_to(self, last: int) -> None:
+        span = COMMITS_PER_MERGE
+        while last % (span * COMMITS_PER_MERGE) == 0:
+            span *= COMMITS_PER_MERGE
+        parts = [commit for commit in self._live_commits() if last - span < commit.first <= last]
+        if len(parts) > 1:
+            kind = max((part.kind for part in parts), key=(_APPEND, _UPSERT, _SNAPSHOT).index)
+            merged = _Commit(parts[0].number, kind, f"{parts[-1].first:010d}", is_merged=True)
+            self._home(is_merged=True).make_folder()
+            self._publish(self._staged(self._sorted(self._current(parts))), merged)
+
+    def _staged(self, rows: DataFrame) -> SharedPath:
+        staged = self._root.staging_child()
+        conform(rows, self.schema).write.parquet(str(staged), partitionBy=self._partition_by)
+        return staged
+
+    def _publish(self, staged: SharedPath, commit: _Commit) -> None:
+        target = self._home(commit.is_merged) / commit.folder
         staged.publish_as(target)
         logger.info("wrote %s", target)
 

@@ -4,34 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schemas import Schema, ddl
-from riskloom.sources.files import SharedPath
 
-_START_FILE = "start.json"
+# Session setting: a backlog is worked off in micro-batches of about this many bytes of files.
+BATCH_BYTES_SETTING = "spark.riskloom.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 4 << 30
 
 
-def read_topic(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """The rows of a folder topic as a stream.
+def read_topic(
+    spark: SparkSession, location: str, schema: Schema, whole_deliveries: bool = False
+) -> DataFrame:
+    """The rows of a folder topic as a stream, paced so that no micro-batch is very large.
 
-    A micro-batch takes all files that have arrived. The files of one delivery are in no order, so
-    taking only some of them would put a later message ahead of an earlier one.
+    The files of one delivery are in no order, so pacing may put a later message ahead of an earlier
+    one. A job in which the first one wins asks for ``whole_deliveries``, and gets all there is.
     """
-    return spark.readStream.schema(ddl(schema)).parquet(location, recursiveFileLookup=True)
-
+    reader = spark.readStream.schema(ddl(schema))
+    if not whole_deliveries:
+        limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        reader = reader.option("maxBytesPerTrigger", limit)
+    return reader.parquet(location, recursiveFileLookup=True)
 
-def read_messages(
-    spark: SparkSession, location: str, schema: Schema, checkpoint: str, skip_backlog: bool
-) -> DataFrame:
-    """A topic of messages as a stream, optionally without those it held at the first start.
 
-    The starting point is kept beside the checkpoint, so a restart never skips anything more.
-    """
-    folder = SharedPath(spark, f"{checkpoint}-start")
-    if not (folder / _START_FILE).exists():
-        last_skipped = None
-        if skip_backlog:
-            backlog = spark.read.schema(ddl(schema)).parquet(location, recursiveFileLookup=True)
-            (last_skipped,) = backlog.agg(F.max("message_id")).first()
-        folder.write_json(_START_FILE, {"last_skipped": last_skipped})
-    last_skipped = folder.read_json(_START_FILE)["last_skipped"]
-    messages = read_topic(spark, location, schema)
-    return messages if last_skipped is None else messages.where(F.col("message_id") > last_skipped)
+def with_arrival_time(topic: DataFrame) -> DataFrame:
+    """Add ``arrived_at``: by the wall clock, when the row's file was put into the topic."""
+    return topic.withColumn("arrived_at", F.col("_metadata.file_modification_time"))

@@ -1,50 +1,90 @@
 """Streams that open cases and keep them current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.jobs.stores import CaseStore
-from riskloom.operators.case_intake import BY_DELIVERY, BY_TIME, candidates_from_messages
+from riskloom.operators import case_intake
+from riskloom.operators.corrections import REVISED_MESSAGES
+from riskloom.operators.keys import among
 from riskloom.schemas import CASE_UPDATES, PUBLISHED_MESSAGES
 from riskloom.session import cached, concurrently
 from riskloom.sources.tables import Table
-from riskloom.sources.topics import read_messages, read_topic
-from riskloom.streaming.runner import checkpoint_of, run_stream
+from riskloom.sources.topics import read_topic
+from riskloom.streaming.runner import run_stream
 
 REFUSED_MESSAGES = {**PUBLISHED_MESSAGES, "reason": "string"}
 
 
+def _set_aside(output: str, label: str, candidates: DataFrame) -> None:
+    """Write the undecodable and unstorable messages to ``refused_messages``."""
+    faulty = candidates.where("reason IS NOT NULL").selectExpr(
+        "source_id AS message_id", "created_at AS published_at", "payload", "reason"
+    )
+    refused = Table(candidates.sparkSession, f"{output}/refused_messages", REFUSED_MESSAGES)
+    refused.append(label, faulty)
+
+
 def stream_cases(
     spark: SparkSession,
     messages: str,
     output: str,
     cases: str | None = None,
     skip_backlog: bool = False,
-    earliest_published_wins: bool = False,
     every: str | None = None,
 ) -> CaseStore:
     """Open at most one case per flagged transaction on the scored topic.
 
-    A transaction's message with the lowest id opens its case, or optionally the one published
-    earliest. Undecodable and unstorable messages go to ``refused_messages``.
+    A transaction's message with the lowest id opens its case, which no later message changes.
+    Undecodable and unstorable messages go to ``refused_messages``.
     """
-    name, store = "case-intake", CaseStore(spark, output, cases)
-    refused = Table(spark, f"{output}/refused_messages", REFUSED_MESSAGES)
-    order = BY_TIME if earliest_published_wins else BY_DELIVERY
+    store = CaseStore(spark, output, cases)
 
     def write_batch(label: str, batch: DataFrame) -> None:
         with cached(batch) as candidates:
-            faulty = candidates.where("reason IS NOT NULL").selectExpr(
-                "source_id AS message_id", "created_at AS published_at", "payload", "reason"
+            concurrently(
+                spark,
+                lambda: store.open_cases(label, candidates, case_intake.BY_DELIVERY),
+                lambda: _set_aside(output, label, candidates),
             )
+
+    scored = read_topic(spark, messages, PUBLISHED_MESSAGES, whole_deliveries=True)
+    candidates = case_intake.candidates_from_messages(scored)
+    run_stream(candidates, "case-intake", output, write_batch, every, skip_backlog=skip_backlog)
+    return store
+
+
+def stream_corrected_cases(
+    spark: SparkSession,
+    messages: str,
+    corrections: str,
+    output: str,
+    cases: str | None = None,
+    every: str | None = None,
+) -> CaseStore:
+    """Open cases from a live scorer's answers, and keep them in line with its corrections.
+
+    The cases are always those that the current answers would open, in whatever order the messages
+    came. A correction never changes what analysts have entered.
+    """
+    store = CaseStore(spark, output, cases)
+    schema, opened = case_intake.REVISED_CANDIDATES, store.cases.opened
+    history = Table(spark, f"{output}/case_candidates", schema, sort_by=["transaction_id"])
+
+    def write_batch(label: str, batch: DataFrame) -> None:
+        with cached(batch) as candidates:
             concurrently(
                 spark,
-                lambda: store.open_cases(label, candidates, order),
-                lambda: refused.append(label, faulty),
+                lambda: history.append(label, candidates.where("reason IS NULL")),
+                lambda: _set_aside(output, label, candidates),
             )
+        touched = history.written_under(label).select("transaction_id")
+        sought = among(touched, "transaction_id"), touched.distinct()
+        opened.upsert(label, case_intake.revised_cases(history.read(*sought), opened.read(*sought)))
 
-    checkpoint = checkpoint_of(output, name)
-    scored = read_messages(spark, messages, PUBLISHED_MESSAGES, checkpoint, skip_backlog)
-    run_stream(candidates_from_messages(scored), name, output, write_batch, every)
+    answers = read_topic(spark, messages, PUBLISHED_MESSAGES).withColumn("revision", F.lit(0))
+    both = answers.unionByName(read_topic(spark, corrections, REVISED_MESSAGES))
+    run_stream(case_intake.revised_candidates(both), "corrected-cases", output, write_batch, every)
     return store
 
 
@@ -57,9 +97,6 @@ def stream_case_updates(
 ) -> CaseStore:
     """Keep the case table current from analyst updates that may come late or twice."""
     store = CaseStore(spark, output, cases)
-
-    def write_batch(label: str, batch: DataFrame) -> None:
-        store.merge_updates(label, store.unrecorded(batch))
-
-    run_stream(read_topic(spark, updates, CASE_UPDATES), "case-updates", output, write_batch, every)
+    sent = read_topic(spark, updates, CASE_UPDATES)
+    run_stream(sent, "case-updates", output, store.merge_updates, every)
     return store

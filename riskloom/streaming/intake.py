@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs.intake import Enrichment
 from riskloom.operators.activity_runs import RUNS, changed_runs, run_pieces
 from riskloom.operators.enrichment import enrich_messages, outcome_counts
-from riskloom.operators.keys import first_unstored
+from riskloom.operators.keys import among, first_unstored
 from riskloom.schemas import RAW_MESSAGES, REQUESTS
-from riskloom.session import cached, per_core
+from riskloom.session import cached
 from riskloom.sources.inputs import read_input
 from riskloom.sources.tables import Table
-from riskloom.sources.topics import read_messages, read_topic
-from riskloom.streaming.runner import checkpoint_of, run_stream
+from riskloom.sources.topics import read_topic
+from riskloom.streaming.runner import run_stream
 
 
 def stream_enrichment(
@@ -27,9 +27,13 @@ def stream_enrichment(
     progress reports, as the observed metric ``enrichment``.
     """
     name, enrichment = "enrichment", Enrichment(spark, output)
-    raw = read_messages(spark, messages, RAW_MESSAGES, checkpoint_of(output, name), skip_backlog)
+    raw = read_topic(spark, messages, RAW_MESSAGES)
+
+    def write_batch(label: str, batch: DataFrame) -> None:
+        enrichment.write(batch, label)
+
     enriched = enrich_messages(raw).observe(name, *outcome_counts())
-    run_stream(enriched, name, output, lambda label, batch: enrichment.write(batch, label), every)
+    run_stream(enriched, name, output, write_batch, every, skip_backlog=skip_backlog)
     return enrichment
 
 
@@ -44,14 +48,16 @@ def stream_first_requests(
 
     The output table doubles as the memory of ids seen, so an id is never forgotten.
     """
-    kept = Table(spark, f"{output}/first_requests", REQUESTS)
+    kept = Table(spark, f"{output}/first_requests", REQUESTS, sort_by=["transaction_id"])
 
     def write_batch(label: str, batch: DataFrame) -> None:
         decided = read_input(spark, "fraud_decisions", decisions)
         known = kept.read().select("transaction_id").union(decided.select("transaction_id"))
+        known = known.where(among(batch, "transaction_id"))
         kept.append(label, first_unstored(batch, known, "transaction_id", ["request_id"]))
 
-    run_stream(read_topic(spark, requests, REQUESTS), "first-requests", output, write_batch, every)
+    arrivals = read_topic(spark, requests, REQUESTS, whole_deliveries=True)
+    run_stream(arrivals, "first-requests", output, write_batch, every)
     return kept
 
 
@@ -64,11 +70,12 @@ class RunTracker:
 
     def runs(self, accounts: DataFrame | None = None) -> DataFrame:
         """The current runs, of all accounts or of those listed."""
-        return self._table.read(matching=accounts).where("NOT superseded").select(*RUNS)
+        sought = () if accounts is None else (among(accounts, "account_id"), accounts)
+        return self._table.read(*sought).where("NOT superseded").select(*RUNS)
 
     def add(self, label: str, requests: DataFrame) -> None:
         """Merge one micro-batch into the runs of its accounts."""
-        with cached(per_core(run_pieces(requests))) as pieces:
+        with cached(run_pieces(requests)) as pieces:
             stored = self.runs(pieces.select("account_id").distinct())
             self._table.upsert(label, changed_runs(stored, pieces))
 

@@ -1,18 +1,19 @@
 """Streams that keep the monitoring tables current.
 
 A window's counters are kept in its output row, and each batch is added to the windows it touches.
-There is no watermark: an event corrects its windows however late it comes.
+There is no watermark: an event corrects its windows however late it comes. On a live scorer's own
+events, a corrected decision mends them too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.jobs.scoring import TIMINGS
 from riskloom.operators import window_metrics
+from riskloom.operators.corrections import LIVE_COLUMNS, counter_changes, first_answers
 from riskloom.operators.dashboard import rule_hits, top_rules
 from riskloom.operators.window_metrics import BOARD, BOARD_TOTALS, WindowMetric, with_running_totals
 from riskloom.schemas import SCORED_EVENTS
-from riskloom.session import cached, per_core
+from riskloom.session import cached
 from riskloom.sources.tables import Table
 from riskloom.sources.topics import read_topic
 from riskloom.streaming.runner import run_stream
@@ -26,7 +27,9 @@ METRICS = {
 
 TOP_RULES = {"rule_rank": "int", "rule_name": "string", "hits": "bigint"}
 
-_MEASURED = ("scored_at", "decision", "raw_score", "processing_time_ms")
+
+def _read_events(spark: SparkSession, events: str) -> DataFrame:
+    return read_topic(spark, events, SCORED_EVENTS | LIVE_COLUMNS)
 
 
 def _from_oldest_event(batch: DataFrame) -> Column:
@@ -39,13 +42,12 @@ def _keep_metric(
     events: DataFrame, metric: WindowMetric, name: str, output: str, every: str | None
 ) -> Table:
     table = Table(events.sparkSession, f"{output}/{name}", metric.schema, metric.key)
-    sums = [f"{count} + coalesce(stored.{count}, 0) AS {count}" for count in metric.counts]
 
     def write_batch(label: str, batch: DataFrame) -> None:
-        recent = table.read().where(_from_oldest_event(batch))
-        stored = recent.select(*metric.key, F.struct(*metric.counts).alias("stored"))
-        windows = metric.count_windows(batch).join(stored, metric.key, "left")
-        table.upsert(label, windows.selectExpr(*metric.key, *sums).withColumns(metric.figures()))
+        with cached(metric.count_windows(batch)) as added:
+            stored = table.read(_from_oldest_event(batch), added.select(*metric.key))
+            windows = metric.add_up(added.union(stored.select(*added.columns)))
+            table.upsert(label, windows.withColumns(metric.figures()))
 
     run_stream(events, name.replace("_", "-"), output, write_batch, every)
     return table
@@ -57,7 +59,7 @@ def stream_metric(
     """Keep a table of decision_rate, block_rate, score_quantiles or latency_quantiles current."""
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {', '.join(METRICS)}, not {metric!r}")
-    measured = read_topic(spark, events, SCORED_EVENTS).select(*_MEASURED)
+    measured = counter_changes(_read_events(spark, events))
     return _keep_metric(measured, METRICS[metric], metric, output, every)
 
 
@@ -68,10 +70,8 @@ def stream_scoring_delay(
 
     ``events`` is the ``scored_events`` folder of a scoring stream. Windows are in wall-clock time.
     """
-    delays = read_topic(spark, events, TIMINGS).selectExpr(
-        "decided_at AS scored_at",
-        "(unix_micros(decided_at) - unix_micros(arrived_at)) / 1000 AS processing_time_ms",
-    )
+    answers = first_answers(_read_events(spark, events))
+    delays = answers.selectExpr("decided_at AS scored_at", "processing_time_ms")
     return _keep_metric(delays, window_metrics.SCORING_DELAY, "scoring_delay", output, every)
 
 
@@ -90,10 +90,10 @@ def stream_board(spark: SparkSession, events: str, output: str, every: str | Non
         earlier = stored.where(~is_affected).selectExpr(*totals).first().asDict()
         added = BOARD.count_windows(batch)
         affected = stored.where(is_affected).select(*added.columns)
-        with cached(per_core(BOARD.add_up(added.union(affected)))) as windows:
+        with cached(BOARD.add_up(added.union(affected))) as windows:
             table.upsert(label, with_running_totals(windows, earlier).withColumns(BOARD.figures()))
 
-    measured = read_topic(spark, events, SCORED_EVENTS).select(*_MEASURED)
+    measured = counter_changes(_read_events(spark, events))
     run_stream(measured, "board", output, write_batch, every)
     return table
 
@@ -101,7 +101,10 @@ def stream_board(spark: SparkSession, events: str, output: str, every: str | Non
 def stream_top_rules(
     spark: SparkSession, events: str, output: str, every: str | None = None
 ) -> Table:
-    """Keep a board of the most often fired rules. The state is one counter per rule."""
+    """Keep a board of the rules that fire most often.
+
+    Of a live scorer's events, the first answers count. The state is one counter per rule.
+    """
     table = Table(spark, f"{output}/top_rules", TOP_RULES)
 
     def write_batch(label: str, hits: DataFrame) -> None:
@@ -110,7 +113,7 @@ def stream_top_rules(
             hits.count()
             table.snapshot(label, top_rules(hits))
 
-    hits = rule_hits(read_topic(spark, events, SCORED_EVENTS))
+    hits = rule_hits(first_answers(_read_events(spark, events)))
     # A stream gets one state store per shuffle partition, and a few counters need only one.
     one_store = {"spark.sql.shuffle.partitions": "1"}
     run_stream(hits, "top-rules", output, write_batch, every, "complete", one_store)

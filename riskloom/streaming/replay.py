@@ -1,11 +1,11 @@
 """Replaying a stored table through a stream, to rebuild or rehearse that stream's outputs."""
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import zip_longest
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.session import scratch_folder
@@ -15,46 +15,45 @@ Outputs = TypeVar("Outputs")
 
 
 class Replay:
-    """Delivers a table to a new folder topic in instalments, in the order of its ``position``.
+    """Delivers a table to a new folder topic, each row in its numbered ``instalment``.
 
     ``topic`` is that folder and ``output`` a fresh one for the stream; both are scratch space.
     """
 
-    def __init__(self, rows: DataFrame, position: str, instalments: int = 3):
+    def __init__(self, rows: DataFrame, instalment: Column):
         self._spark = rows.sparkSession
         folder = SharedPath(self._spark, scratch_folder(self._spark))
         self.topic, self.output = str(folder / "topic"), str(folder / "output")
         self._waiting = folder / "waiting"
-        fractions = [part / instalments for part in range(1, instalments)]
-        instalment = F.lit(0)
-        for cut in rows.approxQuantile(position, fractions, 0.01):
-            instalment += (F.col(position) > cut).cast("int")
         self._rows = rows.withColumn("instalment", instalment)
 
-    def disorder(self, time: str) -> timedelta:
-        """How far ``time`` ever lags behind the latest one delivered in an earlier instalment."""
-        micros = F.unix_micros(time)
-        spans = sorted(self._rows.groupBy("instalment").agg(F.min(micros), F.max(micros)).collect())
-        lags = (
-            newest - oldest
-            for index, (_, oldest, _) in enumerate(spans)
-            for _, _, newest in spans[:index]
-        )
-        return timedelta(microseconds=max((0, *lags)))
-
-    def through(self, job: Callable[..., Outputs], drain: bool = False, **options) -> Outputs:
-        """Run a streaming job on the topic after each instalment, and return its outputs.
-
-        The job thus stops after every instalment and resumes from its checkpoint for the next.
-        With ``drain``, its last run is told that the input has ended.
+    @classmethod
+    def in_order(cls, rows: DataFrame, position: str, instalments: int = 3) -> "Replay":
+        """A replay in instalments of similar size, in the order of the column ``position``."""
+        fractions = [part / instalments for part in range(1, instalments)]
+        cuts = rows.approxQuantile(position, fractions, 0.01)
+        return cls(rows, sum(((F.col(position) > cut).cast("int") for cut in cuts), F.lit(0)))
+
+    def through(self, job: Callable[..., Outputs], *others: "Replay", **options) -> Outputs:
+        """Run a streaming job on this topic and any ``others``, and return its outputs.
+
+        The job stops after every instalment and resumes from its checkpoint for the next.
         """
-        run = partial(job, self._spark, self.topic, output=self.output, **options)
+        replays = (self, *others)
+        topics = (replay.topic for replay in replays)
+        run = partial(job, self._spark, *topics, output=self.output, **options)
+        runs = [run() for _ in zip_longest(*(replay._deliveries() for replay in replays))]
+        return runs[-1] if runs else run()
+
+    def _deliveries(self) -> Iterator[int]:
         topic = SharedPath(self._spark, self.topic)
         topic.make_folder()
         self._rows.write.partitionBy("instalment").parquet(str(self._waiting))
-        numbers = sorted(int(name.split("=")[1]) for name in self._waiting.names("instalment=*"))
-        for number in numbers:
-            (self._waiting / f"instalment={number}").publish_as(topic / f"part-{number}")
-            if number != numbers[-1]:
-                run()
-        return run(drain=True) if drain else run()
+        folders = self._waiting.names("instalment=*")
+        for number in sorted(int(name.split("=")[1]) for name in folders):
+            instalment = self._waiting / f"instalment={number}"
+            # A file's time is taken as its rows' arrival, and they arrive only now.
+            for name in instalment.names("*.parquet"):
+                (instalment / name).touch()
+            instalment.publish_as(topic / f"part-{number}")
+            yield number

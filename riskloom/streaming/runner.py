@@ -14,12 +14,13 @@ def checkpoint_of(output: str, name: str) -> str:
     return f"{output}/_checkpoints/{name}"
 
 
-def _claim_labels(spark: SparkSession, output: str, name: str) -> None:
+def _claim_labels(spark: SparkSession, output: str, name: str, on_first_start: Callable) -> None:
     """Refuse to start over a lost checkpoint: the new batches would look written and be skipped."""
     folder, claim = SharedPath(spark, output), f"_stream-{name}.json"
     checkpoint = SharedPath(spark, checkpoint_of(output, name))
     if not (folder / claim).exists():
         checkpoint.make_folder()
+        on_first_start()
         folder.write_json(claim, {"checkpoint": str(checkpoint)})
     elif not checkpoint.exists():
         raise FileNotFoundError(f"{checkpoint} is gone; restore it or use a new output folder")
@@ -45,20 +46,28 @@ def run_stream(
     every: str | None = None,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
+    skip_backlog: bool = False,
 ) -> StreamingQuery:
     """Call ``write_batch`` with each micro-batch and a label that stays the same on a replay.
 
     With an interval in ``every``, such as "10 seconds", the stream keeps running in the
     background. Without one, this returns once all input that is there now has been processed.
     ``settings`` apply to this stream only, which copies the session's as it starts.
+
+    With ``skip_backlog``, the files that are there at the very first start are marked as read.
+    Later files are all processed, whatever ids they hold, and a restart skips nothing more.
     """
-    _claim_labels(rows.sparkSession, output, name)
-    writer = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint_of(output, name))
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda batch, batch_id: write_batch(f"{name}-{batch_id}", batch))
-    )
+    writer = rows.writeStream.outputMode(output_mode)
+    writer = writer.option("checkpointLocation", checkpoint_of(output, name))
+
+    def pass_over_backlog() -> None:
+        if skip_backlog:
+            idle = writer.trigger(availableNow=True).foreachBatch(lambda _batch, _id: None)
+            idle.start().awaitTermination()
+
+    _claim_labels(rows.sparkSession, output, name, pass_over_backlog)
+    writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    writer = writer.foreachBatch(lambda batch, batch_id: write_batch(f"{name}-{batch_id}", batch))
     with _session_settings(rows.sparkSession, settings or {}):
         query = writer.start()
     if not every:

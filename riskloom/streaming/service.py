@@ -1,28 +1,28 @@
-"""The live service: raw messages in, decisions and cases out."""
+"""Streams that run together: the live service, the scorer with its board, and the case desk."""
 
-from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.jobs.intake import Ingestion
-from riskloom.jobs.scoring import Scorer
 from riskloom.jobs.stores import CaseStore
 from riskloom.operators.validation import as_requests
 from riskloom.policy import LIVE_MODEL_VERSION, STANDARD_POLICY, Policy
 from riskloom.schemas import RAW_MESSAGES
-from riskloom.sources.topics import read_topic
-from riskloom.streaming.cases import stream_cases
+from riskloom.session import concurrently
+from riskloom.sources.tables import Table
+from riskloom.sources.topics import read_topic, with_arrival_time
+from riskloom.streaming.cases import stream_case_updates, stream_cases, stream_corrected_cases
+from riskloom.streaming.monitoring import stream_board
 from riskloom.streaming.runner import run_stream
-from riskloom.streaming.scoring import scoring_in_time_order
+from riskloom.streaming.scoring import LiveScorer, stream_scores
 
 
 class ServiceStages(NamedTuple):
     """The stages of the service, through which its tables can be read."""
 
     ingestion: Ingestion
-    scorer: Scorer
+    scorer: LiveScorer
     case_store: CaseStore
 
 
@@ -31,33 +31,68 @@ def run_service(
     messages: str,
     models: str,
     output: str,
-    max_delay: timedelta,
     states: str | None = None,
     decisions: str | None = None,
     cases: str | None = None,
     model_version: str = LIVE_MODEL_VERSION,
     policy: Policy = STANDARD_POLICY,
-    drain: bool = False,
     every: str | None = None,
 ) -> ServiceStages:
     """Validate and score the raw topic, and turn the flagged results into cases.
 
-    Scoring and case intake are two streams with a checkpoint each, joined by the scored topic.
-    ``max_delay`` and ``drain`` are as in ``stream_scores``.
+    Scoring and case intake are two streams with a checkpoint each, joined by the topics of answers
+    and of corrections.
     """
     ingestion = Ingestion(spark, output)
-    scorer = Scorer(spark, output, models, states, decisions, model_version, policy)
-    raw = read_topic(spark, messages, RAW_MESSAGES)
-    with scoring_in_time_order(scorer, output, max_delay, drain, every) as accept:
-
-        def validate_and_score(label: str, batch: DataFrame) -> None:
-            arrived_at = F.lit(datetime.now(UTC))
-            ingestion.write(batch, label)
-            requests = as_requests(ingestion.valid.written_under(label))
-            accept(label, requests.withColumn("arrived_at", arrived_at))
-
-        run_stream(raw, "service", output, validate_and_score, every)
-    store = stream_cases(
-        spark, scorer.topic.location, output, cases, earliest_published_wins=True, every=every
-    )
+    scorer = LiveScorer(spark, output, models, states, decisions, model_version, policy)
+
+    def validate_and_score(label: str, batch: DataFrame) -> None:
+        ingestion.write(batch.drop("arrived_at"), label)
+        arrivals = batch.selectExpr("message_id AS request_id", "arrived_at")
+        requests = as_requests(ingestion.valid.written_under(label))
+        scorer.answer(label, requests.join(arrivals, "request_id"))
+
+    raw = with_arrival_time(read_topic(spark, messages, RAW_MESSAGES))
+    run_stream(raw, "service", output, validate_and_score, every)
+    topics = scorer.topic.location, scorer.corrections.location
+    store = stream_corrected_cases(spark, *topics, output, cases, every)
     return ServiceStages(ingestion, scorer, store)
+
+
+def run_live_board(
+    spark: SparkSession,
+    requests: str,
+    models: str,
+    output: str,
+    states: str | None = None,
+    decisions: str | None = None,
+    model_version: str = LIVE_MODEL_VERSION,
+    policy: Policy = STANDARD_POLICY,
+    every: str | None = None,
+) -> Table:
+    """Score a topic of requests, and show the scorer's own decisions and latency on the board."""
+    scorer = stream_scores(
+        spark, requests, models, output, states, decisions, model_version, policy, every
+    )
+    return stream_board(spark, scorer.events.location, output, every)
+
+
+def run_case_desk(
+    spark: SparkSession,
+    messages: str,
+    updates: str,
+    output: str,
+    cases: str | None = None,
+    every: str | None = None,
+) -> CaseStore:
+    """Open cases and apply analyst updates at the same time, as two streams on one case table.
+
+    Either stream can be stopped and started again by its own command while the other runs on.
+    """
+    store = CaseStore(spark, output, cases)
+    concurrently(
+        spark,
+        lambda: stream_cases(spark, messages, output, every=every),
+        lambda: stream_case_updates(spark, updates, output, every=every),
+    )
+    return store

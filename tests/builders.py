@@ -1,6 +1,7 @@
 """Rows for tests. Every account, payment, note and model here is made up."""
 
 import json
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -41,6 +42,12 @@ def deliver(folder: Path, schema: Schema, rows: list[dict]) -> str:
     return str(folder)
 
 
+def backdate(folder: Path, seconds: float) -> None:
+    """Make a folder's files look as if they had been delivered so much earlier."""
+    for file in folder.iterdir():
+        os.utime(file, (file.stat().st_mtime - seconds,) * 2)
+
+
 def request(number: int, seconds: float = 0, **changes) -> dict:
     return {
         "request_id": number,

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskloom.model.bundle import save_model
 from riskloom.operators.skew import MIN_SHARD_ROWS_SETTING
@@ -28,14 +29,20 @@ def spark():
     return session
 
 
+def _tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables_at("sf0.01")
 
 
 @pytest.fixture
@@ -43,6 +50,11 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def topic(tmp_path) -> Path:
+    return tmp_path / "topic"
+
+
 @pytest.fixture
 def models(spark, tmp_path) -> str:
     """A model registry that holds the small hand-written model as the live version."""
@@ -75,3 +87,28 @@ def stop_before(monkeypatch):
         monkeypatch.setattr(SharedPath, "publish_as", failing)
 
     return arm
+
+
+@pytest.fixture
+def interrupt(stop_before):
+    """Runs a stream so that it fails just before its next write to a table."""
+
+    def run_until(table: str, run) -> None:
+        stop_before(table)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            run()
+
+    return run_until
+
+
+@pytest.fixture
+def catch_up(spark):
+    """Waits until the running streams, which may feed each other, are idle. Stops them after."""
+
+    def wait() -> None:
+        for query in spark.streams.active * 2:
+            query.processAllAvailable()
+
+    yield wait
+    for query in spark.streams.active:
+        query.stop()

@@ -24,6 +24,7 @@ def one_at_a_time(requests: list[dict], states: list[dict]) -> list[dict]:
         idle = known["last_txn_ts"] and row["received_at"] - known["last_txn_ts"]
         velocity = (known["txn_velocity_1h"] or 0) if idle is not None and idle <= HOUR else 0
         located = None not in (known["last_lat"], known["last_lon"])
+        stored = {name: known[name] for name in ACCOUNT_STATES if name != "account_id"}
         before = {
             "velocity": velocity,
             "previous_at": known["last_txn_ts"],
@@ -31,6 +32,7 @@ def one_at_a_time(requests: list[dict], states: list[dict]) -> list[dict]:
             "last_lat": known["last_lat"] if located else None,
             "last_lon": known["last_lon"] if located else None,
             "avg_amount_30d": known["avg_amount_30d"],
+            "state_before": stored | {"txn_velocity_1h": known["txn_velocity_1h"] or 0},
         }
         seen.append(row | before)
         known.update(txn_velocity_1h=velocity + 1, last_txn_ts=row["received_at"])
@@ -87,6 +89,9 @@ def test_trailing_hour_counts_equal_counting_pairs(spark, tiny_shards):
 def test_trailing_averages_are_exact_even_after_an_extreme_amount(spark, tiny_shards):
     requests, _ = odd_history(4)
     requests.append(request(1000, -1, account_id="busy", amount=1e300))
+    days = {0: 1e300, 1: 1e19, 30: 1e18, 31: 5.0, 62: 0.1 + 0.2, 63: 1e308, 64: 1e308, 65: 1.0}
+    for day, amount in days.items():
+        requests.append(request(1001 + day, day * 86_400, account_id="rich", amount=amount))
     month, expected = timedelta(days=30), []
     for row in requests:
         history = [

@@ -1,11 +1,10 @@
 import json
-from datetime import timedelta
 
 import pytest
 
 from riskloom.cli import build_parser, main
-from riskloom.schemas import REQUESTS
-from tests.builders import deliver, request
+from riskloom.schemas import CASES, REQUESTS
+from tests.builders import case, deliver, request
 
 
 def test_score_query_export_and_backtest(spark, tmp_path, output, models):
@@ -27,9 +26,16 @@ def test_score_query_export_and_backtest(spark, tmp_path, output, models):
 
 
 def test_options_are_typed():
-    line = "stream-scores --requests in --models m --output out --max-delay 90 --drain"
-    options = build_parser().parse_args(line.split())
-    assert (options.max_delay, options.drain) == (timedelta(seconds=90), True)
+    parse = build_parser().parse_args
+    assert parse("compact-log --decisions log --target-bytes 90".split()).target_bytes == 90
+    assert parse("stream-cases --messages in --output out --skip-backlog".split()).skip_backlog
+
+
+def test_one_case_is_shown(spark, tmp_path, capsys):
+    cases = deliver(tmp_path / "cases", CASES, [case("a"), case("b")])
+    main(f"show-case --cases {cases} --case-id B".split())
+    shown = capsys.readouterr().out
+    assert "t-b" in shown and "t-a" not in shown
 
 
 @pytest.mark.parametrize("line", ["", "ingest --messages in", "query --name nothing --data-dir d"])

@@ -10,7 +10,7 @@ from riskloom.jobs.accounts import update_averages, update_states
 from riskloom.jobs.backlog import process_backlog
 from riskloom.jobs.cases import backfill_cases, update_cases
 from riskloom.jobs.intake import ingest
-from riskloom.jobs.reporting import update_daily_stats
+from riskloom.jobs.reporting import poll_feed, update_daily_stats
 from riskloom.jobs.scoring import backfill_scores, log_decisions, publish_events, score
 from riskloom.operators.scoring import score_requests
 from riskloom.schemas import (
@@ -117,7 +117,7 @@ def test_the_backlog_flow_completes_after_a_stop_between_stages(
     payloads = [blocked | {"amount": 5}, blocked | {"currency": "EURO"}, blocked, "broken"]
     rows = [message(n, payload, n) for n, payload in enumerate(payloads)]
     messages = deliver(tmp_path / "in", RAW_MESSAGES, rows)
-    stop_before("fraud_cases")
+    stop_before("fraud_cases/opened")
     with pytest.raises(InterruptedError):
         process_backlog(spark, messages, models, output)
     stages = process_backlog(spark, messages, models, output)
@@ -155,11 +155,23 @@ def test_state_upkeep_counts_each_request_once(spark, tmp_path, output, stop_bef
     assert tuple(row.values()) == ("a", 4, 40.4, -3.7, at(5), 75.0)
 
 
+def test_state_upkeep_takes_a_new_request_with_a_lower_id(spark, tmp_path, output):
+    for number, seconds in ((900, 0), (7, 5)):
+        requests = deliver(tmp_path / "requests", REQUESTS, [request(number, seconds)])
+        table = update_states(spark, requests, output)
+    assert column(table.read(), "txn_velocity_1h", by="account_id") == [2]
+
+
+def test_each_poll_adds_what_the_feed_has_not_shown(spark, tmp_path, output):
+    events = deliver(tmp_path / "events", SCORED_EVENTS, [event(n, n) for n in range(7)])
+    assert [poll_feed(spark, events, output).read().count() for _ in range(2)] == [5, 7]
+
+
 def test_case_updates_merge_once_even_after_a_stop(spark, tmp_path, output, stop_before):
     cases = deliver(tmp_path / "cases", CASES, [case("a"), case("b")])
     rows = [update(1, "A", "CLOSED_FRAUD", 9), update(2, "b", "closed", 9)]
     updates = deliver(tmp_path / "updates", CASE_UPDATES, rows * 2)
-    stop_before("fraud_cases")
+    stop_before("fraud_cases/updated")
     with pytest.raises(InterruptedError):
         update_cases(spark, updates, output, cases)
     assert column(load(spark, output, "fraud_cases"), "status", by="case_id") == ["OPEN", "OPEN"]

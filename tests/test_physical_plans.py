@@ -4,12 +4,16 @@ import re
 
 import pytest
 
+from riskloom.jobs.stores import DecisionLog, account_state_table
 from riskloom.model.bundle import load_model
 from riskloom.operators import validation
+from riskloom.operators.keys import among
 from riskloom.operators.scoring import score_requests
 from riskloom.plans import cases, dashboard
 from riskloom.plans.accounts import requests_and_states
+from riskloom.schemas import SCORED_EVENTS
 from riskloom.sources.inputs import load, locate
+from tests.builders import event, frame
 
 
 @pytest.fixture
@@ -35,6 +39,21 @@ def test_scoring_shuffles_requests_once_and_joins_nothing(spark, medium_data, pl
     assert not [name for name in operators(plan) if "Join" in name or "Cartesian" in name]
 
 
+def test_a_micro_batch_seeks_its_own_keys_and_never_reads_the_log(
+    spark, small_data, output, plan_of
+):
+    log = DecisionLog(spark, output, locate(spark, small_data, "fraud_decisions"))
+    states = account_state_table(spark, output, locate(spark, small_data, "account_states"))
+    events = frame(spark, SCORED_EVENTS, [event(1), event(2, account_id="b")])
+    additions = log.additions(events, is_micro_batch=True)
+    assert all("/logged_ids/" in path for path in additions.inputFiles())
+    assert re.search(r"PushedFilters: .*In\(transaction_id, \[t1,t2\]", plan_of(additions))
+    sought = states.read(among(events, "account_id"))
+    assert re.search(r"PushedFilters: .*In\(account_id, \[a,b\]", plan_of(sought))
+    one_date = log.decisions.read().where("log_date = DATE '2025-01-10'")
+    assert re.search(r"PartitionFilters: .*log_date#\d+ = 2025-01-10", plan_of(one_date))
+
+
 def test_filtering_on_validity_parses_no_payload_again(spark, small_data, plan_of):
     checked = validation.check_messages(load(spark, small_data, "txn_messages"))
     valid = plan_of(validation.valid_transactions(checked))

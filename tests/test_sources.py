@@ -2,9 +2,12 @@ import uuid
 
 import pytest
 
+from riskloom.operators.keys import among
 from riskloom.schemas import CASES, DECISIONS, RAW_MESSAGES
 from riskloom.session import checkpoint_root, materialize
 from riskloom.sources import database, tables
+from riskloom.sources.dated_log import DatedLog, files_by_date
+from riskloom.sources.files import SharedPath
 from riskloom.sources.tables import Table
 from riskloom.streaming import kafka
 from tests.builders import NOON, case, frame, logged
@@ -17,6 +20,10 @@ def pairs(spark, *rows: tuple):
     return frame(spark, PAIRS, [dict(zip(PAIRS, row, strict=True)) for row in rows])
 
 
+def folders_read(rows) -> set[str]:
+    return {path.rpartition("/")[0] for path in rows.inputFiles()}
+
+
 def test_a_label_is_written_once_and_a_stopped_write_not_at_all(spark, tmp_path, stop_before):
     table = Table(spark, str(tmp_path / "pairs"), PAIRS)
     assert table.read().isEmpty()
@@ -31,19 +38,71 @@ def test_a_label_is_written_once_and_a_stopped_write_not_at_all(spark, tmp_path,
 
 
 def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 2)
     table = Table(spark, str(tmp_path), PAIRS, key=["key"])
     table.seed(pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
     table.upsert("one", pairs(spark, ("a", 5), ("c", 6)))
     table.upsert("two", pairs(spark, ("c", 7), ("c", 8)))
     table.upsert("three", pairs(spark, (None, 9)))
     table.upsert("one", pairs(spark, ("a", 0)))
-    assert table.labels() == ["seed", "one", "two", "two-compacted", "three"]
+    assert table.labels() == ["seed", "one", "two", "three"]
+    assert len(folders_read(table.read())) == 3
     assert column(table.read(), "value", by="value") == [3, 5, 7, 8, 9]
     wanted = pairs(spark, ("c", 0), ("z", 0)).select("key")
     assert column(table.read(matching=wanted), "value", by="value") == [7, 8]
 
 
+def test_small_appends_are_merged_for_lookups_and_hidden_from_other_readers(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 2)
+    table = Table(spark, str(tmp_path), PAIRS, sort_by=["key"])
+    for number in [*range(8), 3]:
+        table.append(f"batch-{number}", pairs(spark, (f"it's \\ {number}é", number)))
+    assert len(folders_read(table.read())) == 4
+    assert column(table.read(), "value", by="value") == list(range(8))
+    assert spark.read.parquet(table.location, recursiveFileLookup=True).count() == 8
+    sought = among(pairs(spark, ("it's \\ 5é", 0), (None, 0)), "key")
+    assert column(table.read(sought), "value", by="value") == [5]
+
+
+def test_compaction_rewrites_only_new_dates_and_keeps_concurrent_appends(
+    spark, tmp_path, monkeypatch
+):
+    log, publish = DatedLog(spark, str(tmp_path), DECISIONS, "created_at"), SharedPath.publish_as
+    batches = [[logged(n), logged(n + 1, 86_400), logged(n + 2, created_at=None)] for n in (0, 3)]
+    for number, rows in enumerate(batches):
+        log.append(f"batch-{number}", frame(spark, DECISIONS, rows))
+
+    def stop(_staged: SharedPath, _target: SharedPath) -> None:
+        raise InterruptedError("stopped by the test")
+
+    def append_first(staged: SharedPath, target: SharedPath) -> None:
+        monkeypatch.undo()
+        log.append("meanwhile", frame(spark, DECISIONS, [logged(6)]))
+        publish(staged, target)
+
+    def file_counts() -> list[int]:
+        ids = column(log.read(), "decision_id", by="decision_id")
+        assert ids == list(range(len(ids)))
+        return [row.files for row in files_by_date(log.read()).orderBy("log_date").collect()]
+
+    monkeypatch.setattr(SharedPath, "publish_as", stop)
+    with pytest.raises(InterruptedError):
+        log.compact()
+    assert file_counts() == [2, 2, 2]
+    monkeypatch.setattr(SharedPath, "publish_as", append_first)
+    log.compact()
+    assert file_counts() == [1, 2, 1]
+
+    earlier = set(log.read().inputFiles())
+    log.append("batch-0", frame(spark, DECISIONS, batches[0]))
+    log.compact()
+    assert file_counts() == [1, 1, 1] and len(earlier & set(log.read().inputFiles())) == 2
+    everything = frame(spark, DECISIONS, [*batches[0], *batches[1], logged(6)])
+    assert_same_rows(log.read().drop("log_date"), everything)
+
+
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     written = materialize(pairs(spark, ("a", 1)))
     root = checkpoint_root(spark).removeprefix("file:")

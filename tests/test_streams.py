@@ -1,19 +1,14 @@
 """Streams give the batch result across stops, replays and late rows."""
 
 import json
-from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from riskloom.operators.activity_runs import activity_runs
-from riskloom.operators.scoring import SCORED_REQUESTS, score_requests
 from riskloom.operators.window_metrics import BLOCK_RATE, BOARD, with_running_totals
-from riskloom.plans.scoring import scoring_delay_metrics
 from riskloom.schemas import (
-    ACCOUNT_STATES,
     CASE_UPDATES,
     CASES,
     PUBLISHED_MESSAGES,
@@ -21,96 +16,18 @@ from riskloom.schemas import (
     REQUESTS,
     SCORED_EVENTS,
 )
-from riskloom.sources.inputs import load
+from riskloom.sources import tables
+from riskloom.sources.files import SharedPath
+from riskloom.sources.topics import BATCH_BYTES_SETTING
 from riskloom.streaming.cases import stream_case_updates, stream_cases
 from riskloom.streaming.intake import stream_activity_runs, stream_enrichment, stream_first_requests
 from riskloom.streaming.monitoring import stream_board, stream_metric, stream_top_rules
 from riskloom.streaming.runner import checkpoint_of
-from riskloom.streaming.scoring import stream_scores
-from riskloom.streaming.service import run_service
-from tests.builders import (
-    PARIS,
-    at,
-    case,
-    deliver,
-    event,
-    frame,
-    message,
-    request,
-    small_model,
-    update,
-)
+from riskloom.streaming.service import run_case_desk
+from tests.builders import at, case, deliver, event, frame, message, request, update
 from tests.comparison import assert_same_rows, column, rows_of
 
 
-@pytest.fixture
-def topic(tmp_path):
-    return tmp_path / "topic"
-
-
-@pytest.fixture
-def interrupt(stop_before):
-    """Runs a stream so that it fails just before its next write to a table."""
-
-    def run_until(table: str, run) -> None:
-        stop_before(table)
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            run()
-
-    return run_until
-
-
-def test_scoring_restores_time_order_across_stops(spark, topic, output, models, interrupt):
-    first = [request(1, 0), request(2, 500, **PARIS), request(3, 1000)]
-    second = [request(4, 450), request(5, 1000, **PARIS), request(6, 2000)]
-    run = partial(stream_scores, spark, str(topic), models, output, max_delay=timedelta(minutes=10))
-    deliver(topic, REQUESTS, first)
-    assert column(run().events.read(), "event_id", by="event_id") == [1]
-    deliver(topic, REQUESTS, second)
-    interrupt("account_states", run)
-    scorer = run(drain=True)
-
-    at_once = frame(spark, REQUESTS, first + second), frame(spark, ACCOUNT_STATES, [])
-    expected = score_requests(*at_once, small_model())
-    assert_same_rows(scorer.events.read().select(*SCORED_REQUESTS), expected)
-    assert scorer.topic.read().count() == scorer.log.decisions.read().count() == 6
-    assert column(scorer.states.read(), "txn_velocity_1h", by="account_id") == [6]
-
-
-def test_a_request_later_than_allowed_is_still_scored(spark, topic, output, models):
-    for rows in ([request(1, 9000)], [request(2, 0, **PARIS)]):
-        requests = deliver(topic, REQUESTS, rows)
-        scorer = stream_scores(spark, requests, models, output, timedelta(minutes=1), drain=True)
-    assert column(scorer.events.read(), "was_late", by="event_id") == [False, True]
-    fired = column(scorer.events.read(), "rules_triggered", by="event_id")
-    assert fired == [[], ["P1_IMPOSSIBLE_TRAVEL"]]
-    assert column(scorer.states.read(), "last_txn_ts", by="account_id")[0] >= at(9000)
-
-
-def test_the_running_service_turns_messages_into_cases(spark, topic, output, models):
-    blocked = {"transaction_id": "t", "account_id": "a", "amount": 60_000}
-    sent = [(blocked, 5), (blocked, 1), ("{", 0), (blocked, 99)]
-    rows = [message(n, payload, seconds) for n, (payload, seconds) in enumerate(sent, 1)]
-    topic.mkdir()
-    try:
-        stages = run_service(spark, str(topic), models, output, timedelta(0), every="1 second")
-        deliver(topic, RAW_MESSAGES, rows)
-        for query in spark.streams.active * 2:
-            query.processAllAvailable()
-    finally:
-        for query in spark.streams.active:
-            query.stop()
-    assert column(stages.case_store.cases.read(), "source_id", by="source_id") == [2]
-    assert stages.ingestion.invalid.read().count() == 1
-
-
-def test_every_scoring_is_timed(spark, small_data):
-    minutes = rows_of(scoring_delay_metrics(spark, small_data).where("window_seconds = 60"))
-    requests = load(spark, small_data, "txn_requests").count()
-    assert sum(row["samples"] for row in minutes) == 4 * requests
-    assert all(0 < row["p50_ms"] <= row["p95_ms"] <= row["p99_ms"] for row in minutes)
-
-
 def test_enrichment_skips_only_the_first_backlog(spark, topic, output, interrupt):
     run = partial(stream_enrichment, spark, str(topic), output, skip_backlog=True)
     deliver(topic, RAW_MESSAGES, [message(1, {"n": 1})])
@@ -123,6 +40,26 @@ def test_enrichment_skips_only_the_first_backlog(spark, topic, output, interrupt
     assert column(enrichment.failed.read(), "reason", by="message_id") == ["not_object"]
 
 
+def test_skipping_a_backlog_loses_no_later_message_with_a_lower_id(spark, topic, output):
+    run = partial(stream_enrichment, spark, str(topic), output, skip_backlog=True)
+    deliver(topic, RAW_MESSAGES, [message(500 * 2**16, "{}")])
+    run()
+    from_two_partitions = [2**16 + 1, 2 * 2**16 + 1, 501 * 2**16]
+    deliver(topic, RAW_MESSAGES, [message(number, "{}") for number in from_two_partitions])
+    assert column(run().topic.read(), "message_id", by="message_id") == from_two_partitions
+
+
+def test_a_backlog_is_worked_off_in_paced_batches(spark, topic, output):
+    for number in range(3):
+        deliver(topic, RAW_MESSAGES, [message(number, "{}")])
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    try:
+        published = stream_enrichment(spark, str(topic), output).topic
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert len(published.labels()) == published.read().count() == 3
+
+
 def test_enrichment_reports_its_counts_as_it_runs(spark, topic, output):
     rows = [message(n, payload) for n, payload in enumerate(["{}", "{}", "[]", "{"])]
     stream_enrichment(spark, deliver(topic, RAW_MESSAGES, rows), output, every="1 second")
@@ -184,13 +121,54 @@ def test_a_late_update_sets_the_note_but_not_the_status(spark, tmp_path, topic,
     deliver(topic, CASE_UPDATES, first)
     run()
     deliver(topic, CASE_UPDATES, [*first, update(3, "a", "INVESTIGATING", 10, "late note")])
-    interrupt("fraud_cases", run)
+    interrupt("fraud_cases/updated", run)
     store = run()
     (row,) = rows_of(store.cases.read().select("status", "analyst_notes", "updated_at"))
     assert tuple(row.values()) == ("CLOSED_FRAUD", "late note", at(20))
     assert (store.accepted.read().count(), store.rejected.read().count()) == (2, 1)
 
 
+def flagged(number: int, transaction_id: str) -> dict:
+    return message(number, {"transaction_id": transaction_id, "decision": "REVIEW"})
+
+
+def test_a_case_opened_during_the_merging_of_updates_is_not_lost(
+    spark, tmp_path, topic, output, monkeypatch
+):
+    cases = deliver(tmp_path / "cases", CASES, [case("a"), case("b")])
+    updates, publish = tmp_path / "updates", SharedPath.publish_as
+
+    def open_a_case_first(staged: SharedPath, target: SharedPath) -> None:
+        if "/updated/_merged/" in str(target):
+            stream_cases(spark, deliver(topic, PUBLISHED_MESSAGES, [flagged(1, "t-new")]), output)
+        publish(staged, target)
+
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 2)
+    monkeypatch.setattr(SharedPath, "publish_as", open_a_case_first)
+    for number, (case_id, status) in enumerate(
+        [("a", "INVESTIGATING"), ("b", "INVESTIGATING"), ("a", "CLOSED_FRAUD")]
+    ):
+        deliver(updates, CASE_UPDATES, [update(number, case_id, status, number)])
+        store = stream_case_updates(spark, str(updates), output, cases)
+    statuses = column(store.cases.read(), "status", by="transaction_id")
+    assert statuses == ["CLOSED_FRAUD", "INVESTIGATING", "OPEN"]
+
+
+def test_the_running_desk_updates_a_case_that_it_opened(spark, tmp_path, topic, output, catch_up):
+    updates = tmp_path / "updates"
+    deliver(topic, PUBLISHED_MESSAGES, [flagged(1, "t")])
+    deliver(updates, CASE_UPDATES, [])
+    store = run_case_desk(spark, str(topic), str(updates), output, every="1 second")
+    assert len(spark.streams.active) == 2
+    catch_up()
+    case_id = store.cases.read().first().case_id
+    deliver(updates, CASE_UPDATES, [update(1, case_id.upper(), "CLOSED_FRAUD", 5, "seen")])
+    deliver(topic, PUBLISHED_MESSAGES, [flagged(1, "t"), flagged(2, "u")])
+    catch_up()
+    rows = store.with_update_counts().orderBy("transaction_id").select("status", "updates_applied")
+    assert [tuple(row) for row in rows.collect()] == [("CLOSED_FRAUD", 1), ("OPEN", 0)]
+
+
 EARLY_EVENTS = [event(1, 0, rules_triggered=["B"]), event(2, 1000), event(3, 5000)]
 LATE_EVENTS = [event(4, 990, decision="BLOCK", rules_triggered=["A", "B"]), event(5, 3000)]
 
