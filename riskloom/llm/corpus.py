@@ -71,7 +71,7 @@ class Corpus:
         if documents == ids:
             return self.rows.withColumn("key", F.col("doc_id"))
         # Sorting by a first numbering as well spreads identical rows over many ranges.
-        numbered = self.rows.withColumn("key", F.monotonically_increasing_id())
+        numbered = settle(self.rows.withColumn("key", F.monotonically_increasing_id()))
         ordered = numbered.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "key")
         return settle(ordered.withColumn("key", F.monotonically_increasing_id()))
 
@@ -103,6 +103,14 @@ def scatter(buckets: int, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(buckets)).cast("int")
 
 
+def in_fixed_order(keyed: DataFrame) -> DataFrame:
+    """Order each partition, ahead of a step that routes a row by what its neighbours hold.
+
+    A task that is run again after an executor's loss then sends every row where it went before.
+    """
+    return keyed.sortWithinPartitions("key")
+
+
 def with_computed(
     rows: DataFrame,
     function: Callable[..., pa.Array],

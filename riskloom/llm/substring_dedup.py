@@ -30,7 +30,7 @@ from riskloom.llm.arrays import (
     windows,
     without_spans,
 )
-from riskloom.llm.corpus import Corpus, settle, with_computed, with_spans
+from riskloom.llm.corpus import Corpus, in_fixed_order, settle, with_computed, with_spans
 from riskloom.llm.minimisers import Minimisers
 from riskloom.llm.words import Words
 
@@ -141,8 +141,8 @@ def repeated_word_spans(corpus: Corpus, window: int, bucket_bytes: int) -> DataF
         return _repeats_in_bucket(_unpack(packets["packet"]), window)
 
     packed = partial(_packets, minimisers, buckets)
-    routed = corpus.texts.mapInArrow(packed, "bucket bigint, packet binary").groupBy("bucket")
-    return routed.applyInArrow(search, "key bigint, start bigint, end bigint")
+    routed = in_fixed_order(corpus.texts).mapInArrow(packed, "bucket bigint, packet binary")
+    return routed.groupBy("bucket").applyInArrow(search, "key bigint, start bigint, end bigint")
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -30,7 +30,7 @@ from riskloom.llm.arrays import (
     windows,
     without_spans,
 )
-from riskloom.llm.corpus import Corpus, settle, with_computed, with_spans
+from riskloom.llm.corpus import Corpus, in_fixed_order, settle, with_computed, with_spans
 from riskloom.llm.minimisers import Minimisers
 from riskloom.llm.suffix_index import COMBINING_BYTES, MATCH_BYTES, SuffixIndex, combine_copies
 from riskloom.session import scratch_folder
@@ -123,7 +123,7 @@ def repeated_byte_spans(index: SuffixIndex, texts: DataFrame) -> DataFrame:
     def extend(contexts: pa.Table) -> pa.Table:
         return _extend_matches(contexts, length)
 
-    matched = with_spans(texts, matches, "inner")
+    matched = in_fixed_order(with_spans(texts, matches, "inner"))
     contexts = matched.mapInArrow(partial(_contexts, minimisers, buckets), _CONTEXTS)
     return contexts.groupBy("bucket").applyInArrow(extend, "key bigint, start bigint, end bigint")
 

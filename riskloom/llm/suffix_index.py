@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import excerpts, flat_bytes, text_chunks
-from riskloom.llm.corpus import releasing_shuffles
+from riskloom.llm.corpus import in_fixed_order, releasing_shuffles
 from riskloom.llm.minimisers import Minimisers
 from riskloom.session import cached
 from riskloom.sources.files import SharedPath
@@ -140,7 +140,7 @@ class SuffixIndex:
     def _scan_batch(self, texts: DataFrame) -> DataFrame:
         """Sort a batch's suffixes into sections, and mark those equal to a neighbour."""
         sample = partial(_sampled_suffixes, self.minimisers)
-        suffixes = texts.select("key", "text")
+        suffixes = in_fixed_order(texts.select("key", "text"))
         suffixes = suffixes.mapInArrow(sample, f"suffix binary, matched boolean, {_PLACE}")
         # A combined copy only brings its place along, and goes wherever that hashes to.
         route = F.expr("coalesce(suffix, binary(concat(key, ' ', start)))")
