@@ -24,6 +24,10 @@ from riskloom.llm.tokenization import encode_and_decode, load_tokenizer
 from riskloom.llm.toxicity import drop_toxic
 from riskloom.session import build_session
 
+# Cutting shorter repeats would break up sentences that merely hold a stock phrase. This is about
+# the 50 tokens of Lee et al., "Deduplicating training data makes language models better", 2022.
+PASSAGE_WORDS = 40
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects."""
@@ -37,7 +41,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop documents with nothing else."""
-    return drop_repeated_words(docs)
+    return drop_repeated_words(docs, PASSAGE_WORDS)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
