@@ -1,15 +1,14 @@
 """The command line: one command per job, whose options are that job's parameters."""
 
 import argparse
-import inspect
-import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from riskloom.commands import add_command, run_command, summary
 from riskloom.jobs import accounts, backlog, cases, intake, reporting, scoring, training, transfer
 from riskloom.jobs.chargebacks import backtest_outcomes
 from riskloom.model.training import BoostingSettings
@@ -74,11 +73,9 @@ JOBS = (
     kafka.relay_to_kafka,
 )
 
-# How an option of each parameter type is read. All others are plain text.
+# How an option of each of these parameter types is read.
 _OPTION_FORMS = {
-    bool: {"action": "store_true"},
     date | None: {"metavar": "YYYY-MM-DD", "type": date.fromisoformat},
-    int: {"type": int},
     Policy: {"metavar": "JSON_FILE", "type": lambda path: Policy.from_json(Path(path).read_text())},
     BoostingSettings: {"metavar": "JSON", "type": BoostingSettings.from_json},
 }
@@ -109,45 +106,23 @@ _OPTION_HELP = {
 }
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a command for each job in ``JOBS``."""
     parser = argparse.ArgumentParser("riskloom", description="Payment-fraud jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list-queries", help="List the named queries.").set_defaults(job=None)
+    query_names = {"name": {"metavar": "NAME", "choices": list(named_queries())}}
     for job in JOBS:
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
-        )
-        command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            form = _OPTION_FORMS.get(parameter.annotation, {})
-            if job is query and parameter.name == "name":
-                form = {"metavar": "NAME", "choices": list(named_queries())}
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                help=_OPTION_HELP.get(parameter.name),
-                **form,
-            )
+        forms = _OPTION_FORMS | (query_names if job is query else {})
+        add_command(commands, job, _OPTION_HELP, forms)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A stream with an interval runs until it fails or is stopped."""
+    """Run one command."""
     options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
-    if job is None:
-        for name, function in named_queries().items():
-            sys.stdout.write(f"{name}: {_summary(function)}\n")
+    if options["job"] is not None:
+        run_command(**options)
         return
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("riskloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    job(spark, **options)
-    if options.get("every"):
-        spark.streams.awaitAnyTermination()
+    for name, function in named_queries().items():
+        sys.stdout.write(f"{name}: {summary(function)}\n")
