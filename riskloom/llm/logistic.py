@@ -29,6 +29,11 @@ class Examples(NamedTuple):
         shifted = more._replace(rows=more.rows + len(self.targets))
         return Examples(*map(np.append, self, shifted))
 
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        used = np.flatnonzero((weights != 0)[self.features])
+        terms = self.values[used] * weights[self.features[used]]
+        return np.bincount(self.rows[used], terms, len(self.targets))
+
     def scaled(self, scales: np.ndarray) -> "Examples":
         """With each feature's values multiplied by its scale, and without the zeros."""
         values = self.values * scales[self.features]
@@ -40,14 +45,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def fit_logistic(examples: Examples, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """The features with a weight, their weights and the bias that minimise the penalised loss."""
+def fit_logistic(
+    examples: Examples, start: np.ndarray, l1: float, l2: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The features, weights and bias that best improve on the margins ``start``."""
     order = np.argsort(examples.features, kind="stable")
     rows, features, values = (part[order] for part in examples[:3])
     starts = np.flatnonzero(run_heads(features))
     ends, features = np.append(starts[1:], len(rows)), features[starts]
     targets, importance, biased = examples.targets, examples.importance, examples.biased
-    weights, bias, margins = np.zeros(len(features)), 0.0, np.zeros(len(targets))
+    weights, bias, margins = np.zeros(len(features)), 0.0, start.astype(float)
 
     def improve(weight: float, own_rows: np.ndarray, own_values, sparsity: float) -> float:
         """Take a clipped Newton step in one weight, and return the new weight."""

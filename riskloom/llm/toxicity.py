@@ -41,6 +41,10 @@ IDENTITY_TERMS = (
     ("elderly", "teenage"),
 )
 
+# Between these two log ratios, a feature's starting weight rises from 0 to the full head start.
+_CLEAR_RATIOS = (1.5, 2.0)
+_HEAD_START = 0.7
+
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
@@ -56,7 +60,7 @@ class TrainingSettings:
     documents_per_class: int = 20_000
     bytes_per_class: int = 4 << 20
     pairing: float = 10.0
-    l1: float = 1.0
+    l1: float = 0.3
     l2: float = 1.0
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
     seed: int = 0
@@ -144,28 +148,33 @@ def _pairing_examples(texts: pa.Array, settings: TrainingSettings) -> Examples:
     )
 
 
-def _evidence(examples: Examples, features: int) -> np.ndarray:
-    """How unevenly each feature falls on the two classes; 0 if a single document has it.
-
-    Scaling by this log ratio (Wang and Manning, 2012) makes telling features cheap to use.
-    """
+def _log_ratios(examples: Examples, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much more often toxic documents have each feature, and whether two documents have it."""
     labels = examples.targets.astype(np.float16)[examples.rows]
     clean, toxic = (np.bincount(examples.features[labels == n], minlength=features) for n in (0, 1))
     balance = (toxic.sum() + 1) / (clean.sum() + 1)
-    evidence = np.abs(np.log((toxic + 1) / (clean * balance + 1))) * (clean + toxic > 1)
-    return evidence.astype(np.float32)
+    return np.log((toxic + 1) / (clean * balance + 1), dtype=np.float32), clean + toxic > 1
 
 
 def fit_sample(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings) -> ToxicityModel:
-    """Fit a model to labelled texts, giving both classes the same total weight."""
+    """Fit a model to labelled texts, giving both classes the same total weight.
+
+    Features are scaled by their log ratio, which makes telling ones cheap to use (Wang and Manning,
+    2012). Clearly toxic ones also start with some weight. Otherwise an insult that was only ever
+    seen beside other insults would be left with none.
+    """
     importance = len(toxic) / (2 * np.bincount(toxic, minlength=2)[toxic])
     examples = Examples(*_entries(texts), toxic, importance, np.ones(len(toxic), bool))
     examples = examples.plus(_pairing_examples(texts, settings))
     numbers, hashes = pd.factorize(examples.features, size_hint=1 << 16)
     examples = examples._replace(features=numbers.astype(np.int32))
-    scales = _evidence(examples, len(hashes))
-    used, weights, bias = fit_logistic(examples.scaled(scales), settings.l1, settings.l2)
-    return ToxicityModel(hashes[used], weights * scales[used], bias)
+
+    ratios, recurs = _log_ratios(examples, len(hashes))
+    weights, scales = np.interp(ratios, _CLEAR_RATIOS, (0, _HEAD_START)), np.abs(ratios) * recurs
+    start = examples.margins(weights)
+    moved, changes, bias = fit_logistic(examples.scaled(scales), start, settings.l1, settings.l2)
+    weights[moved] += changes * scales[moved]
+    return ToxicityModel(hashes[weights != 0], weights[weights != 0], bias)
 
 
 def training_sample(

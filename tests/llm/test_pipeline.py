@@ -13,7 +13,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_data):
         text(1, 200),
         " ".join(edited(prose(1, 200), 0, 2)),
         f"{text(2, 90)} {text(1, 60)}",
-        text(1, 30),
+        text(1, 55),
         f"{text(3, 50)} {item}",
         None,
         "",
