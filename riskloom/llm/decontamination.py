@@ -15,16 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binaries, flat_bytes, multipliers, text_chunks
+from riskloom.llm.bloom import BloomFilter
 from riskloom.llm.corpus import Corpus
 from riskloom.llm.words import Words
 
 _SEEDS = "seed bigint, context binary"
 
-# The filter has this many bits per benchmark seed, up to a fixed size of 64 MB.
-_FILTER_BITS_PER_SEED = 256
-_MOST_FILTER_BITS = 1 << 29
-_FILTER_PROBES = multipliers(2, seed=1)
-
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -64,7 +60,7 @@ class SpacedSeeds:
                     seeds += tokens[place : place + len(seeds)] * weight
             yield len(mask), seeds
 
-    def extract(self, texts: pa.Array, known: "SeedFilter | None" = None) -> Iterator[dict]:
+    def extract(self, texts: pa.Array, known: BloomFilter | None = None) -> Iterator[dict]:
         """The seeds of some texts, or only those that may be ``known``, as columns.
 
         A seed's context is the hashes of all tokens that a window around it can hold, with 0 for
@@ -110,38 +106,6 @@ class SpacedSeeds:
         return pa.record_batch(spans).filter(agrees.any(axis=1))
 
 
-class SeedFilter:
-    """A Bloom filter of bounded size that keeps nearly all unknown seeds out of the join."""
-
-    def __init__(self, seeds: DataFrame):
-        bits = min(_FILTER_BITS_PER_SEED * max(seeds.count(), 1), _MOST_FILTER_BITS)
-        shift = self._shift = 64 - (bits - 1).bit_length()
-
-        def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                places = batch["seed"].to_numpy().view(np.uint64)[:, None] * _FILTER_PROBES >> shift
-                yield pa.record_batch({"bit": places.ravel().view(np.int64)})
-
-        filled = (
-            seeds.select("seed")
-            .mapInArrow(probed, "bit bigint")
-            .groupBy(F.expr("int(shiftright(bit, 6)) AS word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits"))
-            .toArrow()
-        )
-        self._words = np.zeros(1 << (64 - shift - 6), np.int64)
-        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-
-    def candidates(self, seeds: np.ndarray) -> np.ndarray:
-        """The positions of the seeds that may be known. No known one is left out."""
-        positions = np.arange(len(seeds))
-        for probe in _FILTER_PROBES:
-            places = (seeds * probe >> self._shift).view(np.int64)
-            passed = np.flatnonzero(self._words.take(places >> 6) >> (places & 63) & 1 == 1)
-            positions, seeds = positions[passed], seeds[passed]
-        return positions
-
-
 def _benchmark_seeds(benchmark: DataFrame, seeding: SpacedSeeds) -> DataFrame:
     """The different seeds and contexts of the benchmark, each with the first item that has it."""
 
@@ -164,7 +128,7 @@ def _benchmark_seeds(benchmark: DataFrame, seeding: SpacedSeeds) -> DataFrame:
 def overlap_spans(corpus: Corpus, benchmark: DataFrame, seeding: SpacedSeeds) -> DataFrame:
     """Verified overlaps as ``key``, ``item_id`` and the document's tokens ``start`` to ``end``."""
     test_seeds = _benchmark_seeds(benchmark, seeding)
-    known = SeedFilter(test_seeds)
+    known = BloomFilter(test_seeds.select("seed"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

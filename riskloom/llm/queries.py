@@ -7,6 +7,7 @@ SQL can state a result, that statement is a ``*_SQL`` constant beside the query.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.bloom import listed_documents
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.kneser_ney import KneserNeyModel
 from riskloom.llm.near_dedup import find_near_duplicates
@@ -142,8 +143,8 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all documents labelled good, and its verdict."""
     documents = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    model = KneserNeyModel.train(documents.join(good, "doc_id", "left_semi"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    model = KneserNeyModel.train(listed_documents(documents, good))
     judged = judge_quality(documents, model)
     return judged.select("doc_id", "lang", "perplexity", "threshold", "kept")
 
