@@ -4,7 +4,7 @@ Some languages are harder to predict than others, so each gets a threshold of it
 of the perplexities of all its documents.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import Corpus, settle
@@ -13,18 +13,11 @@ from riskloom.operators.skew import lookup
 
 KEPT_SHARE = 0.9
 
-# Perplexities are counted in steps of a hundredth of a percent, so no language is sorted whole.
+# Perplexities are counted in steps of a hundredth of a percent. A language's exact quantile then
+# needs only a counter per step, however many documents it has.
 STEPS_PER_NAT = 10_000
 
 
-def _last_kept_steps(scores: DataFrame, kept_share: float) -> DataFrame:
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    steps = scores.groupBy("language", "step").count().withColumn("reached", reached)
-    enough = steps.where(F.col("reached") >= kept_share)
-    return enough.groupBy("language").agg(F.min("step").alias("last_step"))
-
-
 def judge_quality(
     documents: DataFrame,
     model: KneserNeyModel,
@@ -47,7 +40,8 @@ def judge_quality(
     languages = corpus.keyed.selectExpr("key", "struct(string(lang) AS lang) AS language")
     scores = languages.join(model.perplexities(corpus, block_bytes), "key")
     scores = settle(scores.withColumn("step", F.ceil(F.log("perplexity") * STEPS_PER_NAT)))
-    judged = lookup(scores, _last_kept_steps(scores, kept_share), "language", "key")
+    last_step = F.expr(f"percentile_disc({kept_share}D) WITHIN GROUP (ORDER BY step) AS last_step")
+    judged = lookup(scores, scores.groupBy("language").agg(last_step), "language", "key")
     return corpus.result(
         corpus.keyed.join(judged, "key"),
         perplexity="perplexity",
