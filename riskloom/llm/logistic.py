@@ -6,10 +6,10 @@ import numpy as np
 
 from riskloom.llm.arrays import run_heads
 
-_SCREENINGS = 40
-_SWEEPS = 10
+_SCREENINGS = 25
+_SWEEPS = 5
 _FIRST_CANDIDATES = 8
-_TOLERANCE = 1e-3
+_TOLERANCE = 0.01
 
 
 class Examples(NamedTuple):

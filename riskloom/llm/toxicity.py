@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import gram_hashes, in_chunks, owners_of, python_texts
+from riskloom.llm.chosen_path import ChosenPath, GroupSearch
 from riskloom.llm.corpus import Corpus, settle, with_computed
 from riskloom.llm.logistic import Examples, fit_logistic, sigmoid
 from riskloom.llm.words import Words
@@ -41,8 +42,8 @@ IDENTITY_TERMS = (
     ("elderly", "teenage"),
 )
 
-# Between these two log ratios, a feature's starting weight rises from 0 to the full head start.
-_CLEAR_RATIOS = (1.5, 2.0)
+# The log ratio from which a feature can be clearly toxic, and the weight that it then starts with.
+_CLEAR_RATIO = 1.5
 _HEAD_START = 0.7
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -148,29 +149,54 @@ def _pairing_examples(texts: pa.Array, settings: TrainingSettings) -> Examples:
     )
 
 
-def _log_ratios(examples: Examples, features: int) -> tuple[np.ndarray, np.ndarray]:
-    """How much more often toxic documents have each feature, and whether two documents have it."""
+def _evidence(examples: Examples, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's scale and starting weight, from how it falls on the two classes.
+
+    The scale is its log ratio, which makes telling features cheap to use (Wang and Manning, 2012).
+    One that is toxic beyond what chance gives among so many features also gets a head start.
+    Otherwise an insult that was only ever seen beside other insults would be left without weight.
+    """
     labels = examples.targets.astype(np.float16)[examples.rows]
     clean, toxic = (np.bincount(examples.features[labels == n], minlength=features) for n in (0, 1))
-    balance = (toxic.sum() + 1) / (clean.sum() + 1)
-    return np.log((toxic + 1) / (clean * balance + 1), dtype=np.float32), clean + toxic > 1
+    recurs, odds = clean + toxic > 1, (toxic.sum() + 1) / (clean.sum() + 1)
+    clean, toxic = clean[recurs], toxic[recurs]
+    ratios = np.log((toxic + 1) / (clean * odds + 1))
+    surprise = sum(
+        seen * np.log(np.maximum(seen, 1) / ((clean + toxic) * share))
+        for seen, share in ((clean, 1 / (1 + odds)), (toxic, odds / (1 + odds)))
+    )
+    certainty = np.interp(surprise / np.log(len(ratios) + 2), (0.7, 1.0), (0, 1))
+    scales, weights = np.zeros((2, features), np.float32)
+    scales[recurs] = np.abs(ratios)
+    weights[recurs] = _HEAD_START * certainty * (ratios > _CLEAR_RATIO)
+    return scales, weights
+
+
+def _without_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """The positions of one text of each label in each family of copies, and of all blank ones."""
+    alike = ChosenPath(percent=50, recall=0.9)
+    sets = [own for chunk in in_chunks(texts, texts) for own in alike.shingle_sets(chunk)]
+    worded, families = np.flatnonzero(list(map(len, sets))), np.arange(len(sets))
+    if len(worded):
+        search = GroupSearch(alike, (sets[index] for index in worded))
+        families[worded] = worded[search.run([list(range(alike.trees))] * len(worded))]
+    return np.unique(2 * families + toxic, return_index=True)[1]
 
 
 def fit_sample(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings) -> ToxicityModel:
     """Fit a model to labelled texts, giving both classes the same total weight.
 
-    Features are scaled by their log ratio, which makes telling ones cheap to use (Wang and Manning,
-    2012). Clearly toxic ones also start with some weight. Otherwise an insult that was only ever
-    seen beside other insults would be left with none.
+    Exact and near copies count once. They would make every word of a toxic text look toxic.
     """
+    different = _without_copies(texts, toxic)
+    texts, toxic = texts.take(different), toxic[different]
     importance = len(toxic) / (2 * np.bincount(toxic, minlength=2)[toxic])
     examples = Examples(*_entries(texts), toxic, importance, np.ones(len(toxic), bool))
     examples = examples.plus(_pairing_examples(texts, settings))
     numbers, hashes = pd.factorize(examples.features, size_hint=1 << 16)
     examples = examples._replace(features=numbers.astype(np.int32))
 
-    ratios, recurs = _log_ratios(examples, len(hashes))
-    weights, scales = np.interp(ratios, _CLEAR_RATIOS, (0, _HEAD_START)), np.abs(ratios) * recurs
+    scales, weights = _evidence(examples, len(hashes))
     start = examples.margins(weights)
     moved, changes, bias = fit_logistic(examples.scaled(scales), start, settings.l1, settings.l2)
     weights[moved] += changes * scales[moved]

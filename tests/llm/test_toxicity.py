@@ -59,6 +59,15 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse():
     assert paired[0] == pytest.approx(paired[1], abs=0.02)
 
 
+def test_many_copies_of_a_rude_text_do_not_taint_its_harmless_words():
+    rude = [f"{text(seed, 40)} stupid" for seed in range(60)]
+    copies = [f"{text(0, 40)} stupid {number}" for number in range(40)]
+    polite = [text(seed, 40) for seed in range(100, 200)]
+    model = fit_sample(pa.array(rude + copies + polite), np.repeat([1, 0], 100), SETTINGS)
+    harmless, abusive = model.scores(pa.array([text(0, 40), "so stupid"])).to_pylist()
+    assert harmless < THRESHOLD < abusive
+
+
 def test_the_sample_keeps_its_bounds_and_ignores_the_layout(spark):
     table = documents(spark, [f"{number:03d} words." for number in range(100)])
     marks = labels(spark, [(number, int(number < 3)) for number in range(120)])
