@@ -12,6 +12,8 @@ JOBS = (
     jobs.drop_near_duplicates,
     jobs.drop_repeated_words,
     jobs.mark_repeated_bytes,
+    jobs.index_batch,
+    jobs.list_indexed_repeats,
     jobs.drop_contaminated,
     jobs.fingerprint,
     jobs.encode,
@@ -22,11 +24,13 @@ JOBS = (
 _OPTION_HELP = {
     "benchmark": "location of items with an item_id and a text",
     "documents": "location of documents with a doc_id and a text",
+    "index": "folder of a suffix index",
     "kept_share": "share of each language's documents to keep",
     "labels": "location of rows with a doc_id and a toxic of 0 or 1",
     "match_bytes": "length from which a repeated string is cut",
     "output": "new folder to write to",
     "percent": "Jaccard similarity from which documents are linked",
+    "sections": "tasks that a new index is divided for; about one per 64 MB of text to come",
     "threshold": "score from which a document is toxic",
     "tokenizer": "name of a byte-level BPE tokenizer's JSON file",
     "tokenizer_dir": "folder of that file (default: TOKENIZER_DIR)",

@@ -55,6 +55,11 @@ class Corpus:
         """The number of documents."""
         return self._counts[0]
 
+    @property
+    def has_unique_ids(self) -> bool:
+        """Whether no id is missing or repeated."""
+        return self._counts[0] == self._counts[1]
+
     @cached_property
     def weight(self) -> int:
         """The bytes of all texts, plus ``ROW_BYTES`` for each document."""
@@ -67,8 +72,7 @@ class Corpus:
 
         That is ``doc_id`` itself, unless ids repeat or are missing; the rows are then numbered.
         """
-        documents, ids = self._counts
-        if documents == ids:
+        if self.has_unique_ids:
             return self.rows.withColumn("key", F.col("doc_id"))
         # Sorting by a first numbering as well spreads identical rows over many ranges.
         numbered = settle(self.rows.withColumn("key", F.monotonically_increasing_id()))

@@ -1,6 +1,6 @@
 """The operators as jobs: each reads Parquet documents and writes a new Parquet folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm import (
     decontamination,
@@ -15,8 +15,10 @@ from riskloom.llm import (
     toxicity,
 )
 from riskloom.llm.chosen_path import ChosenPath
+from riskloom.llm.corpus import Corpus
 from riskloom.llm.kneser_ney import KneserNeyModel
-from riskloom.llm.suffix_index import MATCH_BYTES
+from riskloom.llm.suffix_index import MATCH_BYTES, SuffixIndex
+from riskloom.sources.files import SharedPath
 
 
 def drop_toxic(
@@ -67,6 +69,27 @@ def mark_repeated_bytes(
     suffix_dedup.remove_repeated_bytes(rows, match_bytes).write.parquet(output)
 
 
+def _texts_by_id(spark: SparkSession, documents: str) -> DataFrame:
+    corpus = Corpus(spark.read.parquet(documents))
+    if not corpus.has_unique_ids:
+        raise ValueError("a lasting index knows documents by id, so each needs its own")
+    return corpus.texts
+
+
+def index_batch(spark: SparkSession, documents: str, index: str, sections: int = 256) -> None:
+    """Add a batch of new documents to a lasting suffix index, which the first batch starts."""
+    if not SharedPath(spark, index).exists():
+        SuffixIndex.create(spark, index, sections)
+    SuffixIndex(spark, index).add(_texts_by_id(spark, documents))
+
+
+def list_indexed_repeats(spark: SparkSession, documents: str, index: str, output: str) -> None:
+    """Write byte spans that cover the long repeats among all documents of a suffix index."""
+    texts = _texts_by_id(spark, documents)
+    spans = suffix_dedup.repeated_byte_spans(SuffixIndex(spark, index), texts)
+    spans.withColumnRenamed("key", "doc_id").write.parquet(output)
+
+
 def drop_contaminated(spark: SparkSession, documents: str, benchmark: str, output: str) -> None:
     """Drop the documents that overlap a benchmark item."""
     rows, items = spark.read.parquet(documents), spark.read.parquet(benchmark)

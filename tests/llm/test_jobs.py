@@ -26,3 +26,17 @@ def test_a_command_writes_its_result(spark, tmp_path, output, line):
     main([*line.format(table=table).split(), "--documents", table, "--output", output])
     written, (count, column) = spark.read.parquet(output), COMMANDS[line]
     assert written.count() == count and column in written.columns
+
+
+def test_batches_are_indexed_one_by_one_and_need_ids_of_their_own(spark, tmp_path, output):
+    def index(folder: str, ids: list[int]) -> None:
+        documents(spark, [text(1, 60)] * len(ids), ids).write.parquet(f"{tmp_path}/{folder}")
+        main(f"index-batch --documents {tmp_path}/{folder} {where} --sections 2".split())
+
+    where = f"--index {tmp_path}/index"
+    index("day1", [1])
+    index("day2", [2])
+    with pytest.raises(ValueError, match="each needs its own"):
+        index("repeated", [3, 3])
+    main(f"list-indexed-repeats --documents {tmp_path}/day* {where} --output {output}".split())
+    assert {row.doc_id for row in spark.read.parquet(output).collect()} == {1, 2}
