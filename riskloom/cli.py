@@ -14,7 +14,6 @@ from riskloom.jobs.chargebacks import backtest_outcomes
 from riskloom.model.training import BoostingSettings
 from riskloom.plans.catalog import named_queries
 from riskloom.policy import LIVE_MODEL_VERSION, Policy
-from riskloom.session import build_session
 from riskloom.streaming import kafka, monitoring
 from riskloom.streaming.cases import stream_case_updates, stream_cases, stream_corrected_cases
 from riskloom.streaming.chargebacks import stream_chargebacks

@@ -1,7 +1,6 @@
 """Queries that open, update, list and audit cases."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.jobs.cases import backfill_cases, update_cases
 from riskloom.operators import case_intake, case_review, case_updates

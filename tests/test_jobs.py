@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from riskloom.jobs import scoring
 from riskloom.jobs.accounts import update_averages, update_states
 from riskloom.jobs.backlog import process_backlog
 from riskloom.jobs.cases import backfill_cases, update_cases
@@ -110,6 +111,20 @@ def test_a_backfill_resumes_at_the_first_unfinished_week(
         backfill_scores(spark, requests, models, output)
 
 
+def test_a_backfill_reads_each_week_from_files_of_its_own(
+    spark, tmp_path, output, models, monkeypatch
+):
+    def note_files(week, *others):
+        files.extend(week.inputFiles())
+        return score_requests(week, *others)
+
+    files = []
+    monkeypatch.setattr(scoring, "score_requests", note_files)
+    requests = deliver(tmp_path / "requests", REQUESTS, [request(1), request(2, 30 * DAY)])
+    backfill_scores(spark, requests, models, output)
+    assert len(set(files)) == len(files) == 2 and not any(requests in path for path in files)
+
+
 def test_the_backlog_flow_completes_after_a_stop_between_stages(
     spark, tmp_path, output, models, stop_before
 ):

@@ -57,7 +57,7 @@ def test_salted_lookup_equals_a_plain_join(spark, tiny_shards):
 
 
 def test_components_of_chains_stars_and_loops(spark, tiny_shards):
-    chain = [(f"c{n:02d}", f"c{n + 1:02d}") for n in range(25)]
+    chain = [(f"c{n:03d}", f"c{n + 1:03d}") for n in range(400)]
     star = [("hub", f"s{n}") for n in range(60)]
     links = [*chain, *star, *star, ("x", "y"), ("y", "x"), ("", "é")]
     pairs = [{"a": a, "b": b} for a, b in [*links, ("alone", "alone")]]
