@@ -35,10 +35,7 @@ class Examples(NamedTuple):
         return np.bincount(self.rows[used], terms, len(self.targets))
 
     def scaled(self, scales: np.ndarray) -> "Examples":
-        """With each feature's values multiplied by its scale, and without the zeros."""
-        values = self.values * scales[self.features]
-        used = values != 0
-        return Examples(self.rows[used], self.features[used], values[used], *self[3:])
+        return self._replace(values=self.values * scales[self.features])
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ through robustness", 2019). The model is logistic, on words, their stems and wor
 
 import random
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import gram_hashes, in_chunks, owners_of, python_texts
+from riskloom.llm.arrays import distinct, gram_hashes, in_chunks, owners_of, python_texts
 from riskloom.llm.chosen_path import ChosenPath, GroupSearch
 from riskloom.llm.corpus import Corpus, settle, with_computed
 from riskloom.llm.logistic import Examples, fit_logistic, sigmoid
@@ -42,10 +43,16 @@ IDENTITY_TERMS = (
     ("elderly", "teenage"),
 )
 
-# The log ratio from which a feature can be clearly toxic, and the weight that it then starts with.
+# The log ratios from which a feature is used at all and from which it can be clearly toxic, and
+# the weight that it then starts with.
+_USEFUL_RATIO = 0.4
 _CLEAR_RATIO = 1.5
 _HEAD_START = 0.7
 
+# Features are made from this much text at a time, and counted in this many ranges of hashes.
+_CHUNK_BYTES = 128 << 10
+_COUNTING_RANGES = 16
+
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
@@ -80,17 +87,19 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _damped_counts(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The different (row, column) cells, each valued 1 plus the logarithm of its count."""
     cells, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return (cells >> 32).astype(np.int32), cells & 2**32 - 1, 1 + np.log(counts, dtype=np.float32)
+    values = 1 + np.log(counts, dtype=np.float32)
+    return (cells >> 32).astype(np.int32), cells.astype(np.int32), values
 
 
-def _entries(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The features of some texts, as rows, feature hashes and values."""
-    parts, done = [(np.empty(0, np.int32), np.empty(0, np.uint64), np.empty(0, np.float32))], 0
-    for chunk in in_chunks(texts, texts):
+def _entries(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where some texts have these features: rows, positions among ``features``, and values."""
+    parts, done = [_damped_counts(*np.empty((2, 0), np.int64))], 0
+    positions = pd.Index(features)
+    for chunk in in_chunks(texts, texts, _CHUNK_BYTES):
         text, hashes = _occurrences(chunk)
-        numbers, features = pd.factorize(hashes)
-        rows, columns, values = _damped_counts(text, numbers)
-        parts.append((rows + done, features[columns], values))
+        columns = positions.get_indexer(hashes)
+        known = np.flatnonzero(columns >= 0)
+        parts.append(_damped_counts(text[known] + done, columns[known]))
         done += len(chunk)
     return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
@@ -104,10 +113,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        text, hashes = _occurrences(texts)
-        numbers = pd.Index(self.features).get_indexer(hashes)
-        known = np.flatnonzero(numbers >= 0)
-        rows, columns, values = _damped_counts(text[known], numbers[known])
+        rows, columns, values = _entries(texts, self.features)
         margins = self.bias + np.bincount(rows, self.weights[columns] * values, len(texts))
         return pa.array(sigmoid(margins), pa.float64())
 
@@ -129,19 +135,21 @@ def counterfactuals(texts: list[str], settings: TrainingSettings) -> list[tuple[
     ]
 
 
-def _pairing_examples(texts: pa.Array, settings: TrainingSettings) -> Examples:
+def _pairing_examples(
+    texts: pa.Array, features: np.ndarray, settings: TrainingSettings
+) -> Examples:
     """A row per counterfactual pair, holding the difference of the two sentences' features.
 
     With a target of one half, its logistic loss is a smooth form of the absolute score change.
     """
     pairs = counterfactuals(python_texts(texts), settings)
     sentences = pa.array([sentence for pair in pairs for sentence in pair], pa.string())
-    rows, features, values = _entries(sentences)
-    signed = pd.Series(np.where(rows % 2, -values, values)).groupby([rows // 2, features]).sum()
+    rows, columns, values = _entries(sentences, features)
+    signed = pd.Series(np.where(rows % 2, -values, values)).groupby([rows // 2, columns]).sum()
     changes = signed[signed != 0]
     return Examples(
         rows=changes.index.get_level_values(0).to_numpy(np.int32),
-        features=changes.index.get_level_values(1).to_numpy(np.uint64),
+        features=changes.index.get_level_values(1).to_numpy(np.int32),
         values=changes.to_numpy(),
         targets=np.full(len(pairs), 0.5),
         importance=np.full(len(pairs), settings.pairing),
@@ -149,27 +157,49 @@ def _pairing_examples(texts: pa.Array, settings: TrainingSettings) -> Examples:
     )
 
 
-def _evidence(examples: Examples, features: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's scale and starting weight, from how it falls on the two classes.
+def _held_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each feature's hash once for every text that has it."""
+    for chunk in in_chunks(texts, texts, _CHUNK_BYTES):
+        text, hashes = _occurrences(chunk)
+        numbers, features = pd.factorize(hashes)
+        yield features[distinct(text << 32 | numbers).astype(np.int32)]
+
+
+def _recurring_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The features that two texts or more have, and how many clean and toxic texts those are."""
+    nothing = np.empty(0, np.uint64)
+    classes = [[nothing, *_held_features(texts.filter(toxic == label))] for label in (0, 1)]
+    found = []
+    for part in range(_COUNTING_RANGES):
+        of_clean, of_toxic = (
+            np.concatenate([own[own % _COUNTING_RANGES == part] for own in chunks])
+            for chunks in classes
+        )
+        features, numbers = np.unique(np.append(of_clean, of_toxic), return_inverse=True)
+        by_class = np.split(numbers, [len(of_clean)])
+        counts = [np.bincount(own, minlength=len(features)) for own in by_class]
+        found.append([column[sum(counts) > 1] for column in (features, *counts)])
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _telling_features(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The features that fall unevenly on the two classes, with their scales and starting weights.
 
-    The scale is its log ratio, which makes telling features cheap to use (Wang and Manning, 2012).
+    The scale is the log ratio, which makes telling features cheap to use (Wang and Manning, 2012).
     One that is toxic beyond what chance gives among so many features also gets a head start.
     Otherwise an insult that was only ever seen beside other insults would be left without weight.
     """
-    labels = examples.targets.astype(np.float16)[examples.rows]
-    clean, toxic = (np.bincount(examples.features[labels == n], minlength=features) for n in (0, 1))
-    recurs, odds = clean + toxic > 1, (toxic.sum() + 1) / (clean.sum() + 1)
-    clean, toxic = clean[recurs], toxic[recurs]
+    features, clean, toxic = _recurring_features(texts, labels)
+    odds = (toxic.sum() + 1) / (clean.sum() + 1)
     ratios = np.log((toxic + 1) / (clean * odds + 1))
     surprise = sum(
         seen * np.log(np.maximum(seen, 1) / ((clean + toxic) * share))
         for seen, share in ((clean, 1 / (1 + odds)), (toxic, odds / (1 + odds)))
     )
-    certainty = np.interp(surprise / np.log(len(ratios) + 2), (0.7, 1.0), (0, 1))
-    scales, weights = np.zeros((2, features), np.float32)
-    scales[recurs] = np.abs(ratios)
-    weights[recurs] = _HEAD_START * certainty * (ratios > _CLEAR_RATIO)
-    return scales, weights
+    certainty = np.interp(surprise / np.log(len(features) + 2), (0.7, 1.0), (0, 1))
+    weights = _HEAD_START * certainty * (ratios > _CLEAR_RATIO)
+    useful = np.abs(ratios) >= _USEFUL_RATIO
+    return features[useful], np.abs(ratios[useful], dtype=np.float32), weights[useful]
 
 
 def _without_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
@@ -190,17 +220,15 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings) -
     """
     different = _without_copies(texts, toxic)
     texts, toxic = texts.take(different), toxic[different]
+    features, scales, weights = _telling_features(texts, toxic)
     importance = len(toxic) / (2 * np.bincount(toxic, minlength=2)[toxic])
-    examples = Examples(*_entries(texts), toxic, importance, np.ones(len(toxic), bool))
-    examples = examples.plus(_pairing_examples(texts, settings))
-    numbers, hashes = pd.factorize(examples.features, size_hint=1 << 16)
-    examples = examples._replace(features=numbers.astype(np.int32))
+    examples = Examples(*_entries(texts, features), toxic, importance, np.ones(len(toxic), bool))
+    examples = examples.plus(_pairing_examples(texts, features, settings))
 
-    scales, weights = _evidence(examples, len(hashes))
     start = examples.margins(weights)
     moved, changes, bias = fit_logistic(examples.scaled(scales), start, settings.l1, settings.l2)
     weights[moved] += changes * scales[moved]
-    return ToxicityModel(hashes[weights != 0], weights[weights != 0], bias)
+    return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
 
 def training_sample(
