@@ -165,7 +165,8 @@ def find_near_duplicates(documents: DataFrame, settings: ChosenPath = ChosenPath
     firsts = (F.min(name).alias(name) for name in ("key", "doc_id", "size", "signature"))
     sets = settle(sketches.groupBy("digest").agg(*firsts))
 
-    labels = connected_components(_links(corpus, sets, settings)).withColumnRenamed("node", "key")
+    components = connected_components(_links(corpus, sets, settings))
+    labels = settle(components.withColumnRenamed("node", "key"))
     labelled = sets.drop("signature").join(labels, "key", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "key"))
     heads = labelled.groupBy("component").agg(
