@@ -4,7 +4,7 @@ import pytest
 
 from riskloom.operators.keys import among
 from riskloom.schemas import CASES, DECISIONS, RAW_MESSAGES
-from riskloom.session import checkpoint_root, materialize
+from riskloom.session import MAX_SOUGHT_KEYS, checkpoint_root, materialize
 from riskloom.sources import database, tables
 from riskloom.sources.dated_log import DatedLog, files_by_date
 from riskloom.sources.files import SharedPath
@@ -66,6 +66,16 @@ def test_small_appends_are_merged_for_lookups_and_hidden_from_other_readers(
     assert column(table.read(sought), "value", by="value") == [5]
 
 
+def test_keys_are_listed_up_to_a_limit_and_none_is_lost_beyond_it(spark, tmp_path):
+    def numbered(count: int):
+        return spark.range(count).selectExpr("md5(string(id)) AS key", "id AS value")
+
+    table = Table(spark, str(tmp_path), PAIRS, sort_by=["key"])
+    table.seed(numbered(50_000))
+    for keys, passed in ((0, 0), (MAX_SOUGHT_KEYS, MAX_SOUGHT_KEYS), (MAX_SOUGHT_KEYS + 1, 50_000)):
+        assert table.read(among(numbered(keys), "key")).count() == passed
+
+
 def test_compaction_rewrites_only_new_dates_and_keeps_concurrent_appends(
     spark, tmp_path, monkeypatch
 ):
