@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import (
     code_points,
     gram_hashes,
+    in_chunks,
     mix,
     multipliers,
     offsets_of,
     python_texts,
     run_heads,
 )
-from riskloom.llm.corpus import Corpus, with_computed
+from riskloom.llm.corpus import Corpus
 
 TUPLE_BYTES = 4
 
@@ -82,20 +83,29 @@ class OrderMinHash:
             hashes = mix(hashes + member)
         return hashes.astype(f">u{TUPLE_BYTES}").tobytes()
 
-    def signatures(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self.signature(text) for text in python_texts(texts)], pa.binary())
+
+def fingerprint_of(text: Column, scheme: OrderMinHash = OrderMinHash()) -> Column:
+    """The binary fingerprint of a whole text. Several in one projection share one Arrow step.
+
+    A null text counts as empty, and one shorter than a k-mer is its own only k-mer.
+    """
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        strings = (own for chunk in in_chunks(texts, texts) for own in python_texts(chunk))
+        return pa.array(map(scheme.signature, strings), pa.binary())
+
+    return F.arrow_udf(signatures, "binary")(text)
 
 
 def fingerprint(documents: DataFrame, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Add the binary ``fingerprint`` of each whole ``text``, in a map without a shuffle.
+    """Add the ``fingerprint`` of each ``text``, in a map without a shuffle.
 
-    It depends on the text alone, so repeated rows and rows without an id need no care. A null text
-    counts as empty, and one shorter than a k-mer is its own only k-mer. An empty table gives no
-    rows. Other columns pass through, except one named ``fingerprint``.
+    It depends on the text alone, a null one counting as empty, so repeated rows and rows without
+    an id need no care. An empty table gives no rows. Other columns pass through, except one named
+    ``fingerprint``.
     """
     corpus = Corpus(documents)
-    rows = with_computed(corpus.rows, scheme.signatures, ["text"], "binary")
-    return corpus.result(rows, fingerprint="computed")
+    return corpus.result(corpus.rows, fingerprint=fingerprint_of(F.col("text"), scheme))
 
 
 def likeness(left: Column, right: Column) -> Column:
