@@ -1,18 +1,18 @@
 """A Bloom filter of bounded size, which keeps rows that can't match out of a join's shuffle."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import multipliers
+from riskloom.llm.arrays import as_lists
 
 # The filter has this many bits per hash, up to a fixed size of 64 MB.
 _BITS_PER_HASH = 256
 _MOST_BITS = 1 << 29
-_PROBES = multipliers(2, seed=1)
+
+# Each half of a hash names one bit; these shifts bring the halves to the top.
+_HALVES = (0, 32)
 
 
 class BloomFilter:
@@ -20,28 +20,35 @@ class BloomFilter:
 
     def __init__(self, hashes: DataFrame):
         bits = min(_BITS_PER_HASH * max(hashes.count(), 1), _MOST_BITS)
-        shift = self._shift = 64 - (bits - 1).bit_length()
-
-        def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                places = batch[0].to_numpy().view(np.uint64)[:, None] * _PROBES >> shift
-                yield pa.record_batch({"bit": places.ravel().view(np.int64)})
-
+        self._shift = 64 - (bits - 1).bit_length()
         filled = (
-            hashes.mapInArrow(probed, "bit bigint")
-            .groupBy(F.expr("int(shiftright(bit, 6)) AS word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits"))
+            hashes.select(F.explode(F.array(self._bits_of(hashes[0]))).alias("bit"))
+            .groupBy(F.expr("shiftright(bit, 6) AS word"))
+            .agg(F.expr("bit_or(shiftleft(1L, bit & 63)) AS bits"))
             .toArrow()
         )
-        self._words = np.zeros(1 << (64 - shift - 6), np.int64)
+        self._words = np.zeros(1 << (64 - self._shift - 6), np.int64)
         self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
 
+    def _bits_of(self, value: Column) -> list[Column]:
+        halves = (F.shiftleft(value, half) for half in _HALVES)
+        return [F.shiftrightunsigned(half, self._shift).cast("int") for half in halves]
+
+    def sift(self, rows: DataFrame, value: Column) -> DataFrame:
+        """The rows whose hash ``value`` may be known. No known one is left out."""
+        listed = pa.table({"words": as_lists(self._words, np.array([0, len(self._words)]))})
+        words = rows.sparkSession.createDataFrame(listed).scalar()
+        first, second = (
+            F.getbit(F.get(words, F.shiftright(bit, 6)), bit % 64) for bit in self._bits_of(value)
+        )
+        return rows.where(first + second == 2)
+
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """The positions of the hashes that may be known. No known one is left out."""
+        """Inside a task: the positions of the hashes that may be known."""
         positions = np.arange(len(hashes))
-        for probe in _PROBES:
-            places = (hashes * probe >> self._shift).view(np.int64)
-            passed = np.flatnonzero(self._words.take(places >> 6) >> (places & 63) & 1 == 1)
+        for half in _HALVES:
+            bits = (hashes << half >> self._shift).view(np.int64)
+            passed = np.flatnonzero(self._words.take(bits >> 6) >> (bits & 63) & 1 == 1)
             positions, hashes = positions[passed], hashes[passed]
         return positions
 
@@ -49,12 +56,5 @@ class BloomFilter:
 def listed_documents(documents: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``listed``. Hardly any other's text is shuffled."""
     id_hash = F.xxhash64(F.col("doc_id").cast("bigint"))
-    known = BloomFilter(listed.select(id_hash))
-
-    def may_be_listed(hashes: pa.Array) -> pa.Array:
-        passes = np.zeros(len(hashes), bool)
-        passes[known.candidates(hashes.to_numpy().view(np.uint64))] = True
-        return pa.array(passes)
-
-    likely = documents.where(F.arrow_udf(may_be_listed, "boolean")(id_hash))
+    likely = BloomFilter(listed.select(id_hash)).sift(documents, id_hash)
     return likely.join(listed.select("doc_id"), "doc_id", "left_semi")
