@@ -137,6 +137,15 @@ def minwise_tokens(sets: list[np.ndarray], orders: np.ndarray) -> np.ndarray:
     return np.array([np.minimum.reduceat(shingles * order, starts) for order in orders])
 
 
+def intersections(
+    owners: np.ndarray, shingles: np.ndarray, chosen: np.ndarray, sets: int
+) -> np.ndarray:
+    """How many of the ``chosen`` entries' shingles each set has; shingles are rising numbers."""
+    held = np.zeros(shingles[-1] + 1, bool)
+    held[shingles[chosen]] = True
+    return np.bincount(owners[held[shingles]], minlength=sets)
+
+
 class GroupSearch:
     """Finishes some tree nodes whose full sets are at hand, and joins linked sets as it goes."""
 
@@ -175,8 +184,9 @@ class GroupSearch:
     def _compare(self, members: np.ndarray) -> None:
         """Find all links among ``members`` that change a component, from exact intersections.
 
-        The most typical set is compared with all others, and then only the sets outside its
-        component are. Shingles that a single set has bound its intersections beforehand.
+        The most typical open set is compared with all others, which gathers its family. Only the
+        sets that share enough shingles with the family as a whole can have further links into it,
+        so comparing those closes the family. Shingles that a single set has are left out first.
         """
         is_link, sizes = self._settings.is_link, self._sizes[members]
         pooled = np.concatenate([self._sets[index] for index in members])
@@ -184,16 +194,24 @@ class GroupSearch:
         owners, shingles = owners_of(sizes)[shared], np.cumsum(run_heads(pooled[shared]))
         shareable = np.bincount(owners, minlength=len(members))
         typical = np.bincount(owners, np.bincount(shingles)[shingles], len(members)) / sizes
-        hopeful = np.flatnonzero(is_link(shareable, sizes + shareable))
-        hopeful = hopeful[np.argsort(-typical[hopeful])]
-        for index in hopeful:
-            labels = self._labels[members]
-            if index != hopeful[0] and labels[index] == labels[hopeful[0]]:
-                continue
+        is_open = is_link(shareable, sizes + shareable)
+
+        def close(index: int) -> None:
+            is_open[index], labels = False, self._labels[members]
             possible = is_link(np.minimum(shareable, shareable[index]), sizes + sizes[index])
             if (labels[possible] != labels[index]).any():
-                held = np.zeros(shingles[-1] + 1, bool)
-                held[shingles[owners == index]] = True
-                common = np.bincount(owners[held[shingles]], minlength=len(members))
+                common = intersections(owners, shingles, owners == index, len(members))
                 joined = np.append(labels[is_link(common, sizes + sizes[index])], labels[index])
                 self._labels[np.isin(self._labels, joined)] = joined.min()
+
+        for index in np.argsort(-typical):
+            if not is_open[index]:
+                continue
+            close(index)
+            family = is_open & (self._labels[members] == self._labels[members[index]])
+            is_open[family] = False
+            if family.any() and is_open.any():
+                reach = intersections(owners, shingles, family[owners], len(members))
+                is_near = is_link(reach, sizes + np.maximum(reach, sizes[family].min()))
+                for neighbour in np.flatnonzero(is_open & is_near):
+                    close(neighbour)

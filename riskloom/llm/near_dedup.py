@@ -5,6 +5,7 @@ node fits a task, which gets the node's texts, branches on and confirms links on
 A task reports one link per document, never all pairs, and connected components join the reports.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -24,6 +25,11 @@ _UNSHUFFLED_LEVELS = 3
 # A set's load on a task, in shingles; the constant bounds the number of tiny sets too.
 _WEIGHT = "size + 32"
 
+# A family is taken out of its crowd if it is this much of it, so the rounds are logarithmic.
+_PEELED_SHARE = 1 / 8
+
+_CROWD_COLUMNS = ("crowd", "key", "size", "nodes", "text")
+
 
 def _branch(members: DataFrame, settings: ChosenPath) -> DataFrame:
     """Move each set from its ``node`` to a child for every token position that the node picks."""
@@ -70,65 +76,112 @@ def _search_groups(documents: DataFrame, settings: ChosenPath, *order: Column) -
     return gathered.select("group", "key", "nodes", "text").mapInArrow(settings.link_groups, LINKS)
 
 
-def _hopeful_members(crowds: DataFrame, settings: ChosenPath) -> DataFrame:
-    """The members of each crowd that share enough shingles with the others to have a link in it."""
+def _slices(settings: ChosenPath) -> Column:
+    """Into how many tasks the aggregated sets are dealt."""
+    return F.expr(f"ceil(sum({_WEIGHT}) / {settings.task_shingles})")
+
+
+def _by_shingle(members: DataFrame, settings: ChosenPath) -> DataFrame:
+    """Each member once for every ``shingle`` of its set."""
 
     def shingle_lists(texts: pa.Array) -> pa.Array:
         sets = settings.shingle_sets(texts)
         return as_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
 
+    listed = with_computed(members, shingle_lists, ["text"], "array<bigint>")
+    return listed.withColumn("shingle", F.explode("computed"))
+
+
+def _able_to_link(members: DataFrame, settings: ChosenPath) -> DataFrame:
+    """The members for which an intersection of ``shared`` shingles can be enough for a link."""
+    size, shared = F.col("size"), F.col("shared")
+    members = settle(members.where(settings.is_link(shared, size + shared)))
+    smallest = members.groupBy("crowd").agg(F.min("size").alias("smallest"))
+    members = lookup(members, smallest, "crowd", "key")
+    return settle(members.where(settings.is_link(shared, size + F.col("smallest"))))
+
+
+def _hopeful_members(crowds: DataFrame, settings: ChosenPath) -> DataFrame:
+    """The members of each crowd that share enough shingles with the others to have a link in it."""
     private = (
-        with_computed(crowds, shingle_lists, ["text"], "array<bigint>")
-        .select("crowd", "key", F.explode("computed").alias("shingle"))
+        _by_shingle(crowds, settings)
         .groupBy("crowd", "shingle")
         .agg(F.count("*").alias("holders"), F.min("key").alias("key"))
         .where("holders = 1")
         .groupBy("crowd", "key")
         .agg(F.count("*").alias("private"))
     )
-    size, shared = F.col("size"), F.col("shared")
     members = crowds.join(private, ["crowd", "key"], "left").fillna({"private": 0})
-    members = members.withColumn("shared", size - F.col("private"))
-    members = settle(members.where(settings.is_link(shared, size + shared)))
-    smallest = members.groupBy("crowd").agg(F.min("size").alias("smallest"))
-    members = lookup(members, smallest, "crowd", "key")
-    return settle(members.where(settings.is_link(shared, size + F.col("smallest"))))
+    return _able_to_link(members.withColumn("shared", F.expr("size - private")), settings)
 
 
-def _link_crowds(crowds: DataFrame, settings: ChosenPath) -> DataFrame:
-    """The links within crowds: groups of near copies that branching can't split or a task hold.
+def _border_members(members: DataFrame, settings: ChosenPath) -> DataFrame:
+    """The followers and outsiders that share enough with the other side to have a link across."""
+    held = _by_shingle(members, settings).select("crowd", "shingle", "key", "follows")
+    sides = held.groupBy("crowd", "shingle").agg(F.expr("min(follows) != max(follows) AS crosses"))
+    # Nothing above needs a shingle's rows together, so adaptive execution splits a much-held one.
+    crossing = held.join(sides.where("crosses"), ["crowd", "shingle"], "left_semi")
+    shared = crossing.groupBy("crowd", "key").agg(F.count("*").alias("shared"))
+    return _able_to_link(members.join(shared, ["crowd", "key"]), settings)
 
-    A crowd is dealt out in slices, each with the crowd's most typical member. Those linked to it
-    are one component and need not meet again. Only the others are compared with all slices.
+
+def _link_to_typical(members: DataFrame, settings: ChosenPath) -> tuple[DataFrame, DataFrame]:
+    """Search each slice of a crowd together with the crowd's most typical member.
+
+    Returns the links, and the other members with whether each ``follows`` that one.
     """
-    members = _hopeful_members(crowds, settings)
-    slices = F.expr(f"ceil(sum({_WEIGHT}) / {settings.task_shingles})")
     plans = members.groupBy("crowd").agg(
-        slices.alias("slices"),
+        _slices(settings).alias("slices"),
         F.expr("max_by(key, struct(size(nodes), -private, key)) AS typical"),
     )
-    members = lookup(members, plans, "crowd", "key").withColumns(
-        {"slice": F.expr("pmod(xxhash64(key), slices)"), "nodes": F.lit(None).cast("array<bigint>")}
+    seats = "if(key = typical, sequence(0L, slices - 1), array(pmod(xxhash64(key), slices)))"
+    seated = settle(
+        lookup(members, plans, "crowd", "key")
+        .withColumns({"seat": F.explode(F.expr(seats)), "nodes": F.lit(None).cast("array<bigint>")})
+        .withColumn("group", F.xxhash64("crowd", "seat"))
     )
-    seats = F.expr("explode(if(key = typical, sequence(0L, slices - 1), array(slice)))")
-    seated = members.withColumn("seat", seats).withColumn("group", F.xxhash64("crowd", "seat"))
-    seated = settle(seated)
-    near_links = settle(_search_groups(seated, settings, F.expr("key != typical")))
-
-    followers = near_links.withColumnRenamed("hub", "typical")
-    members = seated.where("key != typical")
-    outsiders = settle(members.join(followers, ["group", "key", "typical"], "left_anti"))
-    parties = outsiders.groupBy("crowd").agg(slices.alias("parties"))
-    visitors = lookup(outsiders, parties, "crowd", "key").withColumns(
-        {
-            "party": F.expr("pmod(xxhash64(key), parties)"),
-            "slice": F.expr("explode(sequence(0L, slices - 1))"),
-        }
-    )
-    hosts = lookup(members, parties, "crowd", "key")
-    hosts = hosts.withColumn("party", F.expr("explode(sequence(0L, parties - 1))"))
-    tiles = visitors.unionByName(hosts).withColumn("group", F.xxhash64("crowd", "slice", "party"))
-    return near_links.unionByName(_search_groups(tiles, settings))
+    links = settle(_search_groups(seated, settings, F.expr("key != typical")))
+    followers = links.selectExpr("`group`", "key", "hub AS typical", "true AS follows")
+    others = seated.where("key != typical").join(followers, ["group", "key", "typical"], "left")
+    return links, settle(others.select(*_CROWD_COLUMNS, "follows").fillna({"follows": False}))
+
+
+def _link_outsiders(members: DataFrame, hosts: DataFrame, settings: ChosenPath) -> DataFrame:
+    """Search each party of a crowd's outsiders together with each slice of its ``hosts``."""
+    visitors = members.where("NOT follows")
+    parties = visitors.groupBy("crowd").agg(_slices(settings).alias("parties"))
+    plans = parties.join(hosts.groupBy("crowd").agg(_slices(settings).alias("slices")), "crowd")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        everywhere = F.explode(F.expr(f"sequence(0L, {other} - 1)"))
+        seats = {own: F.pmod(F.xxhash64("key"), own), other: everywhere}
+        return lookup(rows, plans, "crowd", "key").withColumns(seats)
+
+    tiles = dealt(visitors, "parties", "slices").unionByName(dealt(hosts, "slices", "parties"))
+    tiles = tiles.withColumn("group", F.xxhash64("crowd", "slices", "parties"))
+    return _search_groups(tiles, settings)
+
+
+def _link_crowds(crowds: DataFrame, settings: ChosenPath) -> Iterator[DataFrame]:
+    """The links within crowds: groups of near copies that branching can't split or a task hold.
+
+    Those who follow a crowd's most typical member are one component and need not meet again. The
+    outsiders visit all slices, unless they would take several tasks and the followers are a large
+    family too. Then only the border between the two meets, and the outsiders are the next crowd.
+    """
+    weight, family = F.expr(f"sum({_WEIGHT})"), F.expr(f"sum(if(follows, {_WEIGHT}, 0))")
+    peels = (weight - family > settings.task_shingles) & (family >= weight * _PEELED_SHARE)
+    while True:
+        links, members = _link_to_typical(_hopeful_members(crowds, settings), settings)
+        yield links
+        plans = settle(members.groupBy("crowd").agg(peels.alias("peels")).where("peels"))
+        whole, peeled = (members.join(plans, "crowd", how) for how in ("left_anti", "left_semi"))
+        yield _link_outsiders(whole, whole, settings)
+        if plans.isEmpty():
+            return
+        border = _border_members(peeled, settings)
+        yield _link_outsiders(border, border.where("follows"), settings)
+        crowds = peeled.where("NOT follows").select(*_CROWD_COLUMNS)
 
 
 def _links(corpus: Corpus, sets: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -139,12 +192,11 @@ def _links(corpus: Corpus, sets: DataFrame, settings: ChosenPath) -> DataFrame:
         listed = nodes.groupBy("group", "key").agg(F.collect_list("node").alias("nodes"))
         return listed.join(corpus.texts, "key")
 
-    links = _search_groups(with_texts(members.where("fits")), settings)
+    links = [_search_groups(with_texts(members.where("fits")), settings)]
     if not (crowded := members.where("NOT fits")).isEmpty():
         crowds = with_texts(crowded).join(sets.select("key", "size"), "key")
-        crowds = settle(crowds.withColumnRenamed("group", "crowd"))
-        links = links.unionByName(_link_crowds(crowds, settings))
-    return settle(links.select("key", "hub").distinct())
+        links += _link_crowds(settle(crowds.withColumnRenamed("group", "crowd")), settings)
+    return settle(reduce(DataFrame.unionByName, links).select("key", "hub").distinct())
 
 
 def find_near_duplicates(documents: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFrame:

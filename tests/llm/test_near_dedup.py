@@ -1,8 +1,12 @@
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from riskloom.llm import chosen_path, near_dedup
 from riskloom.llm.chosen_path import ChosenPath, GroupSearch
 from riskloom.llm.near_dedup import find_near_duplicates
 from tests.llm.brute_force import first_linked, shingles_of
@@ -29,6 +33,12 @@ def families() -> list[str]:
     return texts
 
 
+def rival_families(size: int) -> list[str]:
+    """Two made-up families of near copies, each just under the threshold to the other."""
+    endings = prose(2, 20), prose(3, 20)
+    return [" ".join([f"x{n}", *prose(1, 104), *endings[n % 2]]) for n in range(2 * size)]
+
+
 @pytest.mark.parametrize(
     "settings",
     [ChosenPath(leaf_documents=4), ChosenPath(task_shingles=2000)],
@@ -48,6 +58,38 @@ def test_an_exhaustive_search_misses_no_link():
     assert search.run([None] * len(texts)) == first_linked(texts)
 
 
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(15, 30)), min_size=1, max_size=25))
+def test_an_exhaustive_search_follows_chains_of_excerpts(excerpts):
+    texts = [" ".join(prose(0, 42)[start : start + size]) for start, size in excerpts]
+    search = GroupSearch(ChosenPath(), ChosenPath().shingle_sets(pa.array(texts)))
+    assert search.run([None] * len(texts)) == first_linked(texts)
+
+
+def test_a_task_closes_rival_families_in_a_few_passes(monkeypatch):
+    monkeypatch.setattr(chosen_path, "intersections", Mock(wraps=chosen_path.intersections))
+    search = GroupSearch(ChosenPath(), ChosenPath().shingle_sets(pa.array(rival_families(300))))
+    assert search.run([None] * 600) == [0, 1] * 300
+    assert chosen_path.intersections.call_count <= 4
+
+
+def test_rival_families_beyond_a_task_are_not_paired_slice_by_slice(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_search_groups", Mock(wraps=near_dedup._search_groups))
+    table, settings = documents(spark, rival_families(300)), ChosenPath(task_shingles=2000)
+    rows = in_document_order(find_near_duplicates(table, settings))
+    assert [row["component_id"] for row in rows] == [0, 1] * 300
+    searched = sum(call.args[0].count() for call in near_dedup._search_groups.call_args_list)
+    assert searched < 4 * len(rows)
+
+
+def test_one_link_between_the_fringes_of_rival_families_joins_them(spark):
+    # Each of these two is linked to its own family and to the other one of the two, nothing else.
+    fringes = [" ".join(prose(4, 30) + prose(1, 104) + prose(seed, 20)) for seed in (2, 3)]
+    texts = rival_families(100) + fringes
+    assert len(set(first_linked(texts[:-1]))) == 2
+    found = find_near_duplicates(documents(spark, texts), ChosenPath(task_shingles=1000))
+    assert [row["component_id"] for row in in_document_order(found)] == [0] * len(texts)
+
+
 def test_the_trees_reach_their_recall_on_the_threshold():
     settings = ChosenPath(recall=0.9, leaf_documents=2)
     texts = [" ".join(prose(0, 50) + prose(n, size)) for n in range(1, 201) for size in (54, 29)]
