@@ -3,24 +3,32 @@
 A seed hashes only the tokens that a fixed mask selects, so it survives substitutions elsewhere.
 Benchmark and training seeds are joined, and each hit is verified on the tokens around it. The
 masks are lossless: wherever the substitutions fall in a window, one of them steps over all.
+
+A seed of a question template is in thousands of items, and maybe in a third of all documents. Its
+hits are not paired up. They get finer seeds, which skip nothing but the substitutions themselves.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_binaries, flat_bytes, multipliers, text_chunks
+from riskloom.llm.arrays import as_binaries, flat_bytes, in_chunks, multipliers, text_chunks
 from riskloom.llm.bloom import BloomFilter
-from riskloom.llm.corpus import Corpus
+from riskloom.llm.corpus import Corpus, settle
 from riskloom.llm.words import Words
 
 _SEEDS = "seed bigint, context binary"
 
+# Exact seeds are made from this many bytes of contexts at a time; each context has hundreds.
+_REFINING_BYTES = 128 << 10
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -28,11 +36,15 @@ class SpacedSeeds:
 
     In a mask, 1 marks a token that is hashed and 0 one that is ignored. An item shorter than a
     window must occur whole and unchanged; one shorter than every mask is never matched.
+
+    A hit is verified against ``most_contexts`` places of the benchmark at most. A seed with more
+    gives way to exact seeds, with the same result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
+    most_contexts: int = 64
 
     def __post_init__(self):
         if any(len(mask) > self.window or set(mask) - {"0"} != {"1"} for mask in self.masks):
@@ -85,12 +97,30 @@ class SpacedSeeds:
                 "context": as_binaries(context.ravel(), np.arange(len(text) + 1) * around.shape[1]),
             }
 
+    def _tokens_of(self, contexts: pa.Array) -> np.ndarray:
+        return flat_bytes(contexts)[0].view(np.uint64).reshape(-1, self.slack + self.window)
+
+    def refine(self, contexts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The exact seeds of some contexts: where two are equal, their windows are an overlap.
+
+        A window has one for each choice of tokens to ignore, and a shorter item's length has one.
+        Returns each one's context, its window's start from the hit, its length, and the seed.
+        """
+        tokens, found = self._tokens_of(contexts), []
+        for length in range(self.window - self.slack, self.window + 1):
+            choices = combinations(range(length), self.substitutions * (length == self.window))
+            masks = [[place not in ignored for place in range(length)] for ignored in choices]
+            weights = np.array(masks) * multipliers(length, seed=-length)
+            windows = sliding_window_view(tokens[:, : self.slack + length], length, axis=1)
+            rows, shifts = np.nonzero(windows.all(axis=2))
+            seeds = (windows[rows, shifts] @ weights.T).ravel()
+            rows, starts = (np.repeat(own, len(masks)) for own in (rows, shifts - self.slack))
+            found.append((rows, starts, np.full(len(seeds), length), seeds))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
     def verify(self, hits: pa.RecordBatch) -> pa.RecordBatch:
         """The token span of the windows around each hit that really are overlaps, if any are."""
-        training, test = (
-            flat_bytes(hits[name])[0].view(np.uint64).reshape(-1, self.slack + self.window)
-            for name in ("context", "item_context")
-        )
+        training, test = self._tokens_of(hits["context"]), self._tokens_of(hits["item_context"])
         faults = np.where((training == 0) | (test == 0), self.window, training != test)
         faults = np.pad(faults.cumsum(axis=1), ((0, 0), (1, 0)))
         length, shifts = hits["length"].to_numpy(), np.arange(self.slack + 1)
@@ -125,19 +155,21 @@ def _benchmark_seeds(benchmark: DataFrame, seeding: SpacedSeeds) -> DataFrame:
     )
 
 
-def overlap_spans(corpus: Corpus, benchmark: DataFrame, seeding: SpacedSeeds) -> DataFrame:
-    """Verified overlaps as ``key``, ``item_id`` and the document's tokens ``start`` to ``end``."""
-    test_seeds = _benchmark_seeds(benchmark, seeding)
-    known = BloomFilter(test_seeds.select("seed"))
+def _hits(
+    seeding: SpacedSeeds, known: BloomFilter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The seeds of keyed texts that may be ``known``, with their positions and contexts."""
+    for chunk in text_chunks(batches):
+        for seeds in seeding.extract(chunk["text"], known):
+            keys = chunk["key"].take(seeds["text"])
+            columns = [keys, seeds["position"], seeds["seed"], seeds["context"]]
+            yield pa.record_batch(columns, ["key", "position", "seed", "context"])
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            for seeds in seeding.extract(chunk["text"], known):
-                keys = chunk["key"].take(seeds["text"])
-                columns = [keys, seeds["position"], seeds["seed"], seeds["context"]]
-                yield pa.record_batch(columns, ["key", "position", "seed", "context"])
 
-    training_seeds = corpus.texts.mapInArrow(extract, f"key bigint, position bigint, {_SEEDS}")
+def _verified_spans(corpus: Corpus, test_seeds: DataFrame, seeding: SpacedSeeds) -> DataFrame:
+    """The overlaps around these seeds, by comparing each hit with each of its seed's contexts."""
+    hits = partial(_hits, seeding, BloomFilter(test_seeds.select("seed")))
+    training_seeds = corpus.texts.mapInArrow(hits, f"key bigint, position bigint, {_SEEDS}")
     # Nothing above needs a seed's rows together, so adaptive execution splits a much-leaked one.
     return training_seeds.join(test_seeds, "seed").mapInArrow(
         lambda batches: map(seeding.verify, batches),
@@ -145,6 +177,52 @@ def overlap_spans(corpus: Corpus, benchmark: DataFrame, seeding: SpacedSeeds) ->
     )
 
 
+def _exact_test_seeds(test_seeds: DataFrame, seeding: SpacedSeeds) -> DataFrame:
+    """The different exact seeds around these seeds, each with the first item that has it."""
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in in_chunks(batch, batch["item_context"], _REFINING_BYTES):
+                rows, _, lengths, seeds = seeding.refine(chunk["item_context"])
+                exact = {"seed": seeds.view(np.int64), "item_id": chunk["item_id"].take(rows)}
+                yield pa.record_batch(exact).filter(lengths == chunk["length"].to_numpy()[rows])
+
+    refined = test_seeds.mapInArrow(refine, "seed bigint, item_id bigint")
+    return settle(refined.groupBy("seed").agg(F.min("item_id").alias("item_id")))
+
+
+def _exact_spans(corpus: Corpus, test_seeds: DataFrame, seeding: SpacedSeeds) -> DataFrame:
+    """The overlaps around these seeds, by a join in which a window meets one row per exact seed."""
+    exact_seeds = _exact_test_seeds(test_seeds, seeding)
+    coarse = BloomFilter(test_seeds.select("seed").distinct())
+    exact = BloomFilter(exact_seeds.select("seed"))
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hits in _hits(seeding, coarse, batches):
+            for chunk in in_chunks(hits, hits["context"], _REFINING_BYTES):
+                refined = seeding.refine(chunk["context"])
+                likely = exact.candidates(refined[-1])
+                rows, starts, lengths, seeds = (column[likely] for column in refined)
+                starts += chunk["position"].to_numpy()[rows]
+                columns = [chunk["key"].take(rows), starts, starts + lengths, seeds.view(np.int64)]
+                found = pa.table(columns, ["key", "start", "end", "seed"])
+                different = found.group_by(found.column_names, use_threads=False).aggregate([])
+                yield from different.to_batches()
+
+    windows = corpus.texts.mapInArrow(refine, "key bigint, start bigint, end bigint, seed bigint")
+    matched = windows.join(exact_seeds, "seed").groupBy("key", "start", "end")
+    return matched.agg(F.min("item_id").alias("item_id"))
+
+
+def overlap_spans(corpus: Corpus, benchmark: DataFrame, seeding: SpacedSeeds) -> DataFrame:
+    """Verified overlaps as ``key``, ``item_id`` and the document's tokens ``start`` to ``end``."""
+    test_seeds = settle(_benchmark_seeds(benchmark, seeding))
+    stock = settle(test_seeds.groupBy("seed").count().where(F.col("count") > seeding.most_contexts))
+    rare, common = (test_seeds.join(stock, "seed", how) for how in ("left_anti", "left_semi"))
+    spans = _verified_spans(corpus, rare, seeding)
+    return spans if stock.isEmpty() else spans.unionByName(_exact_spans(corpus, common, seeding))
+
+
 def flag_contamination(
     documents: DataFrame, benchmark: DataFrame, seeding: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:

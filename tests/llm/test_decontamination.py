@@ -2,7 +2,8 @@ from itertools import combinations
 
 import pytest
 
-from riskloom.llm.decontamination import SpacedSeeds, flag_contamination
+from riskloom.llm.corpus import Corpus
+from riskloom.llm.decontamination import SpacedSeeds, flag_contamination, overlap_spans
 from tests.llm.brute_force import overlaps
 from tests.llm.builders import (
     documents,
@@ -23,7 +24,8 @@ def replaced(words: list[str], places) -> str:
     return " ".join("other" if place in places else word for place, word in enumerate(words))
 
 
-def test_flags_match_brute_force(spark):
+@pytest.mark.parametrize("most_contexts", [64, 1, 0], ids=["verified", "mixed", "exact seeds"])
+def test_flags_match_brute_force(spark, most_contexts):
     items = [text(1, 13), text(2, 40), text(3, 8), text(4, 6), text(2, 20)]
     every_two = [replaced(prose(1, 13), places) for places in combinations(range(13), 2)]
     leaks = [
@@ -40,7 +42,8 @@ def test_flags_match_brute_force(spark):
         " ".join(prose(1, 13)[7:]),
     ]
     texts = every_two + leaks + others
-    rows = in_document_order(flag_contamination(documents(spark, texts), benchmark(spark, items)))
+    table, seeding = documents(spark, texts), SpacedSeeds(most_contexts=most_contexts)
+    rows = in_document_order(flag_contamination(table, benchmark(spark, items), seeding))
     assert all(row["contaminated"] for row in rows[: len(every_two)])
     assert [row["contaminated"] for row in rows[-7:]] == [False, True, True] + [False] * 4
     for row, found in zip(rows, (overlaps(own, items) for own in texts), strict=True):
@@ -48,17 +51,31 @@ def test_flags_match_brute_force(spark):
         assert row["overlap_tokens"] == len(set().union(*found.values()))
 
 
+def test_a_shared_template_does_not_pair_every_item_with_every_document(spark):
+    items = [f"{text(0, 12)} item{number} {text(number, 5)}" for number in range(1, 201)]
+    quoting = [f"{text(0, 12)} page{number} {text(900 + number, 5)}" for number in range(50)]
+    texts = [*quoting, f"{text(0, 8)} {text(999, 9)}", items[77]]
+    table, tests = documents(spark, texts), benchmark(spark, items)
+    rows = in_document_order(flag_contamination(table, tests))
+    for row, found in zip(rows, (overlaps(own, items) for own in texts), strict=True):
+        assert row["first_item"] == min(found, default=None)
+        assert row["overlap_tokens"] == len(set().union(*found.values()))
+    assert overlap_spans(Corpus(table), tests, SpacedSeeds()).count() < 5 * len(texts)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("1111111", "111010111"))
 
 
-def test_odd_rows_and_empty_tables(spark):
+@pytest.mark.parametrize("most_contexts", [64, 0], ids=["verified", "exact seeds"])
+def test_odd_rows_and_empty_tables(spark, most_contexts):
+    seeding = SpacedSeeds(most_contexts=most_contexts)
     far_end = " ".join(prose(1, 60_000)[-13:])
     items = benchmark(spark, [None, "", far_end, text(2, 30), text(2, 30)], [0, 1, None, 7, 7])
-    rows = odd_results(flag_contamination(odd_documents(spark, "contaminated"), items))
+    rows = odd_results(flag_contamination(odd_documents(spark, "contaminated"), items, seeding))
     assert [row["overlap_tokens"] for row in rows] == [0, 0, 0, 13, 30, 30, 0, 30]
     assert [row["first_item"] for row in rows if row["contaminated"]] == [None, 7, 7, 7]
-    assert flag_contamination(documents(spark, []), items).isEmpty()
-    unchecked = flag_contamination(documents(spark, [far_end]), benchmark(spark, []))
+    assert flag_contamination(documents(spark, []), items, seeding).isEmpty()
+    unchecked = flag_contamination(documents(spark, [far_end]), benchmark(spark, []), seeding)
     assert not unchecked.first().contaminated
