@@ -1,9 +1,9 @@
 import random
 from unittest.mock import Mock
 
+import hypothesis
 import pyarrow as pa
 import pytest
-from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.llm import chosen_path, near_dedup
@@ -58,7 +58,8 @@ def test_an_exhaustive_search_misses_no_link():
     assert search.run([None] * len(texts)) == first_linked(texts)
 
 
-@given(st.lists(st.tuples(st.integers(0, 12), st.integers(15, 30)), min_size=1, max_size=25))
+@hypothesis.settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@hypothesis.given(st.lists(st.tuples(st.integers(0, 12), st.integers(15, 30)), min_size=1))
 def test_an_exhaustive_search_follows_chains_of_excerpts(excerpts):
     texts = [" ".join(prose(0, 42)[start : start + size]) for start, size in excerpts]
     search = GroupSearch(ChosenPath(), ChosenPath().shingle_sets(pa.array(texts)))
