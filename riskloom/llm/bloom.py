@@ -11,6 +11,10 @@ from riskloom.llm.arrays import as_lists
 _BITS_PER_HASH = 256
 _MOST_BITS = 1 << 29
 
+# A filter that sifts rows is part of the plan, which the driver copies for each stage and every
+# task unpacks anew. It therefore stays within 2 MB, however many hashes it knows.
+_MOST_SIFTING_BITS = 1 << 24
+
 # Each half of a hash names one bit; these shifts bring the halves to the top.
 _HALVES = (0, 32)
 
@@ -18,8 +22,8 @@ _HALVES = (0, 32)
 class BloomFilter:
     """Knows the 64-bit hashes in a one-column table. Too many of them only let more others pass."""
 
-    def __init__(self, hashes: DataFrame):
-        bits = min(_BITS_PER_HASH * max(hashes.count(), 1), _MOST_BITS)
+    def __init__(self, hashes: DataFrame, most_bits: int = _MOST_BITS):
+        bits = min(_BITS_PER_HASH * max(hashes.count(), 1), most_bits)
         self._shift = 64 - (bits - 1).bit_length()
         filled = (
             hashes.select(F.explode(F.array(self._bits_of(hashes[0]))).alias("bit"))
@@ -54,7 +58,11 @@ class BloomFilter:
 
 
 def listed_documents(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``listed``. Hardly any other's text is shuffled."""
+    """The documents whose ``doc_id`` is in ``listed``.
+
+    The join decides, and never gathers the ids on the driver. The filter ahead of it only spares
+    the shuffle other documents' texts: nearly all at a million ids, and fewer as the list grows.
+    """
     id_hash = F.xxhash64(F.col("doc_id").cast("bigint"))
-    likely = BloomFilter(listed.select(id_hash)).sift(documents, id_hash)
-    return likely.join(listed.select("doc_id"), "doc_id", "left_semi")
+    likely = BloomFilter(listed.select(id_hash), _MOST_SIFTING_BITS).sift(documents, id_hash)
+    return likely.join(listed.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 
 from riskloom.llm.arrays import multipliers
@@ -16,3 +18,18 @@ def test_exactly_the_listed_documents_are_taken(spark):
     listed = spark.createDataFrame([(4,), (4,), (-5,), (None,), (77,)], "doc_id int")
     rows = in_document_order(listed_documents(odd_documents(spark), listed))
     assert [row["doc_id"] for row in rows] == [-5, 4, 4]
+
+
+def test_a_long_list_is_matched_exactly_in_bounded_memory(spark, capsys):
+    documents = spark.range(1_200_000).toDF("doc_id")
+    listed = spark.range(0, 1_200_000, 2).toDF("doc_id")
+    tracemalloc.start()
+    try:
+        taken = listed_documents(documents, listed)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 16 << 20
+    taken.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert taken.selectExpr("count(*)", "max(doc_id % 2)").first() == (600_000, 0)
