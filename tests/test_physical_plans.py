@@ -8,12 +8,12 @@ from riskloom.jobs.stores import DecisionLog, account_state_table
 from riskloom.model.bundle import load_model
 from riskloom.operators import validation
 from riskloom.operators.keys import among
-from riskloom.operators.scoring import score_requests
+from riskloom.operators.scoring import SCORED_REQUESTS, score_requests
 from riskloom.plans import cases, dashboard
 from riskloom.plans.accounts import requests_and_states
 from riskloom.schemas import SCORED_EVENTS
 from riskloom.sources.inputs import load, locate
-from tests.builders import event, frame
+from tests.builders import deliver, event, frame
 
 
 @pytest.fixture
@@ -54,6 +54,15 @@ def test_a_micro_batch_seeks_its_own_keys_and_never_reads_the_log(
     assert re.search(r"PartitionFilters: .*log_date#\d+ = 2025-01-10", plan_of(one_date))
 
 
+def test_the_log_shuffles_no_unrounded_shapley_values(spark, tmp_path, output, plan_of):
+    explained = event(1, shap_values={"amount": 0.123456, "hour": -2.0})
+    events = spark.read.parquet(deliver(tmp_path / "events", SCORED_REQUESTS, [explained]))
+    additions = DecisionLog(spark, output).additions(events)
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan_of(additions), re.MULTILINE)
+    assert shuffled and not [columns for columns in shuffled if "shap_values" in columns]
+    assert additions.first().shap_values == '{"amount":0.1235,"hour":-2.0}'
+
+
 def test_filtering_on_validity_parses_no_payload_again(spark, small_data, plan_of):
     checked = validation.check_messages(load(spark, small_data, "txn_messages"))
     valid = plan_of(validation.valid_transactions(checked))

@@ -37,6 +37,12 @@ def test_a_label_is_written_once_and_a_stopped_write_not_at_all(spark, tmp_path,
     assert column(spark.read.parquet(table.location), "value", by="commit") == [1, 4]
 
 
+def test_random_ids_are_stored_in_far_less_than_their_text(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key", "0 AS value")
+    Table(spark, str(tmp_path), PAIRS).append("ids", rows)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * 32 * 20_000
+
+
 def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 2)
     table = Table(spark, str(tmp_path), PAIRS, key=["key"])
