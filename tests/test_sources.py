@@ -1,10 +1,12 @@
+import time
 import uuid
+from functools import partial
 
 import pytest
 
 from riskloom.operators.keys import among
 from riskloom.schemas import CASES, DECISIONS, RAW_MESSAGES
-from riskloom.session import MAX_SOUGHT_KEYS, checkpoint_root, materialize
+from riskloom.session import MAX_SOUGHT_KEYS, checkpoint_root, concurrently, materialize
 from riskloom.sources import database, tables
 from riskloom.sources.dated_log import DatedLog, files_by_date
 from riskloom.sources.files import SharedPath
@@ -43,6 +45,19 @@ def test_random_ids_are_stored_in_far_less_than_their_text(spark, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * 32 * 20_000
 
 
+def test_appends_that_finish_together_are_all_read(spark, tmp_path, monkeypatch):
+    publish = SharedPath.publish_as
+
+    def slowly(staged: SharedPath, target: SharedPath) -> None:
+        time.sleep(1)
+        publish(staged, target)
+
+    monkeypatch.setattr(SharedPath, "publish_as", slowly)
+    table = Table(spark, str(tmp_path), PAIRS)
+    concurrently(spark, *(partial(table.append, f"w{n}", pairs(spark, ("a", n))) for n in range(3)))
+    assert column(table.read(), "value", by="value") == [0, 1, 2]
+
+
 def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 2)
     table = Table(spark, str(tmp_path), PAIRS, key=["key"])
