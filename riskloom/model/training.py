@@ -1,16 +1,18 @@
-"""Fitting the boosted trees with MLlib, and turning the result into a model bundle."""
+"""Fitting the boosted trees into a model bundle, or into a classifier for MLlib pipelines."""
 
 import json
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.model.boosting import boosted_trees
 from riskloom.model.bundle import ModelBundle, Node
-from riskloom.model.preparation import FRAUD, LEGITIMATE, SEED, Scaler
+from riskloom.model.preparation import FRAUD, LABELS, LEGITIMATE, SEED, Scaler
 from riskloom.schemas import FEATURES
 from riskloom.session import checkpoint_root, scratch_folder
 
@@ -33,9 +35,17 @@ class BoostingSettings:
     seed: int = SEED
     # Fraud sits in the far tails of amount and distance, which takes fine bins to resolve.
     bins: int = 256
-    # MLlib doesn't penalise leaf values, so tiny leaves would learn mislabelled rows by heart.
+    # Leaf values aren't penalised, so tiny leaves would learn mislabelled rows by heart.
     min_leaf_rows: int = 20
 
+    def __post_init__(self) -> None:
+        for name, least in {"trees": 1, "depth": 0, "bins": 2, "min_leaf_rows": 1}.items():
+            if getattr(self, name) < least:
+                raise ValueError(f"{name} must be at least {least}")
+        for name in ("learning_rate", "row_sample", "column_sample"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ValueError(f"{name} must be above 0 and at most 1")
+
     @classmethod
     def from_json(cls, text: str) -> "BoostingSettings":
         """Read settings from a JSON object of their fields; absent ones keep their defaults."""
@@ -54,28 +64,42 @@ def _task_count(rows: int) -> int:
     return math.ceil(max(math.sqrt(rows / TASK_COST_IN_ROWS), rows / MAX_ROWS_PER_TASK))
 
 
-def fit_classifier(
-    train: DataFrame, scaler: Scaler, settings: BoostingSettings
-) -> GBTClassificationModel:
-    """Fit on scaled features, with each fraud row weighted by legitimate rows per fraud row."""
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    sizes = dict(train.groupBy("label").count().collect())
-    if not sizes:
+def _classes(train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """By label, the number of rows and their weight: for fraud, legitimate rows per fraud row."""
+    counts = dict(train.groupBy("label").count().collect())
+    if not counts:
         raise ValueError("there are no usable rows to train on")
-    fraud_weight = sizes[LEGITIMATE] / sizes[FRAUD] if len(sizes) == 2 else 1.0
-    # MLlib samples rows by position, so a fixed layout makes the fit independent of the input's
-    # files. The checkpoint keeps that layout if an executor is lost, and keeps every stage small.
-    examples = (
-        train.repartition(_task_count(sum(sizes.values())), "row_id")
+    sizes, weights = np.array([counts.get(label, 0) for label in LABELS]), np.ones(len(LABELS))
+    if sizes.all():
+        weights[FRAUD] = sizes[LEGITIMATE] / sizes[FRAUD]
+    return sizes, weights
+
+
+def _examples(train: DataFrame, scaler: Scaler, rows: int) -> DataFrame:
+    """The scaled features and the label.
+
+    Rows are sampled by position, so a fixed layout makes the fit independent of the input's files.
+    The checkpoint keeps that layout if an executor is lost, and keeps every stage small.
+    """
+    checkpoint_root(train.sparkSession)
+    return (
+        train.repartition(_task_count(rows), "row_id")
         .sortWithinPartitions("row_id")
-        .select(
-            array_to_vector(F.array(*scaler.columns().values())).alias("features"),
-            "label",
-            F.when(F.col("label") == FRAUD, fraud_weight).otherwise(1.0).alias("weight"),
-        )
+        .select(*(column.alias(name) for name, column in scaler.columns().items()), "label")
         .checkpoint()
     )
+
+
+def fit_classifier(
+    train: DataFrame, scaler: Scaler, settings: BoostingSettings
+) -> GBTClassificationModel:
+    """The trees of ``fit_model`` as an MLlib model, which takes much longer on many rows."""
+    sizes, weights = _classes(train)
+    examples = _examples(train, scaler, sizes.sum()).select(
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+        "label",
+        F.lit(weights.tolist())[F.col("label")].alias("weight"),
+    )
     classifier = GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -122,4 +146,6 @@ def as_bundle(
 def fit_model(train: DataFrame, version: str, settings: BoostingSettings) -> ModelBundle:
     """Learn scaler, class weights and trees from ``train`` alone."""
     scaler = Scaler.fit(train)
-    return as_bundle(train.sparkSession, fit_classifier(train, scaler, settings), scaler, version)
+    sizes, weights = _classes(train)
+    nodes = boosted_trees(_examples(train, scaler, sizes.sum()), sizes, weights, settings)
+    return ModelBundle(version, MODEL_TYPE, FEATURES, scaler.means, scaler.scales, 0.0, nodes)
