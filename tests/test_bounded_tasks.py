@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom import session
 from riskloom.operators.scoring import score_requests
 from riskloom.schemas import ACCOUNT_STATES, REQUESTS
+from riskloom.streaming.monitoring import stream_scoring_delay
 from riskloom.streaming.scoring import stream_scores
 from tests.builders import deliver, frame, request, small_model
 from tests.comparison import assert_same_rows
@@ -59,3 +60,15 @@ def test_a_large_batch_is_scored_stored_and_read_in_small_tasks(narrow, topic, m
     expected = score_requests(*inputs, small_model()).drop("processing_time_ms")
     assert_same_rows(scorer.events.read().select(*expected.columns), expected)
     assert scorer.log.decisions.read().count() == len(HISTORY + last)
+
+
+def test_all_that_one_late_request_overtakes_is_rescored_in_small_tasks_and_timed_once(
+    narrow, topic, models, output
+):
+    history = [row | {"account_id": "busy"} for row in HISTORY]
+    for rows in (history, [request(241, 0, account_id="busy")]):
+        scorer = stream_scores(narrow, deliver(topic, REQUESTS, rows), models, output)
+    rescored = scorer.events.written_under("scoring-1")
+    assert rescored.count() == 241 and largest(rescored, F.input_file_name()) <= 3 * TASK_ROWS
+    delays = stream_scoring_delay(narrow, scorer.events.location, output).read()
+    assert delays.where("window_seconds = 60").agg(F.sum("samples")).first() == (4 * 241,)
