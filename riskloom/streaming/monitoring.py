@@ -13,7 +13,7 @@ from riskloom.operators.corrections import LIVE_COLUMNS, counter_changes, first_
 from riskloom.operators.dashboard import rule_hits, top_rules
 from riskloom.operators.window_metrics import BOARD, BOARD_TOTALS, WindowMetric, with_running_totals
 from riskloom.schemas import SCORED_EVENTS
-from riskloom.session import cached
+from riskloom.session import cached, in_bounded_tasks
 from riskloom.sources.tables import Table
 from riskloom.sources.topics import read_topic
 from riskloom.streaming.runner import run_stream
@@ -32,10 +32,11 @@ def _read_events(spark: SparkSession, events: str) -> DataFrame:
     return read_topic(spark, events, SCORED_EVENTS | LIVE_COLUMNS)
 
 
-def _from_oldest_event(batch: DataFrame) -> Column:
-    """Holds for the windows that end after the batch's oldest event, and reaches the scan."""
-    (oldest_us,) = batch.agg(F.min(F.unix_micros("scored_at"))).first()
-    return F.col("window_end") > F.timestamp_micros(F.lit(oldest_us).cast("bigint"))
+def _windows_of(batch: DataFrame, metric: WindowMetric) -> tuple[DataFrame, Column]:
+    """A batch's counters, and a scan filter for the windows that end after its oldest event."""
+    oldest_us, count = batch.agg(F.min(F.unix_micros("scored_at")), F.count("*")).first()
+    is_affected = F.col("window_end") > F.timestamp_micros(F.lit(oldest_us).cast("bigint"))
+    return metric.count_windows(in_bounded_tasks(batch, count)), is_affected
 
 
 def _keep_metric(
@@ -44,8 +45,9 @@ def _keep_metric(
     table = Table(events.sparkSession, f"{output}/{name}", metric.schema, metric.key)
 
     def write_batch(label: str, batch: DataFrame) -> None:
-        with cached(metric.count_windows(batch)) as added:
-            stored = table.read(_from_oldest_event(batch), added.select(*metric.key))
+        added, is_affected = _windows_of(batch, metric)
+        with cached(added):
+            stored = table.read(is_affected, added.select(*metric.key))
             windows = metric.add_up(added.union(stored.select(*added.columns)))
             table.upsert(label, windows.withColumns(metric.figures()))
 
@@ -85,11 +87,10 @@ def stream_board(spark: SparkSession, events: str, output: str, every: str | Non
     table = Table(spark, f"{output}/monitoring_board", schema, BOARD.key)
 
     def write_batch(label: str, batch: DataFrame) -> None:
-        stored, is_affected = table.read(), _from_oldest_event(batch)
+        added, is_affected = _windows_of(batch, BOARD)
         totals = (f"coalesce(max({name}), 0) AS {name}" for name in BOARD_TOTALS)
-        earlier = stored.where(~is_affected).selectExpr(*totals).first().asDict()
-        added = BOARD.count_windows(batch)
-        affected = stored.where(is_affected).select(*added.columns)
+        earlier = table.read(~is_affected).selectExpr(*totals).first().asDict()
+        affected = table.read(is_affected).select(*added.columns)
         with cached(BOARD.add_up(added.union(affected))) as windows:
             table.upsert(label, with_running_totals(windows, earlier).withColumns(BOARD.figures()))
 

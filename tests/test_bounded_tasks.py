@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom import session
 from riskloom.operators.scoring import score_requests
+from riskloom.operators.window_metrics import BOARD, with_running_totals
 from riskloom.schemas import ACCOUNT_STATES, REQUESTS
 from riskloom.streaming.monitoring import stream_scoring_delay
 from riskloom.streaming.scoring import stream_scores
+from riskloom.streaming.service import run_live_board
 from tests.builders import deliver, frame, request, small_model
 from tests.comparison import assert_same_rows
 
@@ -72,3 +74,11 @@ def test_all_that_one_late_request_overtakes_is_rescored_in_small_tasks_and_time
     assert rescored.count() == 241 and largest(rescored, F.input_file_name()) <= 3 * TASK_ROWS
     delays = stream_scoring_delay(narrow, scorer.events.location, output).read()
     assert delays.where("window_seconds = 60").agg(F.sum("samples")).first() == (4 * 241,)
+
+
+def test_the_board_deals_a_large_batch_out_over_more_tasks(narrow, topic, models, output):
+    board = run_live_board(narrow, deliver(topic, REQUESTS, HISTORY), models, output).read()
+    assert largest(board, F.input_file_name()) <= board.count() / 4
+    events = stream_scores(narrow, str(topic), models, output).events.read()
+    expected = with_running_totals(BOARD.over(events))
+    assert_same_rows(board, expected)
