@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from riskloom.model import tree_growth
 from riskloom.model.bundle import Node
 from riskloom.model.tree_growth import (
+    ROWS,
     SUM,
     WEIGHT,
     Splits,
@@ -30,6 +31,7 @@ from riskloom.model.tree_growth import (
     bin_edges,
     histogram,
     moved,
+    remainder,
     residuals,
     variance,
 )
@@ -49,6 +51,9 @@ TASK_MULTIPLE = 12
 # The bits of one mask byte. Margins are checkpointed whenever a mask is used up.
 TREES_PER_MASK = 8
 MIN_EDGE_SAMPLE = 10_000
+# A node this large gets its histogram by subtraction. In a small one that would save little,
+# and the rounding errors of its ancestors would weigh more.
+MIN_SUBTRACTED_ROWS = 500_000
 
 
 class _Draws:
@@ -196,6 +201,14 @@ def _added_up(blocks: RDD, measure: Callable[..., np.ndarray], *arguments) -> np
     return blocks.map(lambda block: measure(block, *arguments)).reduce(np.add)
 
 
+def _is_subtracted(place: int, totals: dict[int, np.ndarray]) -> bool:
+    """Whether a node is large, and the larger child of its parent."""
+    if place == 1:
+        return False
+    own, sibling = ((totals[each][ROWS], each) for each in (place, place ^ 1))
+    return own > sibling and own[0] >= MIN_SUBTRACTED_ROWS
+
+
 def _grow(
     sample: RDD,
     class_weights: np.ndarray,
@@ -203,13 +216,21 @@ def _grow(
     columns: Iterator[list[int]],
     settings: "BoostingSettings",
 ) -> _Tree:
-    """Grow one tree level by level, with one pass over its sample for each."""
-    splits, totals, level = {}, {}, [1]
+    """Grow one tree level by level, with one pass over its sample for each.
+
+    Most rows lie in a few large nodes, whose histograms are their parents' less their siblings'.
+    """
+    splits, totals, histograms, level = {}, {}, {}, [1]
     starts = np.cumsum([0, *bin_counts]).tolist()
     while level:
         nodes, level = level, []
-        measured = _added_up(sample, histogram, class_weights, splits, nodes, bin_counts)
-        for place, bins in zip(nodes, measured, strict=True):
+        counted = sorted({place ^ 1 if _is_subtracted(place, totals) else place for place in nodes})
+        measured = _added_up(sample, histogram, class_weights, splits, counted, bin_counts)
+        parents, histograms = histograms, dict(zip(counted, measured, strict=True))
+        for place in nodes:
+            if place not in histograms:
+                histograms[place] = remainder(parents[place // 2], histograms[place ^ 1])
+            bins = histograms[place]
             offered = {each: bins[starts[each] : starts[each + 1]] for each in next(columns)}
             totals[place], split = best_split(offered, totals.get(place), settings.min_leaf_rows)
             if split is None or not settings.depth:
@@ -237,7 +258,9 @@ def boosted_trees(
 
     def keep(rows: RDD) -> RDD:
         # Unless blocks are pickled one by one, each zip first sends both its sides through Python.
-        cache.append(rows._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK))
+        pickled = rows._reserialize(CPickleSerializer())
+        # At a serialized level Spark would compress the pickles, and unpack them in every pass.
+        cache.append(pickled.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         return cache[-1]
 
     def keep_only(*needed: RDD) -> None:

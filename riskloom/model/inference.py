@@ -53,7 +53,7 @@ def _apply(
             for start in range(0, len(batch), _CHUNK_ROWS):
                 chunk = batch.slice(start, _CHUNK_ROWS)
                 rows = chunk.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-                result = compute(tables, tables.cells((rows - means) / scales))
+                result = compute(tables, (rows - means) / scales)
                 if chunk.null_count:
                     skipped = chunk.is_null().to_numpy(zero_copy_only=False)
                     result = result.take(pa.array(np.cumsum(~skipped) - 1, mask=skipped))
@@ -69,8 +69,8 @@ def _margin_function(model: ModelBundle) -> Callable[[TreeTables, np.ndarray], n
     """Gives, by number of trees used from 0 and by row, the margin so far."""
     base = model.base_margin
 
-    def margins(tables: TreeTables, cells: np.ndarray) -> np.ndarray:
-        terms = np.vstack([np.full(cells.shape[1], base), tables.leaf_values(cells)])
+    def margins(tables: TreeTables, rows: np.ndarray) -> np.ndarray:
+        terms = np.vstack([np.full(len(rows), base), tables.leaf_values(rows)])
         for previous, current in zip(terms, terms[1:], strict=False):
             current += previous
         return terms
@@ -88,8 +88,8 @@ def staged_margins(model: ModelBundle, features: Column) -> Column:
     """An array of the margins after the first tree, the first two, and so on."""
     margins = _margin_function(model)
 
-    def compute(tables: TreeTables, cells: np.ndarray) -> pa.Array:
-        return as_lists(margins(tables, cells)[1:].T)
+    def compute(tables: TreeTables, rows: np.ndarray) -> pa.Array:
+        return as_lists(margins(tables, rows)[1:].T)
 
     return _apply(model, features, "array<double>", compute)
 
@@ -108,19 +108,19 @@ def explanation(
     rounded if ``places`` is given. With ``base_value`` they add up to ``margin``. ``strongest``
     indexes the largest by magnitude, and ``strongest_values`` holds those at four places.
     """
-    margins = _margin_function(model)
+    base = model.base_margin
 
     def rounded(values: np.ndarray, places: int | None) -> np.ndarray:
         if places is None:
             return values
         return np.sign(values) * np.floor(np.abs(values) * 10**places + 0.5) / 10**places + 0.0
 
-    def compute(tables: TreeTables, cells: np.ndarray) -> pa.Array:
-        contributions = tables.contributions(cells)
+    def compute(tables: TreeTables, rows: np.ndarray) -> pa.Array:
+        margins, contributions = tables.explain(rows, base)
         strongest = np.argsort(-np.abs(contributions), axis=1, kind="stable")[:, :TOP_FACTORS]
         strongest_values = np.take_along_axis(contributions, strongest, axis=1)
         parts = {
-            "margin": pa.array(margins(tables, cells)[-1]),
+            "margin": pa.array(margins),
             "contributions": as_lists(rounded(contributions, places)),
             "strongest": as_lists(strongest.astype(np.int32)),
             "strongest_values": as_lists(rounded(strongest_values, 4)),

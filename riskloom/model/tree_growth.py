@@ -5,6 +5,7 @@ of some rows are their weight, their number, and weighted sums of targets and sq
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 
@@ -81,10 +82,12 @@ def histogram(
     bins, labels, targets = block
     depth, width = nodes[0].bit_length() - 1, max(bin_counts)
     place = places(bins, splits, depth)
-    # Rows that have reached a leaf go to one more slot, which is dropped.
-    size = (len(nodes) + 1) * width
-    slots = np.full(2 << depth, size - width, np.min_scalar_type(size))
-    slots[nodes] = range(0, size - width, width)
+    if len(nodes) < 1 << depth:
+        wanted = np.flatnonzero(reduce(np.logical_or, (place == node for node in nodes)))
+        bins, labels, targets, place = (each.take(wanted, axis=-1) for each in (*block, place))
+    size = len(nodes) * width
+    slots = np.zeros(2 << depth, np.min_scalar_type(size))
+    slots[nodes] = range(0, size, width)
     # Each complex number holds two of the totals, which halves the scattered additions.
     pairs = np.zeros((len(bins), 2, size), complex)
     for rows in _chunks(len(place)):
@@ -96,11 +99,18 @@ def histogram(
             cells = cells.astype(np.intp)
             np.add.at(totals[0], cells, sizes)
             np.add.at(totals[1], cells, sums)
-    by_feature = pairs.reshape(len(bins), 2, len(nodes) + 1, -1).transpose(0, 2, 3, 1)
-    used = [totals[:-1, :count] for totals, count in zip(by_feature, bin_counts, strict=True)]
+    by_feature = pairs.reshape(len(bins), 2, len(nodes), -1).transpose(0, 2, 3, 1)
+    used = [totals[:, :count] for totals, count in zip(by_feature, bin_counts, strict=True)]
     return np.ascontiguousarray(np.concatenate(used, axis=1)).view(float)
 
 
+def remainder(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """The histogram of the rows that are not in ``part``. Empty bins keep no rounding error."""
+    rest = whole - part
+    rest[rest[:, ROWS] == 0] = 0
+    return rest
+
+
 def variance(totals: np.ndarray) -> np.ndarray:
     """The weighted variance of the targets behind ``totals``."""
     weight, total = totals[..., WEIGHT], totals[..., SUM]

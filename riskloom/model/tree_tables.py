@@ -6,6 +6,7 @@ They are worked out once per cell, so a row costs about one lookup per tree.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,10 @@ import pyarrow as pa
 # Leaves share a grid as long as it has no more cells than this.
 _MAX_CELLS = 512
 
+# NumPy fetches rows of 32 bytes much faster than wider ones, so tables are cut into such strips.
+_STRIP_VALUES = 4
+_STRIP_GRIDS = 16
+
 
 def leaf_boxes(nodes, features) -> list[np.ndarray]:
     """Each tree's leaves as records: value, and per feature the range and the share of cover.
@@ -95,6 +100,27 @@ class _Grid:
         return values
 
 
+def _cell_strips(grids: tuple[_Grid, ...], starts: list[np.ndarray]) -> dict[int, np.ndarray]:
+    """For each axis that these grids cut: by range and grid, what it adds to a cell's number."""
+    strips = {}
+    for column, grid in enumerate(grids):
+        strides = np.cumprod([1, *grid.shape[:0:-1]])[::-1]
+        for axis, ranges in enumerate(starts):
+            if grid.shape[axis] > 1:
+                steps = strips.setdefault(axis, np.zeros((len(ranges), _STRIP_GRIDS), np.uint16))
+                place = np.searchsorted(grid.starts[axis], ranges, "right") - 1
+                steps[:, column] = place * strides[axis]
+    return strips
+
+
+def _value_strips(grid: _Grid, columns: np.ndarray) -> dict[int, np.ndarray]:
+    """Outputs in column 0 and Shapley values in their ``columns``, without the strips of zeros."""
+    outputs, count = grid.outputs(), len(columns) // _STRIP_VALUES + 1
+    table = np.zeros((len(outputs), count * _STRIP_VALUES))
+    table[:, 0], table[:, columns] = outputs, grid.shapley_values()
+    return {n: strip.copy() for n, strip in enumerate(np.hsplit(table, count)) if strip.any()}
+
+
 class TreeTables:
     """Looks up rows of scaled features in the grids of all trees.
 
@@ -106,39 +132,47 @@ class TreeTables:
         grids = [grid for each in enumerate(trees) for grid in _Grid(*each).split_to_fit()]
         self._tree_of_grid = [grid.tree for grid in grids]
         self._outputs = [grid.outputs() for grid in grids]
-        self._shapley_values = [grid.shapley_values() for grid in grids if explaining]
-        strides = [np.cumprod([1, *grid.shape[:0:-1]])[::-1] for grid in grids]
-        self._starts, self._steps = [], []
-        for axis in range(width):
-            starts = np.unique([-np.inf, *(s for grid in grids for s in grid.starts[axis])])
-            steps = np.zeros((len(starts), len(grids)), np.uint16)
-            for column, grid in enumerate(grids):
-                if grid.shape[axis] > 1:
-                    place = np.searchsorted(grid.starts[axis], starts, "right") - 1
-                    steps[:, column] = place * strides[column][axis]
-            self._starts.append(starts)
-            self._steps.append(steps)
-
-    def cells(self, rows: np.ndarray) -> np.ndarray:
-        """By grid and row, the number of the cell that the row is in."""
-        cells = np.zeros((len(rows), len(self._outputs)), np.uint16)
-        for values, starts, steps in zip(rows.T, self._starts, self._steps, strict=True):
-            cells += steps.take(np.searchsorted(starts, values, "right") - 1, axis=0)
-        return np.ascontiguousarray(cells.T)
-
-    def leaf_values(self, cells: np.ndarray) -> np.ndarray:
+        self._starts = [
+            np.unique([-np.inf, *(s for grid in grids for s in grid.starts[axis])])
+            for axis in range(width)
+        ]
+        self._steps = [_cell_strips(some, self._starts) for some in batched(grids, _STRIP_GRIDS)]
+        # The features that are split on least share the last strip, which many grids then lack.
+        unused = [sum(grid.shape[axis] == 1 for grid in grids) for axis in range(width)]
+        self._columns = 1 + np.argsort(unused, kind="stable").argsort()
+        self._explanations = [_value_strips(grid, self._columns) for grid in grids if explaining]
+
+    def _cells(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For one grid after the other, the number of the cell that each row is in.
+
+        Only a few grids' numbers exist at a time, so they stay in the CPU cache for any model.
+        """
+        axes = zip(self._starts, rows.T, strict=True)
+        ranges = [np.searchsorted(starts, values, "right") - 1 for starts, values in axes]
+        for number, strips in enumerate(self._steps):
+            cells = np.zeros((len(rows), _STRIP_GRIDS), np.uint16)
+            for axis, steps in strips.items():
+                cells += steps.take(ranges[axis], axis=0)
+            for cell in cells.T[: len(self._outputs) - number * _STRIP_GRIDS]:
+                yield cell.astype(np.intp)
+
+    def leaf_values(self, rows: np.ndarray) -> np.ndarray:
         """By tree and row, the value of the leaf reached."""
-        values = np.zeros((self._trees, cells.shape[1]))
+        values, cells = np.zeros((self._trees, len(rows))), self._cells(rows)
         for tree, outputs, cell in zip(self._tree_of_grid, self._outputs, cells, strict=True):
             values[tree] += outputs.take(cell)
         return values
 
-    def contributions(self, cells: np.ndarray) -> np.ndarray:
-        """By row and feature, the Shapley value."""
-        total = np.zeros((cells.shape[1], len(self._starts)))
-        for values, cell in zip(self._shapley_values, cells, strict=True):
-            total += values.take(cell, axis=0)
-        return total
+    def explain(self, rows: np.ndarray, base_margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """By row the margin, and by row and feature the Shapley value."""
+        totals = np.zeros((len(self._columns) // _STRIP_VALUES + 1, len(rows), _STRIP_VALUES))
+        totals[0, :, 0] = base_margin
+        totals = list(totals)
+        for strips, cell in zip(self._explanations, self._cells(rows), strict=True):
+            for number, values in strips.items():
+                totals[number] += values.take(cell, axis=0)
+        table = np.hstack(totals)
+        return table[:, 0], table.take(self._columns, axis=1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark import CPickleSerializer
 
-from riskloom.model import boosting, training
+from riskloom.model import boosting, training, tree_growth
 from riskloom.model.preparation import Scaler
 from riskloom.schemas import FEATURES, TRAINING_ROWS
 from tests.builders import frame
@@ -60,6 +60,26 @@ def test_a_pass_reads_every_row_in_few_tasks_and_few_bytes(spark, monkeypatch):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_large_nodes_are_not_counted_again_and_give_the_same_trees(spark, monkeypatch):
+    train, settings = frame(spark, TRAINING_ROWS, noisy_rows(3000)), replace(SMALL, row_sample=1)
+    expected = training.fit_model(train, "test", settings)
+    counted, added_up = [], boosting._added_up
+
+    def measured(*arguments):
+        histograms = added_up(*arguments)
+        counted.append(histograms[..., tree_growth.ROWS].sum() / len(FEATURES))
+        return histograms
+
+    monkeypatch.setattr(boosting, "_added_up", measured)
+    monkeypatch.setattr(boosting, "MIN_SUBTRACTED_ROWS", 100, raising=False)
+    model = training.fit_model(train, "test", settings)
+    assert [rows for rows in counted if rows > 1500] == [3000] * settings.trees
+    for node, twin in zip(model.nodes, expected.nodes, strict=True):
+        assert node._replace(leaf_value=twin.leaf_value, cover=twin.cover) == twin
+        sums = [twin.leaf_value or 0.0, twin.cover]
+        assert [node.leaf_value or 0.0, node.cover] == pytest.approx(sums, rel=1e-12)
+
+
 @pytest.mark.parametrize("field", ["trees", "bins", "min_leaf_rows", "learning_rate", "row_sample"])
 def test_impossible_settings_are_refused(field):
     with pytest.raises(ValueError, match=field):

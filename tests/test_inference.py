@@ -1,14 +1,17 @@
 import json
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from itertools import count
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.model import inference
 from riskloom.model.bundle import ModelBundle, ModelError, Node, load_model, save_model
+from riskloom.model.tree_tables import TreeTables, leaf_boxes
 from riskloom.plans import predictions, rules, scoring
 from riskloom.schemas import FEATURES
 from tests.brute_force import explain_row
@@ -64,6 +67,20 @@ def test_explanations_equal_brute_force_shapley_values(spark, seed):
             assert row["explained"]["contributions"][model.features.index(FEATURES[-1])] == 0
 
 
+def test_explaining_takes_no_more_working_memory_for_more_trees():
+    model, peaks = random_model(0), []
+    trees = leaf_boxes(model.nodes, model.features)
+    rows = np.random.default_rng(0).normal(size=(4096, len(FEATURES)))
+    for copies in (1, 20):
+        tables = TreeTables(trees * copies, len(FEATURES), explaining=True)
+        tracemalloc.start()
+        margins, _ = tables.explain(rows, 0.0)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert (margins == tables.leaf_values(rows).cumsum(axis=0)[-1]).all()
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 @pytest.fixture(scope="module")
 def shapley_values(spark, small_data) -> dict[int, dict[str, float]]:
     """By request, the live model's Shapley values by brute force, strongest first."""
